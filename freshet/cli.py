@@ -90,5 +90,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
         command.add_argument("--files-per-batch", type=int, help="default: all new files")
     elif parameter.annotation in _OPTIONS:
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation])
+        flag, parsing = "--" + parameter.name.replace("_", "-"), _OPTIONS[parameter.annotation]
+        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)

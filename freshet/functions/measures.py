@@ -14,8 +14,8 @@ def total(value: Column | str) -> Column:
 def rounded_mean(value: Column | str) -> Column:
     """The mean of two-place decimals, rounded once, half away from zero.
 
-    ``round(avg(x), 2)`` rounds to six places first, which moves a cent in large groups. Cutting the
-    quotient after the third place keeps exactly the digit that decides.
+    ``avg`` is already rounded to six places, and rounding that again can move a cent in large groups.
+    Cutting the quotient after the third place keeps exactly the digit that decides.
     """
     thousandths = F.call_function("div", F.sum(value) * 1000, F.greatest(F.count(value), F.lit(1)))
     return F.round(thousandths.cast("decimal(19,0)") / 1000, 2).cast(AVERAGE)

@@ -15,7 +15,8 @@ def positive_readings(spark: SparkSession, folder: str) -> DataFrame:
     """``user_id``, ``hour`` and ``amount`` of the dated readings that have a user and a positive amount."""
     readings = read_table(spark, folder, READINGS)
     usable = readings.where(present("user_id", "consumption_date") & (F.col("consumption_amount") > 0))
-    return usable.select("user_id", utc_hour("consumption_date").alias("hour"), F.col("consumption_amount").alias("amount"))
+    hour = utc_hour("consumption_date")
+    return usable.select("user_id", hour.alias("hour"), F.col("consumption_amount").alias("amount"))
 
 
 def by_hour(value: str) -> Column:

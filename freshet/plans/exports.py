@@ -47,10 +47,12 @@ def daily_stats_backfill(spark: SparkSession, data_dir: str, root: str | None =
         summary.replace_dates(summarise(layers.in_days(snapshot)))
 
     touched = touched_dates(snapshot, log)
-    is_touched = F.col("stat_date").isin(touched)
-    current = apply_changes(snapshot, log, READINGS.key, ignore_deletes=True)
-    summary.replace_dates(summarise(layers.in_days(current).where(is_touched)), cleared=touched)
-    return summary.read().withColumn("rewritten", is_touched)
+    # A reading may since have left the date on which the last refresh put it.
+    outdated = sorted({*touched, *map(date.fromisoformat, summary.notes().get("touched", []))})
+    current = layers.in_days(apply_changes(snapshot, log, READINGS.key, ignore_deletes=True))
+    refreshed = summarise(current.where(F.col("stat_date").isin(outdated)))
+    summary.replace_dates(refreshed, cleared=outdated, touched=[day.isoformat() for day in touched])
+    return summary.read().withColumn("rewritten", F.col("stat_date").isin(touched))
 
 
 def touched_dates(snapshot: DataFrame, log: DataFrame) -> list[date]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,12 @@ class DatedTable:
 
     def folders(self) -> dict[date, str]:
         """The current folder of every date that has rows."""
-        return {date.fromisoformat(day): self.folder.path_of(name) for day, name in self.commits.newest().items()}
+        names = self.commits.newest().get("folders", {})
+        return {date.fromisoformat(day): self.folder.path_of(name) for day, name in names.items()}
+
+    def notes(self) -> dict[str, Any]:
+        """What the writer recorded with the last replacement."""
+        return self.commits.newest().get("notes", {})
 
     def read(self) -> DataFrame:
         paths = self.folders().values()
@@ -36,12 +42,16 @@ class DatedTable:
             return literal_table(self.spark, self.spec.types, [])
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
-    def replace_dates(self, rows: DataFrame, cleared: Collection[date] = ()) -> None:
+    def replace_dates(self, rows: DataFrame, cleared: Collection[date] = (), **notes: Any) -> None:
         """Replace the dates that occur in ``rows``, and empty those in ``cleared`` that do not."""
         step = f"data/{unique_name('dates')}"
-        dated = conform(rows, self.spec, not_null=[self.date_column]).withColumn("date", F.col(self.date_column))
-        dated.write.partitionBy("date").parquet(self.folder.path_of(step))
-        written = {name.removeprefix("date="): f"{step}/{name}" for name in self.folder.names(f"{step}/date=*")}
-        gone = {day.isoformat() for day in cleared}
-        kept = {day: name for day, name in self.commits.newest().items() if day not in gone}
-        self.commits.append({**kept, **written})
+        typed = conform(rows, self.spec, not_null=[self.date_column])
+        typed.withColumn("date", F.col(self.date_column)).write.parquet(
+            self.folder.path_of(step), partitionBy="date"
+        )
+        folders = self.commits.newest().get("folders", {})
+        for day in cleared:
+            folders.pop(day.isoformat(), None)
+        for name in self.folder.names(f"{step}/date=*"):
+            folders[name.removeprefix("date=")] = f"{step}/{name}"
+        self.commits.append({"folders": folders, "notes": notes})

@@ -33,28 +33,24 @@ class KeyedTable(VersionedTable):
     def read(self, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """One row per key as of ``version``: the key and ``columns``, by default all."""
         segments = self.commit(version).segments
+        bulk = self._narrow(self._scan(segments[:1]), columns)
         if len(segments) <= 1:
-            return self._visible(self._narrow(self._scan(segments), columns))
-        bulk, recent = (self._narrow(self._scan(part), columns) for part in (segments[:1], segments[1:]))
-        touched = recent.select(*self.spec.key)
-        if is_small(bulk) or not is_small(touched):
-            return self._visible(self.merge(bulk.unionByName(recent)))
-        # Few keys of a large table have changed: the others need no shuffle.
-        settled = self.merge(restrict(bulk, touched).unionByName(recent))
-        return self._visible(exclude(bulk, touched).unionByName(settled))
-
-    def lookup(
-        self, keys: DataFrame, version: int | None = None, columns: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The rows of ``read`` that match ``keys``, which holds key columns. Only they are shuffled."""
-        if not set(keys.columns) <= set(self.spec.key):
-            raise ValueError(f"{self.name} can be looked up by {self.spec.key}, not by {keys.columns}")
-        return self._visible(self.merge(restrict(self._narrow(self.stored(version), columns), keys)))
+            return self._visible(bulk)
+        recent = self._narrow(self._scan(segments[1:]), columns)
+        return self._visible(self._overlay(bulk, recent if len(segments) == 2 else self.merge(recent)))
 
     def merge_in(self, rows: DataFrame, version: int | None = None, **notes: Any) -> Commit:
         """Add a batch of stored rows, in which keys may repeat."""
         return self.append(self.merge(rows), version, **notes)
 
+    def _overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
+        """Merge the oldest and largest segment with all later ones, which are merged already."""
+        touched = recent.select(*self.spec.key)
+        if is_small(bulk) or not is_small(touched):
+            return self.merge(bulk.unionByName(recent))
+        # Few keys of a large table have changed: the others need no shuffle.
+        return exclude(bulk, touched).unionByName(self.merge(restrict(bulk, touched).unionByName(recent)))
+
     def _narrow(self, stored: DataFrame, columns: Sequence[str] | None) -> DataFrame:
         if columns is None:
             return stored
@@ -92,6 +88,14 @@ class UpsertTable(KeyedTable):
         marks = {"_position": F.col(position), "_step": F.col(step) if step else F.lit(0), "_deleted": deleted}
         return self.merge_in(log.withColumns(marks).select(self.stored_spec.columns), version, **notes)
 
+    def lookup(
+        self, keys: DataFrame, version: int | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows of ``read`` that match ``keys``, which holds key columns. Only they are shuffled."""
+        if not set(keys.columns) <= set(self.spec.key):
+            raise ValueError(f"{self.name} can be looked up by {self.spec.key}, not by {keys.columns}")
+        return self._visible(self.merge(restrict(self._narrow(self.stored(version), columns), keys)))
+
     def altered_keys(self, since: int, until: int, columns: Sequence[str]) -> DataFrame:
         """The keys that came, went or changed in ``columns`` between two versions."""
         key, state = self.spec.key, F.struct("_deleted", *columns)
@@ -124,8 +128,7 @@ class UpsertTable(KeyedTable):
 class DerivedTable(KeyedTable):
     """Computed from other tables: a change retracts the whole old row and adds the new one.
 
-    Followers thus learn which group a row left as well as which it entered. And since a retraction
-    matches every filter that its row matches, the table can be looked up by any column.
+    Followers thus learn which group a row left as well as which it entered.
     """
 
     bookkeeping = {WEIGHT: "int"}
@@ -138,8 +141,8 @@ class DerivedTable(KeyedTable):
         computed: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """The rows that match ``keys``, whose columns are the table's own or ``computed`` from them."""
-        matching = restrict(self.stored(version).withColumns(dict(computed or {})), keys)
-        return self._visible(self.merge(self._narrow(matching.drop(*computed or ()), columns)))
+        rows = self.read(version, columns)
+        return restrict(rows.withColumns(dict(computed)), keys).drop(*computed) if computed else restrict(rows, keys)
 
     def changes_to(self, fresh: DataFrame, scope: DataFrame) -> DataFrame:
         """The changes that turn the rows matching ``scope`` into ``fresh``. Equal rows cancel out."""
@@ -156,6 +159,10 @@ class DerivedTable(KeyedTable):
     def merge(self, stored: DataFrame) -> DataFrame:
         return consolidate(stored, self.spec.audit)
 
+    def _overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
+        withdrawn = recent.where(f"{WEIGHT} < 0").select(*self.spec.key)
+        return exclude(bulk, withdrawn).unionByName(recent.where(f"{WEIGHT} > 0"))
+
 
 class PartialUpdateTable(KeyedTable):
     """Fed by several writers, each of which replaces only its own columns."""

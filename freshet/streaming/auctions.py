@@ -132,7 +132,11 @@ def auction_regular_join_stream(
         .dropDuplicates(["auction_seq"])
     )
     matches = bids.join(copy_out(revisions, heavy, ["auction"]), ["auction", SALT])
-    apply = partial(result.upsert, position="bid_seq", step="auction_seq")
+
+    def apply(batch: DataFrame, _: int) -> None:
+        # A replayed batch cannot be skipped: running it is what commits the join's state.
+        result.upsert(batch, version=None, position="bid_seq", step="auction_seq")
+
     start_batches(matches, apply, root, "regular_join", pace).awaitTermination()
     return result.read()
 

@@ -23,7 +23,9 @@ _SUMS = {
     "total_price": "decimal(38,0)",
     "_priced_bids": "bigint",
 }
-CATEGORY_TOTALS = TableSpec("category_bid_totals", {"category": "bigint", **_SUMS, "max_price": "bigint"}, ("category",))
+CATEGORY_TOTALS = TableSpec(
+    "category_bid_totals", {"category": "bigint", **_SUMS, "max_price": "bigint"}, ("category",)
+)
 _BID = ["category", "auction", "bidder", "price"]
 
 

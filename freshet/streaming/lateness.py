@@ -99,7 +99,8 @@ class WatermarkTally:
 
     def _judge(self, events: DataFrame, newest_before: Column) -> DataFrame:
         scanned = scan_in_order(events, [], ["position"], newest=max_before(F.col("time")))
-        return self.contribution(scanned.withColumn("watermark", shifted(F.greatest("newest", newest_before), -self.delay)))
+        watermark = shifted(F.greatest("newest", newest_before), -self.delay)
+        return self.contribution(scanned.withColumn("watermark", watermark))
 
 
 def on_time_window_totals(

@@ -57,7 +57,8 @@ def watermarked_region_windows(
     """
     root = job_root(spark, root, "closed_windows")
     output = f"{root}/closed_windows"
-    totals = closing_window_totals(new_readings(spark, data_dir, pace), read_table(spark, data_dir, USERS), window, delay)
+    users = read_table(spark, data_dir, USERS)
+    totals = closing_window_totals(new_readings(spark, data_dir, pace), users, window, delay)
     writer = totals.writeStream.format("parquet").option("path", output)
     start_query(spark, writer, root, "closed_windows", pace).awaitTermination()
     return spark.read.schema(totals.schema).parquet(output)

@@ -39,6 +39,14 @@ def deliver(folder: Path, spec: TableSpec, rows: Sequence[dict]) -> None:
     draft.rename(table / f"part-{number:04d}.parquet")
 
 
+def forget_last_acknowledgement(root: str) -> None:
+    """Leave a job's checkpoint as a stop between the last batch's writes and its acknowledgement would."""
+    for commits in Path(root).glob("**/checkpoints/*/commits"):
+        last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def frame(spark: SparkSession, ddl: str, rows: Sequence[Sequence]) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
