@@ -82,12 +82,15 @@ def scan_in_order(
     if partition_by and not cut_count:
         return _scan_whole_groups(rows, partition_by, order_by, scans)
 
-    sliced = rows.withColumns({"_group": group, "_slice": _cuts_up_to(place, cuts, cut_count)})
-    scanned = _scan_whole_groups(sliced, [*partition_by, "_slice"], order_by, scans)
-    # Only the first and the last group of a slice can reach beyond it: two rows per slice at most.
-    carried = F.broadcast(_carried_into_slices(sliced, place, cuts, scans))
+    sliced = _with_slice(rows.withColumns({"_group": group, "_place": place}), cuts, cut_count)
+    scanned = _scan_whole_groups(sliced.drop("_group", "_place"), [*partition_by, "_slice"], order_by, scans)
+    # Both broadcasts hold at most two rows per cut, however large the input is.
+    cut_groups = rows.sparkSession.range(1, numPartitions=1).select(F.explode(cuts["group"]).alias("_group"))
+    in_cut_groups = sliced.join(F.broadcast(cut_groups), "_group", "left_semi") if partition_by else sliced
+    carried = F.broadcast(_carried_into_slices(in_cut_groups, scans))
+
+    joined = scanned.withColumn("_group", group).join(carried, ["_group", "_slice"], "left")
     combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-    joined = scanned.join(carried, ["_group", "_slice"], "left")
     return joined.withColumns(combined).drop("_group", "_slice", "_carried")
 
 
@@ -117,25 +120,26 @@ def _cuts_in_large_groups(places: DataFrame) -> tuple[Column, int]:
     return F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _EXACT_JSON), count
 
 
-def _cuts_up_to(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``place``, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(cut_count, 1).bit_length()))])
+def _with_slice(placed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Add ``_slice``: how many of the sorted ``cuts`` are at or before the row's place.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def _carried_into_slices(
-    sliced: DataFrame, place: Column, cuts: Column, scans: Mapping[str, Scan]
-) -> DataFrame:
-    """For each slice of a group that was cut, what the group's other slices contribute."""
-    groups_at_the_cuts = [F.get(cuts, F.col("_slice") - side)["group"] for side in (0, 1)]
-    summaries = (
-        sliced.where(F.col("_group").isin(*groups_at_the_cuts))
-        .groupBy("_group", "_slice")
-        .agg(*[scan.summarise(scan.value, place).alias(name) for name, scan in scans.items()])
+    The binary search is unrolled, because a higher-order function would be interpreted and cost more
+    than the window itself. Each step is a one-row generator, which the optimizer cannot inline into the
+    next step; inlined, the expression would grow exponentially.
+    """
+    sliced = placed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(cut_count.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        passed = F.try_element_at(cuts, further) <= F.col("_place")
+        step = F.when(passed, further).otherwise(F.col("_slice"))
+        sliced = sliced.withColumn("_slice", F.explode(F.array(step)))
+    return sliced
+
+
+def _carried_into_slices(sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+    """For each slice of each group, what the group's other slices contribute."""
+    summaries = sliced.groupBy("_group", "_slice").agg(
+        *[scan.summarise(scan.value, F.col("_place")).alias(name) for name, scan in scans.items()]
     )
     window = Window.partitionBy("_group").orderBy("_slice")
     carried = [scan.across_slices(F.col(name), window).alias(name) for name, scan in scans.items()]
