@@ -13,17 +13,17 @@ from freshet.functions.predicates import DELETE, INSERT, UPDATE, holds, op_is
 from freshet.operators.ordered import row_number, scan_in_order
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, **extra: Column) -> DataFrame:
-    """Each key's row with the greatest ``order``, whole, followed by any ``extra`` aggregates.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
+    """Each key's row with the greatest ``order``, whole.
 
     As an aggregate rather than a window, it shrinks a hot key to one row per task before the shuffle.
     """
-    return _one_per_key(rows, key, lambda values: F.max_by(values, order), extra)
+    return _one_per_key(rows, key, lambda values: F.max_by(values, order))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """Each key's row with the least ``order``, whole."""
-    return _one_per_key(rows, key, lambda values: F.min_by(values, order), {})
+    return _one_per_key(rows, key, lambda values: F.min_by(values, order))
 
 
 def effective_changes(log: DataFrame, ignore_deletes: bool = False) -> DataFrame:
@@ -100,10 +100,7 @@ def first_deliveries(batch: DataFrame, seen: DataFrame, position: str) -> DataFr
     return batch.distinct().join(nearby, position, "left_anti")
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column], extra: Mapping[str, Column]
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in key])
-    aggregates = [choose(values).alias("_row"), *[value.alias(name) for name, value in extra.items()]]
     restored = [f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns]
-    return rows.groupBy(*key).agg(*aggregates).selectExpr(*restored, *extra)
+    return rows.groupBy(*key).agg(choose(values).alias("_row")).selectExpr(*restored)

@@ -57,7 +57,7 @@ UNION ALL SELECT 'ods_power_consumption', count(*) FROM {RAW_READINGS}
 UNION ALL SELECT 'dwd_power_consumption_detail', count(*) FROM {RAW_DETAIL}
 UNION ALL SELECT 'dws_region_daily_stats', count(*) FROM {region_stats("windowed")}
 UNION ALL SELECT 'dws_user_ranking', count(*) FROM {user_ranking("windowed")}
-UNION ALL SELECT 'ads_power_dashboard', count(*) FROM {dashboard(FIVE_SECONDS)}
+UNION ALL SELECT 'ads_power_dashboard', count(*) FROM {dashboard(RAW_DETAIL, FIVE_SECONDS)}
 """
 
 METER_GAPS = """

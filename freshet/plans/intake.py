@@ -25,7 +25,7 @@ LOAD_TEST_END = datetime(2024, 3, 11)
 
 def cdc_decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed change log of readings in the raw messages, ordered by ``lsn`` and ``change_index``."""
-    decoded = decode_changes(read_table(spark, data_dir, MESSAGES), READINGS)
+    decoded = decode_changes(change_elements(read_table(spark, data_dir, MESSAGES)), READINGS)
     # Copies are dropped after decoding, when the rows are a fraction of the payloads' size.
     return decoded.where(F.isnull("reason")).drop("reason").distinct()
 

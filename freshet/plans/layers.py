@@ -6,12 +6,12 @@ ones to the rows and groups that a batch touches.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.measures import largest_first, leader, rounded_mean, total
 from freshet.functions.predicates import present
-from freshet.functions.times import HOUR, processing_time, utc_date, utc_hour, utc_text, window_start
+from freshet.functions.times import DAY, HOUR, processing_time, utc_date, utc_hour, utc_text, window_start
 from freshet.operators.joins import lookup_join
 from freshet.operators.keyed import latest_per_key
 from freshet.operators.ordered import row_number, scan_in_order
@@ -54,7 +54,7 @@ def in_days(readings: DataFrame) -> DataFrame:
     return readings.where(present("consumption_date")).withColumn("stat_date", utc_date("consumption_date"))
 
 
-def consumption_and_cost() -> list:
+def consumption_and_cost() -> list[Column]:
     """The two sums that every summary has."""
     return [total("consumption_amount").alias("total_consumption"), total("consumption_cost").alias("total_cost")]
 
@@ -137,14 +137,14 @@ def dashboard(stats: DataFrame, ranking: DataFrame, readings: DataFrame, size: t
     ).select(DASHBOARD.columns)
 
 
-def published(dashboard_rows: DataFrame) -> DataFrame:
-    """Dashboard rows as the sinks take them, with ``stat_date`` as a date."""
-    return dashboard_rows.withColumn("stat_date", utc_date("stat_date"))
+def published(rows: DataFrame) -> DataFrame:
+    """A layer's rows as consumers take them, with ``stat_date`` as a date."""
+    return rows.withColumn("stat_date", utc_date("stat_date"))
 
 
 def daily_leaders(readings: DataFrame) -> DataFrame:
     """Per region and day, the largest reading, the top user and the peak hour."""
-    measured = in_days(readings.where(present("consumption_amount")))
+    measured = in_windows(readings.where(present("consumption_amount")), DAY)
     per_user = measured.groupBy(*GROUP, "user_id").agg(
         F.max("consumption_amount").alias("largest"), total("consumption_amount").alias("consumption")
     )

@@ -97,10 +97,10 @@ def hourly_load(windowed: str) -> str:
     )"""
 
 
-def dashboard(seconds: int) -> str:
-    """The dashboard over the raw layer, without its processing time."""
+def dashboard(readings: str, seconds: int) -> str:
+    """The dashboard over enriched readings, without its processing time."""
     return f"""(
-        WITH windowed AS {in_windows(RAW_DETAIL, seconds)}
+        WITH windowed AS {in_windows(readings, seconds)}
         SELECT
             'DASHBOARD_' || s.region_id || '_' || strftime({utc("s.stat_date")}, '%Y-%m-%d %H:%M:%S.%g')
                 AS dashboard_id,

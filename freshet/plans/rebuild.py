@@ -1,5 +1,6 @@
 """Rebuilding the whole power warehouse in one batch."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -21,9 +22,11 @@ from freshet.schemas import (
     USER_CHANGES,
     USER_RANKING,
     USERS,
+    TableSpec,
 )
 from freshet.sources.files import read_verified
 from freshet.storage.catalog import CatalogDatabase
+from freshet.storage.workspace import scratch_scope
 
 TABLES = (RAW_USERS, RAW_READINGS, DETAIL, REGION_STATS, USER_RANKING, DASHBOARD)
 
@@ -48,20 +51,28 @@ def warehouse_daily_rebuild(
     for spec in TABLES:
         target.recreate(spec)
 
-    side_by_side(
-        spark,
-        lambda: target.insert(RAW_USERS, apply_changes(users, user_log, USERS.key, ignore_deletes=True)),
-        lambda: target.insert(RAW_READINGS, apply_changes(readings, reading_log, READINGS.key, ignore_deletes=True)),
-    )
-    target.insert(DETAIL, layers.detail(target.table(RAW_READINGS), target.table(RAW_USERS)))
-    detail = target.table(DETAIL)
-    side_by_side(
-        spark,
-        lambda: target.insert(REGION_STATS, layers.region_stats(detail, window)),
-        lambda: target.insert(USER_RANKING, layers.user_ranking(detail, window)),
-    )
-    stats, ranking = target.table(REGION_STATS), target.table(USER_RANKING)
-    target.insert(DASHBOARD, layers.dashboard(stats, ranking, detail, window))
+    table = target.table
+    stages = [
+        {
+            RAW_USERS: lambda: apply_changes(users, user_log, USERS.key, ignore_deletes=True),
+            RAW_READINGS: lambda: apply_changes(readings, reading_log, READINGS.key, ignore_deletes=True),
+        },
+        {DETAIL: lambda: layers.detail(table(RAW_READINGS), table(RAW_USERS))},
+        {
+            REGION_STATS: lambda: layers.region_stats(table(DETAIL), window),
+            USER_RANKING: lambda: layers.user_ranking(table(DETAIL), window),
+        },
+        {DASHBOARD: lambda: layers.dashboard(table(REGION_STATS), table(USER_RANKING), table(DETAIL), window)},
+    ]
+
+    def load(spec: TableSpec, compute: Callable[[], DataFrame]) -> None:
+        with scratch_scope():
+            target.insert(spec, compute())
 
-    side_by_side(spark, *[partial(require_valid_key, target.table(spec), spec) for spec in TABLES])
-    return target.table(DASHBOARD)
+    # Each stage's keys are checked while the next one is written.
+    checks = []
+    for stage in stages:
+        side_by_side(spark, *[partial(load, spec, compute) for spec, compute in stage.items()], *checks)
+        checks = [partial(require_valid_key, table(spec), spec) for spec in stage]
+    side_by_side(spark, *checks)
+    return table(DASHBOARD)

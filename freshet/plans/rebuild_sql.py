@@ -1,5 +1,5 @@
 """The rebuilt dashboard in DuckDB SQL, without its processing time."""
 
-from freshet.plans.layers_sql import DAY, dashboard
+from freshet.plans.layers_sql import DAY, RAW_DETAIL, dashboard
 
-DAILY_DASHBOARD = f"SELECT * FROM {dashboard(DAY)}"
+DAILY_DASHBOARD = f"SELECT * FROM {dashboard(RAW_DETAIL, DAY)}"

@@ -4,17 +4,23 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
-    ``audit`` names a processing-time column, which plays no part when rows are compared.
+    ``audit`` names a processing-time column, which plays no part when rows are compared. A table with
+    an ``event_time`` is stored in that order, and any other in key order.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...]
     audit: str | None = None
+    event_time: str | None = None
+
+    @property
+    def sort_column(self) -> str:
+        return self.event_time or self.key[0]
 
     @property
     def columns(self) -> list[str]:
@@ -121,6 +127,7 @@ DETAIL = TableSpec(
     },
     ("consumption_id",),
     audit="etl_time",
+    event_time="consumption_date",
 )
 REGION_STATS = TableSpec(
     "dws_region_daily_stats",
@@ -136,6 +143,7 @@ REGION_STATS = TableSpec(
         "min_consumption": MEASURE,
     },
     ("region_id", "stat_date"),
+    event_time="stat_date",
 )
 USER_RANKING = TableSpec(
     "dws_user_ranking",
@@ -150,6 +158,7 @@ USER_RANKING = TableSpec(
         "ranking": "bigint",
     },
     ("user_id", "stat_date"),
+    event_time="stat_date",
 )
 DASHBOARD = TableSpec(
     "ads_power_dashboard",
@@ -171,6 +180,7 @@ DASHBOARD = TableSpec(
     },
     ("dashboard_id", "stat_date", "region_id"),
     audit="update_time",
+    event_time="stat_date",
 )
 # Sinks show the window's date only; dashboard_id keeps the windows of one day apart.
 PUBLISHED_DASHBOARD = DASHBOARD.with_types({"stat_date": "date"})
@@ -178,7 +188,7 @@ DAILY_LEADERS = TableSpec(
     "daily_leaders",
     {
         "region_id": "int",
-        "stat_date": "date",
+        "stat_date": "timestamp",
         "max_consumption": MEASURE,
         "top_user_id": "bigint",
         "top_user_consumption": TOTAL,
@@ -186,6 +196,7 @@ DAILY_LEADERS = TableSpec(
         "peak_hour_consumption": TOTAL,
     },
     ("region_id", "stat_date"),
+    event_time="stat_date",
 )
 
 # Auctions

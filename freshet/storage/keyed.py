@@ -15,10 +15,11 @@ from freshet.operators.changes import WEIGHT, added, consolidate, retracted
 from freshet.operators.constraints import conform
 from freshet.operators.joins import exclude, lookup_join, restrict
 from freshet.operators.keyed import effective_changes, latest_per_key
+from freshet.operators.probe import Probe
 from freshet.operators.wide import WideLayout, stack
 from freshet.schemas import TableSpec
 from freshet.storage.versioned import Commit, VersionedTable
-from freshet.storage.workspace import is_small, pin
+from freshet.storage.workspace import is_small
 
 
 class KeyedTable(VersionedTable):
@@ -39,6 +40,10 @@ class KeyedTable(VersionedTable):
         recent = self._narrow(self._scan(segments[1:]), columns)
         return self._visible(self._overlay(bulk, recent if len(segments) == 2 else self.merge(recent)))
 
+    def probe(self, rows: DataFrame) -> Probe:
+        """A probe for the keys of ``rows``."""
+        return Probe(rows.select(*self.spec.key), self.spec.key[0])
+
     def merge_in(self, rows: DataFrame, version: int | None = None, **notes: Any) -> Commit:
         """Add a batch of stored rows, in which keys may repeat."""
         return self.append(self.merge(rows), version, **notes)
@@ -88,19 +93,17 @@ class UpsertTable(KeyedTable):
         marks = {"_position": F.col(position), "_step": F.col(step) if step else F.lit(0), "_deleted": deleted}
         return self.merge_in(log.withColumns(marks).select(self.stored_spec.columns), version, **notes)
 
-    def lookup(
-        self, keys: DataFrame, version: int | None = None, columns: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The rows of ``read`` that match ``keys``, which holds key columns. Only they are shuffled."""
-        if not set(keys.columns) <= set(self.spec.key):
-            raise ValueError(f"{self.name} can be looked up by {self.spec.key}, not by {keys.columns}")
-        return self._visible(self.merge(restrict(self._narrow(self.stored(version), columns), keys)))
+    def lookup(self, probe: Probe, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``read`` that match a ``probe`` of key columns. Only they are shuffled."""
+        if not set(probe.keys.columns) <= set(self.spec.key):
+            raise ValueError(f"{self.name} can be looked up by {self.spec.key}, not by {probe.keys.columns}")
+        return self._visible(self.merge(probe.matching(self._narrow(self.stored(version), columns))))
 
     def altered_keys(self, since: int, until: int, columns: Sequence[str]) -> DataFrame:
         """The keys that came, went or changed in ``columns`` between two versions."""
         key, state = self.spec.key, F.struct("_deleted", *columns)
         recent = self.changes(since, until)
-        earlier = restrict(self.stored(since), recent.select(*key))
+        earlier = self.probe(recent).matching(self.stored(since))
         writes = earlier.withColumn("_earlier", F.lit(True)).unionByName(recent, allowMissingColumns=True)
         before = F.max_by(state, F.when(F.col("_earlier"), self._order()))
         same = F.equal_null(before, F.max_by(state, self._order()))
@@ -109,7 +112,7 @@ class UpsertTable(KeyedTable):
     def newer_writes(self, log: DataFrame, position: str, version: int) -> DataFrame:
         """The rows of ``log`` that come after every write their key has had up to ``version``."""
         key = self.spec.key
-        written = restrict(self.stored(version).where("_position IS NOT NULL"), pin(log.select(*key).distinct()))
+        written = self.probe(log.select(*key).distinct()).matching(self.stored(version).where("_position IS NOT NULL"))
         reached = written.groupBy(*key).agg(F.max("_position").alias("_reached"))
         compared = lookup_join(log, reached, key, spread_by=position)
         return compared.where(~holds(F.col(position) <= F.col("_reached"))).drop("_reached")
@@ -133,20 +136,16 @@ class DerivedTable(KeyedTable):
 
     bookkeeping = {WEIGHT: "int"}
 
-    def lookup(
-        self,
-        keys: DataFrame,
-        version: int | None = None,
-        columns: Sequence[str] | None = None,
-        computed: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """The rows that match ``keys``, whose columns are the table's own or ``computed`` from them."""
-        rows = self.read(version, columns)
-        return restrict(rows.withColumns(dict(computed)), keys).drop(*computed) if computed else restrict(rows, keys)
-
-    def changes_to(self, fresh: DataFrame, scope: DataFrame) -> DataFrame:
-        """The changes that turn the rows matching ``scope`` into ``fresh``. Equal rows cancel out."""
-        stale = restrict(self.stored(), scope)
+    def first_rows(self, rows: DataFrame) -> DataFrame:
+        """The changes that fill the empty table with ``rows``, sorted so that probes can skip most of them."""
+        return added(rows).sortWithinPartitions(self.spec.sort_column)
+
+    def changes_to(self, fresh: DataFrame, scope: Probe) -> DataFrame:
+        """The changes that turn the rows matching ``scope`` into ``fresh``. Equal rows cancel out.
+
+        ``scope`` may use any columns, because a retraction matches whatever its row matches.
+        """
+        stale = scope.matching(self.stored())
         return self.merge(conform(added(fresh), self.stored_spec).unionByName(retracted(stale)))
 
     def net_changes(self, since: int, until: int) -> DataFrame:

@@ -123,7 +123,7 @@ class VersionedTable:
         return stored
 
     def _folded(self, segments: list[Segment]) -> list[Segment]:
-        """Keep the list short by merging its newest entries.
+        """Keep the list short by merging its newest entries into one sorted segment.
 
         An older segment joins in only once the newer ones reach half its size, so a row is rewritten
         a logarithmic number of times and the bulk of a large table rarely.
@@ -133,7 +133,8 @@ class VersionedTable:
         start = len(segments) - 2
         while start > 0 and segments[start - 1].rows <= 2 * _rows_in(segments[start:]):
             start -= 1
-        return segments[:start] + self._write(self.merge(self._scan(segments[start:])), "folded")
+        merged = self.merge(self._scan(segments[start:]))
+        return segments[:start] + self._write(merged.orderBy(self.spec.sort_column, *self.spec.key), "folded")
 
     def _write(self, rows: DataFrame, label: str) -> list[Segment]:
         folder = f"data/{unique_name(label)}"

@@ -60,14 +60,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from file sizes and takes no credit for filters or grouping."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate starts from file sizes and takes no credit for filters or grouping. Every broadcast
-    of table data in this library sits behind this check and has another path beyond it.
+    Every broadcast of table data in this library sits behind this check and has another path beyond it.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= limit
 
 
 def pin(rows: DataFrame) -> DataFrame:

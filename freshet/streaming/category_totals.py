@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.predicates import present
-from freshet.operators.changes import WEIGHT, added, consolidate
+from freshet.operators.changes import WEIGHT, consolidate
 from freshet.operators.joins import exclude, restrict
+from freshet.operators.probe import Probe
 from freshet.operators.wide import stack
 from freshet.schemas import TableSpec
 from freshet.storage.keyed import DerivedTable
@@ -48,12 +49,12 @@ class CategoryTotals(View):
             F.count("price").alias("_priced_bids"),
             F.max("price").alias("max_price"),
         )
-        return added(totals)
+        return self.table.first_rows(totals)
 
     def update(self, span: Span) -> DataFrame:
         changes = pin(consolidate(span.changes().select(*_BID, WEIGHT)))
-        touched = pin(changes.select("category").distinct())
-        old = self.table.lookup(touched)
+        touched = self.table.probe(changes.select("category").distinct())
+        old = pin(touched.matching(self.table.read()))
         weight = F.col(WEIGHT)
         adjustments = changes.select(
             "category",
@@ -76,8 +77,8 @@ class CategoryTotals(View):
 
     def _comings_and_goings(self, changes: DataFrame, span: Span, member: str) -> DataFrame:
         """+1 for each auction or bidder that gets its first bid in a category, -1 for one that loses its last."""
-        members = pin(changes.select("category", member).distinct())
-        earlier = restrict(self.joined.stored(span.since), members).withColumn("_earlier", F.col(WEIGHT))
+        members = Probe(changes.select("category", member).distinct(), member)
+        earlier = members.matching(self.joined.stored(span.since)).withColumn("_earlier", F.col(WEIGHT))
         bids = stack(earlier.select("category", member, WEIGHT, "_earlier"), changes)
         has_bids, had_bids = F.sum(WEIGHT) > 0, F.coalesce(F.sum("_earlier"), F.lit(0)) > 0
         moves = bids.groupBy("category", member).agg((has_bids.cast("int") - had_bids.cast("int")).alias("move"))

@@ -17,7 +17,7 @@ from freshet.sources.files import read_verified, stream_table
 from freshet.sources.literals import literal_table
 from freshet.storage.folders import Folder
 from freshet.storage.keyed import UpsertTable
-from freshet.storage.workspace import job_root, pin, scratch_scope, unique_name
+from freshet.storage.workspace import job_root, scratch_scope, unique_name
 from freshet.streaming.runner import BACKLOG, CONTINUOUS, Pace, start_batches
 
 FEED = TableSpec("reading_feed", {"lsn": "bigint", "row_kind": "string", **READINGS.types}, ("lsn", "row_kind"))
@@ -47,7 +47,7 @@ def reading_change_feed(spark: SparkSession, data_dir: str, root: str | None = N
             return
         writes = effective_changes(batch, ignore_deletes=True).select("lsn", *READINGS.columns)
         with scratch_scope():
-            before = table.lookup(pin(writes.select(*READINGS.key).distinct()), version=number)
+            before = table.lookup(table.probe(writes.select(*READINGS.key).distinct()), version=number)
             unseen = table.newer_writes(writes, "lsn", version=number) if number else writes
             row_images(before, unseen.distinct(), READINGS.key, "lsn").write.parquet(folder.path_of(draft))
         folder.publish(draft, name)

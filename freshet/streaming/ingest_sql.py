@@ -2,15 +2,19 @@
 
 from freshet.plans import layers_sql
 from freshet.plans.intake_sql import decoded_changes
-from freshet.schemas import READINGS, USERS
+from freshet.schemas import READINGS, USERS, TableSpec
+
+
+def last_captured_writes(spec: TableSpec) -> str:
+    return f"""
+        SELECT * EXCLUDE (lsn, change_index, op) FROM {decoded_changes(spec)} WHERE op <> 'D'
+        QUALIFY row_number() OVER (PARTITION BY {spec.key[0]} ORDER BY lsn DESC, change_index DESC) = 1
+    """
+
 
 RAW_USERS = f"SELECT * FROM {layers_sql.RAW_USERS}"
 RAW_READINGS = f"SELECT * FROM {layers_sql.RAW_READINGS}"
-
-CAPTURED_READINGS = f"""
-SELECT * EXCLUDE (lsn, change_index, op) FROM {decoded_changes(READINGS)} WHERE op <> 'D'
-QUALIFY row_number() OVER (PARTITION BY consumption_id ORDER BY lsn DESC, change_index DESC) = 1
-"""
+CAPTURED_READINGS = last_captured_writes(READINGS)
 
 USER_REPLICA = f"""
 SELECT * EXCLUDE (lsn, change_index, op) FROM {decoded_changes(USERS)}

@@ -1,6 +1,6 @@
 """Starting streaming queries. A job's checkpoints lie beside its tables, so one folder resumes both."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,9 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from freshet.functions.times import interval
 from freshet.operators.wide import stack
-from freshet.schemas import TableSpec
 from freshet.session import default_settings
-from freshet.sources.files import stream_table
 
 # State lives on the executors' disks, and only its changes are uploaded with each batch.
 STATE_SETTINGS = {
@@ -20,6 +18,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,7 +42,9 @@ BACKLOG = Pace(every=None)
 def start_query(spark: SparkSession, writer: DataStreamWriter, root: str, name: str, pace: Pace) -> StreamingQuery:
     """Start ``writer``, or resume it from the checkpoint ``name`` under ``root``."""
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": interval(pace.every)}
-    with default_settings(spark, STATE_SETTINGS):
+    # State partitions are fixed for good and never coalesced, so Spark's default of 200 suits few clusters.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STATE_SETTINGS | partitions):
         return writer.trigger(**trigger).start(
             queryName=f"{name} in {root}", checkpointLocation=f"{root}/checkpoints/{name}"
         )
@@ -59,12 +61,11 @@ def start_batches(
     return start_query(stream.sparkSession, stream.writeStream.foreachBatch(handle), root, name, pace)
 
 
-def stream_together(spark: SparkSession, folder: str, specs: Sequence[TableSpec], pace: Pace) -> DataFrame:
-    """Several tables as one stream with one checkpoint; ``part_of`` takes a batch apart again."""
-    streams = [stream_table(spark, folder, spec, pace.files_per_batch) for spec in specs]
-    return stack(*[rows.select(F.struct("*").alias(spec.name)) for rows, spec in zip(streams, specs, strict=True)])
+def together(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, with one checkpoint; ``part_of`` takes a batch apart again."""
+    return stack(*[rows.select(F.struct("*").alias(name)) for name, rows in streams.items()])
 
 
-def part_of(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's rows in a batch of ``stream_together``."""
-    return batch.where(F.isnotnull(spec.name)).select(f"{spec.name}.*")
+def part_of(batch: DataFrame, name: str) -> DataFrame:
+    """One stream's rows in a batch of ``together``."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")

@@ -7,16 +7,18 @@ out which of its own rows that can affect, and recomputes only those with ordina
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from freshet.operators.changes import added
+from freshet.functions.times import micros, window_start
 from freshet.operators.joins import restrict
+from freshet.operators.probe import Probe
 from freshet.operators.wide import stack
 from freshet.storage.keyed import DerivedTable, UpsertTable
 from freshet.storage.versioned import VersionedTable
@@ -60,7 +62,7 @@ class Span:
 class View(ABC):
     """Commits its rows together with the input versions they reflect, so it can stop at any point."""
 
-    def __init__(self, table: VersionedTable, inputs: Sequence[VersionedTable]):
+    def __init__(self, table: DerivedTable, inputs: Sequence[VersionedTable]):
         self.name = table.name
         self.table = table
         self.inputs = inputs
@@ -68,16 +70,19 @@ class View(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def unseen(self) -> list[Span]:
+        """For each input, the versions that the table does not reflect yet."""
+        seen = self.table.commit().notes.get("inputs", {})
+        return [Span(table, seen.get(table.name, -1), table.version) for table in self.inputs]
+
     def catch_up(self) -> None:
         """Bring the table in line with the inputs' newest versions."""
-        started_at, done = time.time(), self.table.commit()
-        seen = done.notes.get("inputs", {})
-        spans = [Span(table, seen.get(table.name, -1), table.version) for table in self.inputs]
+        started_at, spans = time.time(), self.unseen()
         oldest_unseen = [span.table.commit(span.since + 1) for span in spans if span.since < span.until]
         if not oldest_unseen:
             return
         input_rows = sum(span.row_count for span in spans)
-        compute = self.build if done.version < 0 else self.update
+        compute = self.build if self.table.version < 0 else self.update
         with scratch_scope():
             self.table.append(
                 compute(*spans) if input_rows else None,
@@ -123,59 +128,68 @@ class JoinView(View):
 
     def build(self, facts: Span, dimension: Span) -> DataFrame:
         partners = self.dimension.read(dimension.until, self.dimension_columns)
-        return added(self.join(self.facts.read(facts.until, self.fact_columns), partners))
+        return self.table.first_rows(self.join(self.facts.read(facts.until, self.fact_columns), partners))
 
     def update(self, facts: Span, dimension: Span) -> DataFrame:
-        touched = pin(self._touched_keys(facts, dimension))
+        touched = self.facts.probe(self._touched_facts(facts, dimension))
         rows = self.facts.lookup(touched, facts.until, self.fact_columns)
         partners = self.dimension.read(dimension.until, self.dimension_columns)
         if not is_small(partners):
             rows = pin(rows)
-            wanted = pin(rows.select(self.foreign_key).distinct().toDF(*self.dimension.spec.key))
+            wanted = self.dimension.probe(rows.select(self.foreign_key).distinct().toDF(*self.dimension.spec.key))
             partners = pin(self.dimension.lookup(wanted, dimension.until, self.dimension_columns))
         return self.table.changes_to(self.join(rows, partners), touched)
 
-    def _touched_keys(self, facts: Span, dimension: Span) -> DataFrame:
+    def _touched_facts(self, facts: Span, dimension: Span) -> DataFrame:
         """The facts that were written, and those that have referred to an altered dimension row."""
-        touched = facts.changes()
-        if dimension.row_count:
-            altered = self.dimension.altered_keys(dimension.since, dimension.until, self.dimension_columns)
-            dependants = restrict(self.facts.stored(facts.since), pin(altered.toDF(self.foreign_key)))
-            touched = touched.unionByName(dependants)
-        return touched.select(*self.facts.spec.key)
+        if not dimension.row_count:
+            return facts.changes()
+        altered = self.dimension.altered_keys(dimension.since, dimension.until, self.dimension_columns)
+        dependants = Probe(altered.toDF(self.foreign_key), self.foreign_key).matching(self.facts.stored(facts.since))
+        return facts.changes().unionByName(dependants)
 
 
 @dataclass(frozen=True)
-class Grouped:
-    """An input of a ``GroupView``: the ``columns`` it reads, and any group columns ``computed`` from them."""
+class Source:
+    """An input of a ``WindowView``, and the ``columns`` that are read from it besides its key."""
 
     table: DerivedTable
     columns: Sequence[str] | None = None
-    computed: Mapping[str, Column] = field(default_factory=dict)
 
 
-class GroupView(View):
-    """A result in which each ``group`` depends only on the input rows of that same group.
+class WindowView(View):
+    """A result per ``group`` and tumbling window, which depends only on the input rows that fall there.
 
-    Both the group that a row leaves and the one it enters are recomputed, because extremes, distinct
-    counts and ranks cannot be corrected by subtraction. A group left without rows disappears.
+    Both the window that a row leaves and the one it enters are recomputed, because extremes, distinct
+    counts and ranks cannot be corrected by subtraction. A window left without rows disappears. The
+    ``event_time`` of each input places its rows; that of the result holds the window's start.
     """
 
     def __init__(
-        self, table: DerivedTable, group: Sequence[str], compute: Callable[..., DataFrame], *sources: Grouped
+        self, table: DerivedTable, group: str, size: timedelta, compute: Callable[..., DataFrame], *sources: Source
     ):
         super().__init__(table, [source.table for source in sources])
         self.group = group
+        self.size = size
         self.compute = compute
         self.sources = sources
+        self.start = table.spec.event_time
 
     def build(self, *spans: Span) -> DataFrame:
-        inputs = zip(self.sources, spans, strict=True)
-        return added(self.compute(*[source.table.read(span.until, source.columns) for source, span in inputs]))
+        return self.table.first_rows(self.compute(*self._read(spans)))
 
     def update(self, *spans: Span) -> DataFrame:
-        inputs = list(zip(self.sources, spans, strict=True))
-        changed = [span.changes().withColumns(dict(source.computed)).select(*self.group) for source, span in inputs]
-        touched = pin(stack(*changed).distinct())
-        rows = [source.table.lookup(touched, span.until, source.columns, source.computed) for source, span in inputs]
-        return self.table.changes_to(self.compute(*rows), touched)
+        changed = [self._windowed(span.changes(), span).select(self.group, self.start) for span in spans]
+        touched = Probe(stack(*changed).distinct(), self.start)
+
+        def in_touched_windows(rows: DataFrame, span: Span) -> DataFrame:
+            nearby = touched.nearby(rows, span.table.spec.event_time, width=micros(self.size))
+            return restrict(self._windowed(nearby, span), touched.keys)
+
+        return self.table.changes_to(self.compute(*map(in_touched_windows, self._read(spans), spans)), touched)
+
+    def _read(self, spans: Sequence[Span]) -> list[DataFrame]:
+        return [source.table.read(span.until, source.columns) for source, span in zip(self.sources, spans, strict=True)]
+
+    def _windowed(self, rows: DataFrame, span: Span) -> DataFrame:
+        return rows.withColumn(self.start, window_start(span.table.spec.event_time, self.size))

@@ -22,9 +22,9 @@ _WITH_DATE = f"SELECT * REPLACE ({utc('stat_date')}::DATE AS stat_date)"
 DETAIL = f"SELECT * FROM {RAW_DETAIL}"
 REGION_STATS = f"SELECT * FROM {region_stats(_WINDOWED)}"
 USER_RANKING = f"SELECT * EXCLUDE (row_num_asc, total_count) FROM {user_ranking(_WINDOWED)}"
-DASHBOARD = f"SELECT * FROM {dashboard(FIVE_SECONDS)}"
-PRINTED_DASHBOARD = f"{_WITH_DATE} FROM {dashboard(FIVE_SECONDS)}"
-PUBLISHED_DAILY_DASHBOARD = f"{_WITH_DATE} FROM {dashboard(DAY)}"
+DASHBOARD = f"SELECT * FROM {dashboard(RAW_DETAIL, FIVE_SECONDS)}"
+PRINTED_DASHBOARD = f"{_WITH_DATE} FROM {dashboard(RAW_DETAIL, FIVE_SECONDS)}"
+PUBLISHED_DAILY_DASHBOARD = f"{_WITH_DATE} FROM {dashboard(RAW_DETAIL, DAY)}"
 
 DAILY_LEADERS = f"""
 WITH measured AS (

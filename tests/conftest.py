@@ -1,5 +1,6 @@
 import pytest
 
+from freshet.operators import probe
 from freshet.session import build_session
 from tests import odd_tables
 from tests.support import NO_BROADCAST, settings
@@ -30,8 +31,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def large_table_plans(spark):
-    """Makes every table count as large, so that joins are salted and windows are split."""
+def large_table_plans(spark, monkeypatch):
+    """Makes every table count as large, so that joins are salted, windows are split and probes use ranges."""
+    monkeypatch.setattr(probe, "MIN_SIZE_RATIO", 0)
     with settings(spark, NO_BROADCAST):
         yield
 

@@ -70,7 +70,7 @@ def test_the_sink_upserts_and_deletes_by_key_and_ignores_a_replay(spark, source,
     assert published(sink) == [(1, "kept"), (2, "old"), (3, None)]
 
     fresh = frame(spark, SPEC.ddl, [(2, "new"), (4, "")])
-    source.append(source.changes_to(fresh, frame(spark, "id bigint", [[2], [3], [4]])))
+    source.append(source.changes_to(fresh, source.probe(spark.range(2, 5))))
     sink.catch_up()
     fail_inserts(monkeypatch, times=99)
     sink.catch_up()

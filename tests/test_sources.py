@@ -7,7 +7,7 @@ import pytest
 from freshet.plans import intake
 from freshet.schemas import AUCTION_EVENTS, BIDS, LISTINGS, MESSAGES, PERSONS, READINGS, USERS, TableSpec
 from freshet.sources import synthetic
-from freshet.sources.cdc import decode_changes
+from freshet.sources.cdc import change_elements, decode_changes
 from freshet.sources.envelopes import pack, route
 from freshet.sources.files import SchemaMismatch, read_table, read_verified
 from freshet.sources.literals import literal_table
@@ -47,7 +47,8 @@ def test_a_message_is_decoded_by_column_name_and_bad_parts_get_a_reason(spark):
     }
     delete = {"kind": "delete", "table": READINGS.name, "oldkeys": {"keynames": READINGS.key, "keyvalues": [8]}}
     payload = json.dumps({"change": [5, write, {"kind": "insert", "table": READINGS.name}, delete]})
-    decoded = decode_changes(frame(spark, MESSAGES.ddl, [(1, payload), (2, payload[:-1])]), READINGS)
+    messages = frame(spark, MESSAGES.ddl, [(1, payload), (2, payload[:-1])])
+    decoded = decode_changes(change_elements(messages), READINGS)
     columns = ["lsn", "change_index", "op", "consumption_id", "consumption_amount", "consumption_date", "remark"]
     assert rows_of(decoded.select(*columns, "reason")) == [
         (1, 1, "U", 7, Decimal("12345678.91"), None, '抄"表\n', None),

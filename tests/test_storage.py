@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from freshet.operators.changes import added
+from freshet.operators.probe import Probe
 from freshet.operators.wide import WideLayout
 from freshet.schemas import TableSpec
 from freshet.storage import versioned
@@ -91,21 +92,22 @@ def test_only_real_changes_alter_a_key(spark, root):
 
 def test_a_log_fed_table_cannot_be_looked_up_by_value(spark, root):
     with pytest.raises(ValueError, match="can be looked up by"):
-        UpsertTable(spark, root, SPEC).lookup(frame(spark, "value string", []))
+        UpsertTable(spark, root, SPEC).lookup(Probe(frame(spark, "id bigint, value string", []), "id"))
 
 
 @pytest.mark.parametrize("max_segments", [1, 16])
-def test_a_derived_table_stores_only_differences_and_finds_rows_by_any_column(spark, root, monkeypatch, max_segments):
+def test_a_derived_table_stores_only_differences_and_is_probed_by_any_column(spark, root, monkeypatch, max_segments):
     monkeypatch.setattr(versioned, "MAX_SEGMENTS", max_segments)
     table = DerivedTable(spark, root, SPEC)
     table.append(added(frame(spark, SPEC.ddl, [(1, "x"), (2, "x"), (3, "x"), (4, "x")])))
-    scope = frame(spark, "id bigint", [[1], [2], [3]])
+    scope = table.probe(spark.range(1, 4))
     table.append(table.changes_to(frame(spark, SPEC.ddl, [(1, "x"), (2, None)]), scope))
 
     assert rows_of(table.read()) == [(1, "x"), (2, None), (4, "x")]
     assert rows_of(table.net_changes(0, 1)) == [(2, None, False), (3, "x", True)]
-    assert rows_of(table.lookup(frame(spark, "value string", [["x"]]))) == [(1, "x"), (4, "x")]
-    assert rows_of(table.lookup(frame(spark, "value string", [[None]]))) == [(2, None)]
+    old_and_new_values = Probe(frame(spark, SPEC.ddl, [(2, "x"), (2, None), (3, "x"), (4, "x")]), "id")
+    removal = table.changes_to(frame(spark, SPEC.ddl, []), old_and_new_values)
+    assert rows_of(removal) == [(2, None, -1), (4, "x", -1)]
 
 
 def test_a_writer_replaces_its_own_columns_only(spark, root):
