@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import restrict
-from freshet.storage.workspace import estimated_bytes, is_small, pin
+from freshet.storage.workspace import estimated_bytes, pin
 
 MAX_RANGES = 32
 CELLS = 4096
-# Working out the ranges pays off once the table is this many times the size of the keys.
-MIN_SIZE_RATIO = 100
+# A table with less than this for each core is scanned sooner than the ranges are worked out.
+MIN_BYTES_PER_CORE = 32 * 2**20
 
 
 class Probe:
@@ -33,7 +33,7 @@ class Probe:
 
     def nearby(self, rows: DataFrame, column: str, width: int = 1) -> DataFrame:
         """At least the ``rows`` whose ``column`` is less than ``width`` units, or microseconds, after a key's."""
-        if is_small(rows) or estimated_bytes(rows) < MIN_SIZE_RATIO * estimated_bytes(self.keys):
+        if estimated_bytes(rows) < MIN_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
             return rows
         ranges, has_null = self._coverage
         value = F.col(column)

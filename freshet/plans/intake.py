@@ -83,14 +83,6 @@ def synthetic_readings(
     return synthetic.synthetic_table(spark, READINGS, synthetic.reading_rules(until), row_count, seed)
 
 
-def synthetic_users(
-    spark: SparkSession, data_dir: str, seed: int = 0, until: datetime = LOAD_TEST_END
-) -> DataFrame:
-    """Repeatable load-test users, as many as the snapshot has."""
-    row_count = read_table(spark, data_dir, USERS).count()
-    return synthetic.synthetic_table(spark, USERS, synthetic.user_rules(until), row_count, seed)
-
-
 def _check_users(lines: DataFrame, users: DataFrame) -> DataFrame:
     known = users.select("user_id", F.lit(True).alias("_known"))
     unknown = F.isnotnull("user_id") & F.isnull("_known")

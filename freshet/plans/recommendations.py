@@ -46,12 +46,14 @@ def rec_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return LAYOUT.merge(logged_patches(spark, data_dir)).select(WIDE_TABLE.columns)
 
 
-def rec_inputs_load(spark: SparkSession, data_dir: str, database: str | None = None, buckets: int = 3) -> DataFrame:
+def rec_inputs_load(
+    spark: SparkSession, data_dir: str, database: str | None = None, buckets: int = 3, root: str | None = None
+) -> DataFrame:
     """Upsert the three logs into three tables bucketed by pair, and return the tables stacked.
 
     The tables keep each row's ``seq``, so loading old or repeated writes changes nothing.
     """
-    target = CatalogDatabase(spark, database)
+    target = CatalogDatabase(spark, database, root)
     layout = Buckets(PAIR, buckets)
 
     def load(feed: TableSpec) -> DataFrame:

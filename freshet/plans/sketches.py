@@ -10,6 +10,7 @@ from freshet.operators.wide import stack
 from freshet.plans.layers import GROUP, in_days
 from freshet.plans.summaries import enriched_snapshot
 from freshet.schemas import AUCTION_EVENTS, BIDS, IMPRESSIONS, READINGS, TableSpec
+from freshet.session import shuffle_partitions
 from freshet.sources.envelopes import carries
 from freshet.sources.files import read_table
 from freshet.storage.versioned import VersionedTable
@@ -82,13 +83,20 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 def hot_keys(keys: DataFrame, share: float) -> DataFrame:
     """From one column, every non-null value with at least ``share`` of the rows, and none with under half that.
 
-    A frequent-items sketch needs one pass and shuffles no keys. The cut lies midway between the two
-    shares, further from both than the sketch's error.
+    A frequent-items sketch needs one pass and shuffles no keys. The tasks' sketches are merged in two
+    steps, so that no one task gets them all. The cut lies midway between the two shares, further from
+    both than the sketch's error.
     """
     cut = 0.75 * share
-    tracked = math.ceil(COUNTERS_PER_HOT_KEY / share)
-    top = F.call_function("approx_top_k", F.col("key"), F.lit(math.ceil(2 / share)), F.lit(tracked))
-    summary = keys.toDF("key").where(present("key")).agg(F.count("*").alias("total_rows"), top.alias("top"))
+    tracked, listed = F.lit(math.ceil(COUNTERS_PER_HOT_KEY / share)), F.lit(math.ceil(2 / share))
+    merged_in_part = (
+        keys.toDF("key")
+        .where(present("key"))
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(keys.sparkSession))))
+        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "key", tracked).alias("sketch"))
+    )
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), listed)
+    summary = merged_in_part.agg(F.sum("rows").alias("total_rows"), top.alias("top"))
     candidates = summary.select("total_rows", F.inline("top"))
     return candidates.where(F.col("count") >= cut * F.col("total_rows")).selectExpr(
         "CAST(item AS string) AS key_value", "total_rows", "count AS approx_rows"

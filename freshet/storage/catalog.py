@@ -24,7 +24,7 @@ class Buckets:
 
 
 class CatalogDatabase:
-    """A database, created if absent. Without a ``name`` it gets a new one."""
+    """A database, created at ``root`` if absent. Without a ``name`` it gets a new one."""
 
     def __init__(self, spark: SparkSession, name: str | None = None, root: str | None = None):
         self.spark = spark

@@ -1,5 +1,6 @@
 """Working space in the cluster's shared folder, and size checks that decide when it is needed."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.session import is_local
 from freshet.storage.folders import Folder
 
+LOG = logging.getLogger(__name__)
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,7 +38,10 @@ def unique_name(label: str) -> str:
 
 def job_root(spark: SparkSession, root: str | None, label: str) -> str:
     """Where a job keeps its tables: ``root``, or else a new folder under the shared one."""
-    return root.rstrip("/") if root else f"{shared_folder(spark)}/freshet/{unique_name(label)}"
+    if not root:
+        root = f"{shared_folder(spark)}/freshet/{unique_name(label)}"
+        LOG.info("no root was given; using %s", root)
+    return root.rstrip("/")
 
 
 @contextmanager

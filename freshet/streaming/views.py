@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -70,16 +71,17 @@ class View(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def unseen(self) -> list[Span]:
-        """For each input, the versions that the table does not reflect yet."""
-        seen = self.table.commit().notes.get("inputs", {})
-        return [Span(table, seen.get(table.name, -1), table.version) for table in self.inputs]
+    def batches_behind(self) -> int:
+        """How many commits of its busiest input the table does not reflect yet."""
+        seen = self._seen()
+        return max(table.version - seen.get(table.name, -1) for table in self.inputs)
 
     def catch_up(self) -> None:
-        """Bring the table in line with the inputs' newest versions."""
-        started_at, spans = time.time(), self.unseen()
+        """Bring the table in line with its inputs."""
+        started_at, seen = time.time(), self._seen()
+        spans = [Span(table, seen.get(table.name, -1), until) for table, until in _in_step(self.inputs).items()]
         oldest_unseen = [span.table.commit(span.since + 1) for span in spans if span.since < span.until]
-        if not oldest_unseen:
+        if not oldest_unseen or any(span.until < 0 for span in spans):
             return
         input_rows = sum(span.row_count for span in spans)
         compute = self.build if self.table.version < 0 else self.update
@@ -100,6 +102,9 @@ class View(ABC):
     def update(self, *spans: Span) -> DataFrame:
         """The rows to store that account for the inputs' changes."""
 
+    def _seen(self) -> dict[str, int]:
+        return self.table.commit().notes.get("inputs", {})
+
 
 class JoinView(View):
     """A join of ``facts`` to a ``dimension`` by ``foreign_key``, keyed like the facts: a delta join.
@@ -193,3 +198,25 @@ class WindowView(View):
 
     def _windowed(self, rows: DataFrame, span: Span) -> DataFrame:
         return rows.withColumn(self.start, window_start(span.table.spec.event_time, self.size))
+
+
+def _in_step(tables: Sequence[VersionedTable]) -> dict[VersionedTable, int]:
+    """Each table's newest version that has seen no more of a shared input than the others have.
+
+    When layers run as separate jobs, this keeps a view from pairing one input's new rows with
+    another's old ones.
+    """
+
+    def reach(table: VersionedTable, version: int) -> dict[str, int]:
+        return {**table.commit(version).notes.get("inputs", {}), table.name: version}
+
+    versions = {table: table.version for table in tables}
+    reaches = {table: reach(table, version) for table, version in versions.items()}
+    common: dict[str, int] = {}
+    for name, version in chain.from_iterable(reached.items() for reached in reaches.values()):
+        common[name] = min(version, common.get(name, version))
+    for table in tables:
+        while any(version > common[name] for name, version in reaches[table].items()):
+            versions[table] -= 1
+            reaches[table] = reach(table, versions[table])
+    return versions

@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def large_table_plans(spark, monkeypatch):
     """Makes every table count as large, so that joins are salted, windows are split and probes use ranges."""
-    monkeypatch.setattr(probe, "MIN_SIZE_RATIO", 0)
+    monkeypatch.setattr(probe, "MIN_BYTES_PER_CORE", 0)
     with settings(spark, NO_BROADCAST):
         yield
 

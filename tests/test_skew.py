@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators import ordered
 from freshet.operators.components import connected_components
-from freshet.operators.joins import SLOTS_PER_TASK, heavy_keys, lookup_join
+from freshet.operators.joins import SLOTS_PER_TASK, heavy_keys, lookup_join, restrict
 from freshet.operators.top import top_per_group
 from freshet.session import shuffle_partitions
 from tests.support import NO_BROADCAST, frame, plan_of, rows_of, settings
@@ -47,6 +47,18 @@ def test_a_small_dimension_is_broadcast_without_any_shuffle(spark, skewed):
     assert "hashpartitioning" not in plan
 
 
+def test_restricting_to_many_keys_splits_the_hot_partitions(spark, skewed):
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with settings(spark, NO_BROADCAST | small_partitions):
+        kept = restrict(skewed, frame(spark, "key bigint", [[None], [0], [1]]))
+        assert len(kept.collect()) == 2 * ROWS // 3 + 1
+        assert "skew=true" in plan_of(kept)
+
+
 @pytest.mark.parametrize("distinct_keys", [1, 31, 32, 1000])
 def test_there_are_always_fewer_heavy_keys_than_slots(spark, distinct_keys):
     rows = spark.range(distinct_keys * 10).select((F.col("id") % distinct_keys).alias("key"))

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from freshet.plans import intake
-from freshet.schemas import AUCTION_EVENTS, BIDS, LISTINGS, MESSAGES, PERSONS, READINGS, USERS, TableSpec
+from freshet.schemas import AUCTION_EVENTS, BIDS, LISTINGS, MESSAGES, PERSONS, READINGS, TableSpec
 from freshet.sources import synthetic
 from freshet.sources.cdc import change_elements, decode_changes
 from freshet.sources.envelopes import pack, route
@@ -92,11 +92,10 @@ def test_synthetic_readings_fill_their_ranges_evenly_and_independently(spark):
 
 def test_synthetic_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
     folder = shared_tables("sf0.001")
-    users = rows_of(intake.synthetic_users(spark, folder))
+    readings = rows_of(intake.synthetic_readings(spark, folder))
     with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
-        assert rows_of(intake.synthetic_users(spark, folder)) == users
-    assert rows_of(intake.synthetic_users(spark, folder, seed=1)) != users
-    assert len(users) == read_table(spark, folder, USERS).count()
+        assert rows_of(intake.synthetic_readings(spark, folder)) == readings
+    assert rows_of(intake.synthetic_readings(spark, folder, seed=1)) != readings
 
 
 def test_the_synthetic_stream_brings_the_rows_of_the_table(spark):
