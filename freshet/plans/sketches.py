@@ -76,11 +76,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
         AUCTION_EVENTS.name: bids.select("bid.auction"),
         IMPRESSIONS.name: read_table(spark, data_dir, IMPRESSIONS).select("item_id"),
     }
-    found = [hot_keys(keys, share).select(F.lit(name).alias("table_name"), "*") for name, keys in key_columns.items()]
-    return stack(*found)
+    return stack(*[hot_keys(name, keys, share) for name, keys in key_columns.items()])
 
 
-def hot_keys(keys: DataFrame, share: float) -> DataFrame:
+def hot_keys(table_name: str, keys: DataFrame, share: float) -> DataFrame:
     """From one column, every non-null value with at least ``share`` of the rows, and none with under half that.
 
     A frequent-items sketch needs one pass and shuffles no keys. The tasks' sketches are merged in two
@@ -96,8 +95,10 @@ def hot_keys(keys: DataFrame, share: float) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "key", tracked).alias("sketch"))
     )
     top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), listed)
-    summary = merged_in_part.agg(F.sum("rows").alias("total_rows"), top.alias("top"))
-    candidates = summary.select("total_rows", F.inline("top"))
+    summary = merged_in_part.groupBy(F.lit(table_name).alias("table_name")).agg(
+        F.sum("rows").alias("total_rows"), top.alias("top")
+    )
+    candidates = summary.select("table_name", "total_rows", F.inline("top"))
     return candidates.where(F.col("count") >= cut * F.col("total_rows")).selectExpr(
-        "CAST(item AS string) AS key_value", "total_rows", "count AS approx_rows"
+        "table_name", "CAST(item AS string) AS key_value", "total_rows", "count AS approx_rows"
     )

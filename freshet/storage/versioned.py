@@ -100,6 +100,16 @@ class VersionedTable:
         """The folders that hold ``version``, for readers outside this library."""
         return [self.folder.path_of(segment.folder) for segment in self.commit(version).segments]
 
+    def expired_paths(self, oldest_kept: int) -> list[str]:
+        """The folders that only versions before ``oldest_kept`` need, for a retention policy to remove.
+
+        Keep at least the version that the slowest follower or reader has reached.
+        """
+        older = [self.commit(version) for version in range(oldest_kept)]
+        expired = {segment for commit in older for segment in commit.added + commit.segments}
+        needed = set(self.commit(oldest_kept).segments)
+        return sorted(self.folder.path_of(segment.folder) for segment in expired - needed)
+
     def append(self, rows: DataFrame | None, version: int | None = None, **notes: Any) -> Commit:
         """Add ``rows`` as the next version; ``None`` records the ``notes`` alone.
 

@@ -22,6 +22,11 @@ def spark(tmp_path_factory):
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            # The default manager starts a shell process for nearly every operation on a local disk.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -53,7 +58,7 @@ def root(tmp_path):
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory):
+def odd_data(spark, tmp_path_factory):
     """All input tables, small and full of odd rows."""
     folder = tmp_path_factory.mktemp("odd")
     for delivery in range(odd_tables.DELIVERIES):

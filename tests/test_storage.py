@@ -69,6 +69,8 @@ def test_folding_leaves_a_large_old_segment_alone(spark, root, monkeypatch):
         table.append(frame(spark, SPEC.ddl, [(key, "recent")]))
     assert table.commit().segments[0] == bulk
     assert table.read().count() == 103
+    assert set(table.data_paths(2)[1:]) <= set(table.expired_paths(oldest_kept=3))
+    assert not set(table.data_paths()) & set(table.expired_paths(oldest_kept=3))
 
 
 def test_reading_a_large_table_shuffles_only_its_changed_keys(spark, root):
