@@ -61,6 +61,17 @@ def start_batches(
     return start_query(stream.sparkSession, stream.writeStream.foreachBatch(handle), root, name, pace)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its failure."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def together(**streams: DataFrame) -> DataFrame:
     """Several streams as one, with one checkpoint; ``part_of`` takes a batch apart again."""
     return stack(*[rows.select(F.struct("*").alias(name)) for name, rows in streams.items()])
