@@ -19,6 +19,7 @@ from freshet.session import is_local
 URL_SETTING = "spark.freshet.database.url"
 EMBEDDED_URL = "jdbc:derby:memory:freshet;create=true"
 ROWS_PER_FLUSH = 1000
+ROWS_PER_FETCH = 10_000
 DERBY_MAX_PRECISION = 31
 
 
@@ -93,7 +94,9 @@ class Database:
             predicates = [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
             if split_column not in spec.key:
                 predicates.append(f"{column} IS NULL")
-        rows = self.spark.read.jdbc(self.url, quoted(table), predicates=predicates, properties=dict(self.properties))
+        # Without a fetch size, some databases send a whole range before its first row can be used.
+        reader = self.spark.read.option("fetchsize", ROWS_PER_FETCH)
+        rows = reader.jdbc(self.url, quoted(table), predicates=predicates, properties=dict(self.properties))
         return conform(rows, spec)
 
     def range_bounds(self, table: str, split_column: str, ranges: int) -> list[int]:

@@ -21,12 +21,13 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match the glob ``pattern``."""
-        return len(self._matches(pattern))
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of ``names``, without fetching all of them."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if len(matches) else None
 
     def names(self, pattern: str) -> list[str]:
-        """The last path components of the entries that match the glob ``pattern``."""
+        """The last path components of the entries that match the glob ``pattern``, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
     def make(self, name: str) -> str:
@@ -88,7 +89,8 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
-        self._last = self.folder.count("*.json") - 1
+        newest = self.folder.last_name("*.json")
+        self._last = int(newest.removesuffix(".json")) if newest else -1
 
     @property
     def last(self) -> int:

@@ -136,9 +136,15 @@ class DerivedTable(KeyedTable):
 
     bookkeeping = {WEIGHT: "int"}
 
-    def first_rows(self, rows: DataFrame) -> DataFrame:
-        """The changes that fill the empty table with ``rows``, sorted so that probes can skip most of them."""
-        return added(rows).sortWithinPartitions(self.spec.sort_column)
+    def replace(self, rows: DataFrame, **notes: Any) -> Commit:
+        """Make ``rows`` the whole table, sorted so that probes can skip most of them."""
+        return super().replace(added(rows).sortWithinPartitions(self.spec.sort_column), **notes)
+
+    def changes(self, since: int, until: int) -> DataFrame:
+        """The weighted rows that turn one version into the other, also across a replacement."""
+        if any(commit.dropped for commit in self._commits_between(since, until)):
+            return self.merge(self.stored(until).unionByName(retracted(self.stored(since))))
+        return super().changes(since, until)
 
     def changes_to(self, fresh: DataFrame, scope: Probe) -> DataFrame:
         """The changes that turn the rows matching ``scope`` into ``fresh``. Equal rows cancel out.

@@ -10,7 +10,7 @@ atomically. Each table has one writer.
 
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,18 +34,23 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version: the segments it ``added``, all its ``segments`` oldest first, and the writer's notes."""
+    """One version: what it ``added`` and ``dropped``, all its ``segments`` oldest first, and the writer's notes."""
 
     version: int
     added: list[Segment]
+    dropped: list[Segment]
     segments: list[Segment]
     notes: dict[str, Any]
-    committed_at: float = 0.0
+    committed_at: float = field(default_factory=time.time)
 
     @property
     def added_rows(self) -> int:
         return _rows_in(self.added)
 
+    @property
+    def stored_rows(self) -> int:
+        return _rows_in(self.segments)
+
 
 class VersionedTable:
     """A table under ``root`` that grows by whole batches or is replaced all at once."""
@@ -75,9 +80,9 @@ class VersionedTable:
         """The record of ``version``, by default the newest."""
         version = self.version if version is None else version
         if version < 0:
-            return Commit(version, [], [], {})
+            return Commit(version, [], [], [], {})
         record = self.commits.get(version)
-        lists = {name: [Segment(*entry) for entry in record[name]] for name in ("added", "segments")}
+        lists = {name: [Segment(*entry) for entry in record[name]] for name in ("added", "dropped", "segments")}
         return Commit(**{**record, **lists})
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -90,11 +95,11 @@ class VersionedTable:
 
     def changes(self, since: int, until: int) -> DataFrame:
         """What the versions after ``since``, up to and including ``until``, added to the files."""
-        return self._scan(self._added_between(since, until))
+        return self._scan([segment for commit in self._commits_between(since, until) for segment in commit.added])
 
     def count_changes(self, since: int, until: int) -> int:
-        """The number of rows in ``changes``, known without reading them."""
-        return _rows_in(self._added_between(since, until))
+        """How many rows those versions added or dropped, known without reading them."""
+        return sum(_rows_in(commit.added + commit.dropped) for commit in self._commits_between(since, until))
 
     def data_paths(self, version: int | None = None) -> list[str]:
         """The folders that hold ``version``, for readers outside this library."""
@@ -105,7 +110,7 @@ class VersionedTable:
 
         Keep at least the version that the slowest follower or reader has reached.
         """
-        older = [self.commit(version) for version in range(oldest_kept)]
+        older = self._commits_between(-1, oldest_kept - 1)
         expired = {segment for commit in older for segment in commit.added + commit.segments}
         needed = set(self.commit(oldest_kept).segments)
         return sorted(self.folder.path_of(segment.folder) for segment in expired - needed)
@@ -120,13 +125,14 @@ class VersionedTable:
             return self.commit(version)
         if version not in (None, current.version + 1):
             raise ValueError(f"{self.name} is at version {current.version} and cannot skip to {version}")
-        added = [] if rows is None else self._write(rows, "batch")
-        return self._record(current.version + 1, added, self._folded(current.segments + added), notes)
+        added = [] if rows is None else [self._write(rows, "batch")]
+        segments = self._folded(_filled(current.segments + added))
+        return self._record(Commit(current.version + 1, added, [], segments, notes))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Commit:
         """Make ``rows`` the whole table. They may derive from it; earlier versions stay readable."""
-        written = self._write(rows, "batch")
-        return self._record(self.version + 1, written, written, notes)
+        current, written = self.commit(), [self._write(rows, "batch")]
+        return self._record(Commit(current.version + 1, written, current.segments, written, notes))
 
     def merge(self, stored: DataFrame) -> DataFrame:
         """Reduce any run of consecutive segments to an equivalent one. Plain rows just stay."""
@@ -144,30 +150,32 @@ class VersionedTable:
         while start > 0 and segments[start - 1].rows <= 2 * _rows_in(segments[start:]):
             start -= 1
         merged = self.merge(self._scan(segments[start:]))
-        return segments[:start] + self._write(merged.orderBy(self.spec.sort_column, *self.spec.key), "folded")
+        return segments[:start] + [self._write(merged.orderBy(self.spec.sort_column, *self.spec.key), "folded")]
 
-    def _write(self, rows: DataFrame, label: str) -> list[Segment]:
+    def _write(self, rows: DataFrame, label: str) -> Segment:
         folder = f"data/{unique_name(label)}"
         written = Observation()
         counted = conform(rows, self.stored_spec).observe(written, F.count("*").alias("rows"))
         counted.write.parquet(self.folder.path_of(folder))
-        count = written.get["rows"]
-        return [Segment(folder, count)] if count else []
+        return Segment(folder, written.get["rows"])
 
-    def _record(self, version: int, added: list[Segment], segments: list[Segment], notes: dict) -> Commit:
-        commit = Commit(version, added, segments, notes, time.time())
-        self.commits.put(version, asdict(commit))
+    def _record(self, commit: Commit) -> Commit:
+        self.commits.put(commit.version, asdict(commit))
         return commit
 
-    def _added_between(self, since: int, until: int) -> list[Segment]:
-        return [segment for version in range(since + 1, until + 1) for segment in self.commit(version).added]
+    def _commits_between(self, since: int, until: int) -> list[Commit]:
+        return [self.commit(version) for version in range(since + 1, until + 1)]
 
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        if not segments:
+        paths = [self.folder.path_of(segment.folder) for segment in _filled(segments)]
+        if not paths:
             return literal_table(self.spark, self.stored_spec.types, [])
-        paths = [self.folder.path_of(segment.folder) for segment in segments]
         return self.spark.read.schema(self.stored_spec.ddl).parquet(*paths)
 
 
+def _filled(segments: Sequence[Segment]) -> list[Segment]:
+    return [segment for segment in segments if segment.rows]
+
+
 def _rows_in(segments: Sequence[Segment]) -> int:
     return sum(segment.rows for segment in segments)

@@ -41,7 +41,7 @@ class CategoryTotals(View):
         return self.table.read().drop("_priced_bids")
 
     def build(self, span: Span) -> DataFrame:
-        totals = self.joined.read(span.until, _BID).groupBy("category").agg(
+        return self.joined.read(span.until, _BID).groupBy("category").agg(
             F.count("*").alias("bid_count"),
             F.count_distinct("auction").alias("auction_count"),
             F.count_distinct("bidder").alias("bidder_count"),
@@ -49,7 +49,6 @@ class CategoryTotals(View):
             F.count("price").alias("_priced_bids"),
             F.max("price").alias("max_price"),
         )
-        return self.table.first_rows(totals)
 
     def update(self, span: Span) -> DataFrame:
         changes = pin(consolidate(span.changes().select(*_BID, WEIGHT)))

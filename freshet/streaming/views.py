@@ -26,6 +26,9 @@ from freshet.storage.versioned import VersionedTable
 from freshet.storage.workspace import is_small, pin, scratch_scope
 from freshet.streaming.runner import Pace, start_batches
 
+# Changes beyond this share of the inputs touch most groups, and retracting those costs more than a rebuild.
+BULK_SHARE = 0.2
+
 
 class Follower(Protocol):
     """A view or a sink: it remembers how far it has read its ``inputs`` and can do the rest."""
@@ -83,24 +86,27 @@ class View(ABC):
         oldest_unseen = [span.table.commit(span.since + 1) for span in spans if span.since < span.until]
         if not oldest_unseen or any(span.until < 0 for span in spans):
             return
-        input_rows = sum(span.row_count for span in spans)
-        compute = self.build if self.table.version < 0 else self.update
+        notes = {
+            "inputs": {span.table.name: span.until for span in spans},
+            "input_rows": sum(span.row_count for span in spans),
+            "started_at": started_at,
+            "arrived_at": min(commit.notes.get("arrived_at", commit.committed_at) for commit in oldest_unseen),
+        }
         with scratch_scope():
-            self.table.append(
-                compute(*spans) if input_rows else None,
-                inputs={span.table.name: span.until for span in spans},
-                input_rows=input_rows,
-                started_at=started_at,
-                arrived_at=min(commit.notes.get("arrived_at", commit.committed_at) for commit in oldest_unseen),
-            )
+            if not notes["input_rows"]:
+                self.table.append(None, **notes)
+            elif self.table.version < 0 or _is_bulk(spans):
+                self.table.replace(self.build(*spans), **notes)
+            else:
+                self.table.append(self.update(*spans), **notes)
 
     @abstractmethod
     def build(self, *spans: Span) -> DataFrame:
-        """The first rows to store, from the whole inputs."""
+        """All rows of the table, from the whole inputs."""
 
     @abstractmethod
     def update(self, *spans: Span) -> DataFrame:
-        """The rows to store that account for the inputs' changes."""
+        """The weighted changes to the table that account for the inputs' changes."""
 
     def _seen(self) -> dict[str, int]:
         return self.table.commit().notes.get("inputs", {})
@@ -133,7 +139,7 @@ class JoinView(View):
 
     def build(self, facts: Span, dimension: Span) -> DataFrame:
         partners = self.dimension.read(dimension.until, self.dimension_columns)
-        return self.table.first_rows(self.join(self.facts.read(facts.until, self.fact_columns), partners))
+        return self.join(self.facts.read(facts.until, self.fact_columns), partners)
 
     def update(self, facts: Span, dimension: Span) -> DataFrame:
         touched = self.facts.probe(self._touched_facts(facts, dimension))
@@ -181,7 +187,7 @@ class WindowView(View):
         self.start = table.spec.event_time
 
     def build(self, *spans: Span) -> DataFrame:
-        return self.table.first_rows(self.compute(*self._read(spans)))
+        return self.compute(*self._read(spans))
 
     def update(self, *spans: Span) -> DataFrame:
         changed = [self._windowed(span.changes(), span).select(self.group, self.start) for span in spans]
@@ -200,6 +206,13 @@ class WindowView(View):
         return rows.withColumn(self.start, window_start(span.table.spec.event_time, self.size))
 
 
+def _is_bulk(spans: Sequence[Span]) -> bool:
+    """Whether so much has changed, as after a long outage, that starting over is cheaper than correcting."""
+    stored_rows = sum(span.table.commit(span.until).stored_rows for span in spans)
+    many = sum(span.row_count for span in spans) > BULK_SHARE * stored_rows
+    return many and not all(is_small(span.changes()) for span in spans)
+
+
 def _in_step(tables: Sequence[VersionedTable]) -> dict[VersionedTable, int]:
     """Each table's newest version that has seen no more of a shared input than the others have.
 

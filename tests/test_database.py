@@ -5,7 +5,6 @@ import uuid
 import pytest
 from pyspark.errors import PySparkException
 
-from freshet.operators.changes import added
 from freshet.schemas import READINGS, TableSpec
 from freshet.sinks.database import DatabaseSink
 from freshet.sources.database import Database
@@ -24,7 +23,7 @@ def database(spark):
 @pytest.fixture
 def source(spark, root):
     table = DerivedTable(spark, root, SPEC)
-    table.append(added(frame(spark, SPEC.ddl, [(1, "kept"), (2, "old"), (3, None)])))
+    table.replace(frame(spark, SPEC.ddl, [(1, "kept"), (2, "old"), (3, None)]))
     return table
 
 

@@ -5,7 +5,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from freshet.operators.changes import added
 from freshet.operators.probe import Probe
 from freshet.operators.wide import WideLayout
 from freshet.schemas import TableSpec
@@ -101,7 +100,7 @@ def test_a_log_fed_table_cannot_be_looked_up_by_value(spark, root):
 def test_a_derived_table_stores_only_differences_and_is_probed_by_any_column(spark, root, monkeypatch, max_segments):
     monkeypatch.setattr(versioned, "MAX_SEGMENTS", max_segments)
     table = DerivedTable(spark, root, SPEC)
-    table.append(added(frame(spark, SPEC.ddl, [(1, "x"), (2, "x"), (3, "x"), (4, "x")])))
+    table.replace(frame(spark, SPEC.ddl, [(1, "x"), (2, "x"), (3, "x"), (4, "x")]))
     scope = table.probe(spark.range(1, 4))
     table.append(table.changes_to(frame(spark, SPEC.ddl, [(1, "x"), (2, None)]), scope))
 
@@ -112,6 +111,14 @@ def test_a_derived_table_stores_only_differences_and_is_probed_by_any_column(spa
     assert rows_of(removal) == [(2, None, -1), (4, "x", -1)]
 
 
+def test_followers_of_a_rebuilt_table_see_only_what_really_changed(spark, root):
+    table = DerivedTable(spark, root, SPEC)
+    for rows in ([(1, "same"), (2, "old"), (3, "gone")], [(1, "same"), (2, "new")], []):
+        table.replace(frame(spark, SPEC.ddl, rows))
+    assert rows_of(table.changes(0, 1)) == [(2, "new", 1), (2, "old", -1), (3, "gone", -1)]
+    assert table.count_changes(1, 2) == table.net_changes(1, 2).where("deleted").count() == 2
+
+
 def test_a_writer_replaces_its_own_columns_only(spark, root):
     spec = TableSpec("wide", {"id": "bigint", "shown": "int", "clicked": "int"}, ("id",))
     table = PartialUpdateTable(spark, root, spec, WideLayout(["id"], {"views": ["shown"], "clicks": ["clicked"]}))
