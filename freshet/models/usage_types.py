@@ -6,6 +6,7 @@ the model trained without that user, so all users are predicted leave-one-out in
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ _MODEL = """array<struct<
 
 def usage_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's recorded usage type beside the one that their readings suggest; logs the accuracy."""
-    predictions = predict_usage_types(positive_readings(spark, data_dir), read_table(spark, data_dir, USERS))
+    readings, users = positive_readings(spark, data_dir), read_table(spark, data_dir, USERS)
+    predictions = materialize(predict_usage_types(readings, users))
     LOG.info("usage type accuracy %(accuracy)s, baseline %(baseline_accuracy)s", accuracy(predictions).asDict())
     return predictions.drop("baseline_type")
 
@@ -42,7 +44,7 @@ def predict_usage_types(readings: DataFrame, users: DataFrame) -> DataFrame:
     features = materialize(_features(readings, users))
     model = nested_literal(_fit(features), _MODEL)
 
-    def best(score) -> Column:
+    def best(score: Callable[[Column], Column]) -> Column:
         scored = F.transform(model, lambda sums: F.struct(score(sums).alias("score"), sums["known_type"].alias("type")))
         return F.array_max(F.filter(scored, lambda option: option["score"].isNotNull()))["type"]
 

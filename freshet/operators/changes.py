@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.predicates import DELETE, INSERT, UPDATE
@@ -52,7 +52,7 @@ def row_images(table: DataFrame, writes: DataFrame, key: Sequence[str], order: s
     history = pin(writes.select(order, *table.columns).unionByName(table, allowMissingColumns=True))
     paired = scan_in_order(history, key, [order], _earlier=previous_row(*table.columns))
 
-    def image(kind: str, row):
+    def image(kind: str, row: Column) -> Column:
         return F.struct(F.lit(kind).alias("row_kind"), row.alias("_row"))
 
     earlier, own = F.col("_earlier"), F.struct(*table.columns)

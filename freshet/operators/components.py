@@ -1,10 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import lookup_join
-from freshet.storage.workspace import materialize
+from freshet.storage.workspace import is_small, materialize, pin
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,18 +14,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     its neighbourhood with the least hash. That removes a constant share of the nodes whatever the
     graph's shape, so even long chains need only a logarithmic number of ever smaller passes.
     """
-    merges: list[DataFrame] = []
+    passes: list[DataFrame] = []
     edges = materialize(_distinct_edges(links))
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        contracted = _relabel(_relabel(edges, "a", merges[-1], "b"), "b", merges[-1], "_old_a")
-        edges = materialize(_distinct_edges(contracted.where(F.col("a") != F.col("b"))))
+    while not passes or not edges.isEmpty():
+        merges = pin(_merge_targets(edges, seed=len(passes)))
+        contracted = edges.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            contracted = _relabel(contracted, end, merges, spread_by="edge")
+        edges = materialize(_distinct_edges(contracted.where("a <> b")))
+        passes.append(merges)
 
-    # Compose from the last and smallest pass backwards, so that all nodes are joined only once.
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = materialize(_relabel(earlier, "component", labels, "node").select("node", "component"))
-    return labels
+    # Compose from the last pass backwards, so that the nodes of a large pass are shuffled only once.
+    later: list[DataFrame] = []
+    for merges in reversed(passes[1:]):
+        later = [merges, *later] if is_small(merges) else [_followed_through(merges, later)]
+    return _followed_through(passes[0], later)
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -41,8 +44,14 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("winner", priority("winner")).alias("component"))
 
 
+def _followed_through(merges: DataFrame, later: list[DataFrame]) -> DataFrame:
+    for further in later:
+        merges = _relabel(merges, "component", further, spread_by="node")
+    return materialize(merges)
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
-    """Replace each node in ``column`` by the one it merged into, keeping the old value as ``_old_<column>``."""
-    joined = lookup_join(rows, merges.toDF(column, "_merged"), [column], spread_by)
-    renamed = {f"_old_{column}": F.col(column), column: F.coalesce("_merged", column)}
-    return joined.withColumns(renamed).drop("_merged")
+    """Replace each node in ``column`` by the one it merged into, if any."""
+    targets = merges.select(F.col("node").alias(column), F.col("component").alias("_merged"))
+    joined = lookup_join(rows, targets, [column], spread_by)
+    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")

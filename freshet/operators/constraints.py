@@ -52,9 +52,9 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_valid_key(rows: DataFrame, spec: TableSpec) -> None:
     """Raise unless the table's key is unique and never null."""
-    violation = key_violations(rows, spec.key).first()
-    if violation:
-        raise ConstraintError(f"{spec.name} has a repeated or null key: {violation.asDict()}")
+    count, example = key_violations(rows, spec.key).agg(F.count("*"), F.min(F.struct("*"))).first()
+    if count:
+        raise ConstraintError(f"{spec.name} has {count} repeated or null keys, such as {example.asDict()}")
 
 
 def missing_parents(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:

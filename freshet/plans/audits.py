@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.measures import total
@@ -64,7 +64,7 @@ def ignored_delete_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stale = F.col("stale")
 
-    def stale_total(measure: str):
+    def stale_total(measure: str) -> Column:
         return F.coalesce(F.sum(F.when(stale, F.col(measure))), F.lit(0)).cast(TOTAL)
 
     return readings.groupBy(utc_date("consumption_date").alias("stat_date")).agg(

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.predicates import DELETE, INSERT, is_finite, op_is, present
 from freshet.functions.times import FIVE_SECONDS, micros_between, seconds_between, shifted, utc_date, window_start
-from freshet.operators.joins import lookup_join, restrict
+from freshet.operators.joins import lookup_join
 from freshet.operators.keyed import effective_changes
-from freshet.operators.ordered import previous_row, running_max, running_sum, scan_in_order
+from freshet.operators.ordered import running_max, running_sum, scan_in_order
 from freshet.operators.wide import stack
 from freshet.plans.layers import in_days
 from freshet.schemas import DASHBOARD_WRITES, OPERATION_TIMINGS, READING_CHANGES, READINGS
@@ -162,18 +162,19 @@ def _samples(spark: SparkSession, folder: str, every: timedelta) -> DataFrame:
 
 
 def _source_events(snapshot: DataFrame, changes: DataFrame, every: timedelta) -> DataFrame:
-    """Per changed key and interval: whether the key came (1) or went (-1), and its newest reading time."""
+    """Per changed key and interval: whether the key came (1) or went (-1), and its newest reading time.
+
+    However often a key changes, the aggregate leaves the window just one row of it per interval.
+    """
     is_write = ~op_is(DELETE)
     states = changes.groupBy("consumption_id", window_start("commit_time", every).alias("start")).agg(
         F.max_by(is_write.cast("int"), F.struct("commit_time", "lsn")).alias("exists"),
         F.max(F.when(is_write, F.col("consumption_date"))).alias("source_time"),
     )
-    states = pin(states)
-    initial = restrict(snapshot.select("consumption_id"), states.select("consumption_id").distinct())
-    history = stack(states, pin(initial).withColumn("exists", F.lit(1)))
-    compared = scan_in_order(history, ["consumption_id"], ["start"], previous=previous_row("exists"))
-    growth = F.col("exists") - F.coalesce("previous.exists", F.lit(0))
-    return compared.where(present("start")).select("start", growth.alias("growth"), "source_time")
+    known = states.join(snapshot.select("consumption_id", F.lit(1).alias("in_snapshot")), "consumption_id", "left")
+    earlier_state = F.lag("exists").over(Window.partitionBy("consumption_id").orderBy("start"))
+    growth = F.col("exists") - F.coalesce(earlier_state, "in_snapshot", F.lit(0))
+    return known.select("start", growth.alias("growth"), "source_time")
 
 
 def _inserts(spark: SparkSession, folder: str, column: str) -> DataFrame:
