@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(aware - EPOCH)))
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. ``lit`` fails on the years before 1000 that unset clocks produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def processing_time() -> Column:
     """When the query runs, to the millisecond."""
     return F.date_trunc("millisecond", F.current_timestamp())

@@ -2,10 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.times import FIVE_SECONDS
+from freshet.functions.times import FIVE_SECONDS, day_literal
 from freshet.operators.keyed import apply_changes, effective_changes
 from freshet.operators.ordered import row_number, scan_in_order
 from freshet.plans import layers
@@ -50,9 +50,9 @@ def daily_stats_backfill(spark: SparkSession, data_dir: str, root: str | None =
     # A reading may since have left the date on which the last refresh put it.
     outdated = sorted({*touched, *map(date.fromisoformat, summary.notes().get("touched", []))})
     current = layers.in_days(apply_changes(snapshot, log, READINGS.key, ignore_deletes=True))
-    refreshed = summarise(current.where(F.col("stat_date").isin(outdated)))
+    refreshed = summarise(current.where(_dated_on(outdated)))
     summary.replace_dates(refreshed, cleared=outdated, touched=[day.isoformat() for day in touched])
-    return summary.read().withColumn("rewritten", F.col("stat_date").isin(touched))
+    return summary.read().withColumn("rewritten", _dated_on(touched))
 
 
 def touched_dates(snapshot: DataFrame, log: DataFrame) -> list[date]:
@@ -81,3 +81,7 @@ def sorted_stats_export(
         numbered = scan_in_order(totals, [], STATS_EXPORT.key, row_position=row_number())
         export.replace(numbered.orderBy("row_position"))
     return export.read()
+
+
+def _dated_on(days: list[date]) -> Column:
+    return F.col("stat_date").isin(*map(day_literal, days))

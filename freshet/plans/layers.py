@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from freshet.functions.measures import largest_first, leader, rounded_mean, total
 from freshet.functions.predicates import present
-from freshet.functions.times import DAY, HOUR, processing_time, utc_date, utc_hour, utc_text, window_start
+from freshet.functions.times import HOUR, processing_time, utc_date, utc_hour, utc_text, window_start
 from freshet.operators.joins import lookup_join
 from freshet.operators.keyed import latest_per_key
 from freshet.operators.ordered import row_number, scan_in_order
+from freshet.operators.top import top_per_group
 from freshet.schemas import DASHBOARD, DETAIL, MEASURE
 from freshet.storage.workspace import pin
 
@@ -137,14 +138,20 @@ def dashboard(stats: DataFrame, ranking: DataFrame, readings: DataFrame, size: t
     ).select(DASHBOARD.columns)
 
 
+def dashboard_from_detail(readings: DataFrame, size: timedelta) -> DataFrame:
+    """The same dashboard where the summary layers are not wanted: finding the top user needs no full ranking."""
+    top_users = top_per_group(user_totals(readings, size), GROUP, largest_first("total_consumption", "user_id"), 1)
+    return dashboard(region_stats(readings, size), top_users, readings, size)
+
+
 def published(rows: DataFrame) -> DataFrame:
     """A layer's rows as consumers take them, with ``stat_date`` as a date."""
     return rows.withColumn("stat_date", utc_date("stat_date"))
 
 
-def daily_leaders(readings: DataFrame) -> DataFrame:
-    """Per region and day, the largest reading, the top user and the peak hour."""
-    measured = in_windows(readings.where(present("consumption_amount")), DAY)
+def leaders(readings: DataFrame, size: timedelta) -> DataFrame:
+    """Per region and window, the largest reading, the top user and the peak hour."""
+    measured = in_windows(readings.where(present("consumption_amount")), size)
     per_user = measured.groupBy(*GROUP, "user_id").agg(
         F.max("consumption_amount").alias("largest"), total("consumption_amount").alias("consumption")
     )

@@ -182,6 +182,7 @@ DASHBOARD = TableSpec(
     audit="update_time",
     event_time="stat_date",
 )
+DIRECT_DASHBOARD = replace(DASHBOARD, name="dashboard_from_detail")
 # Sinks show the window's date only; dashboard_id keeps the windows of one day apart.
 PUBLISHED_DASHBOARD = DASHBOARD.with_types({"stat_date": "date"})
 DAILY_LEADERS = TableSpec(

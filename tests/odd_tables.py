@@ -44,6 +44,7 @@ TIMES = [
     at(0), at(0), at(0.999), at(4.999999), at(5), at(9), at(10), at(10.001), at(299), at(300),
     at(hours=1), at(-0.000001), at(days=-7), at(days=3, hours=12), at(1, days=3, hours=12),
     at(1800, days=6, hours=2),
+    datetime(1, 1, 5, tzinfo=UTC),
     datetime(1970, 1, 1, tzinfo=UTC),
     datetime(1969, 12, 31, 23, 59, 58, 500000, tzinfo=UTC),
 ]
