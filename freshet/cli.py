@@ -28,6 +28,7 @@ def _seconds(text: str) -> timedelta:
 # How a parameter of each type is given. Parameters of other types can be set from Python only.
 _OPTIONS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},

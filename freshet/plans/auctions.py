@@ -106,10 +106,10 @@ def unmatched_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The auctions with bids that came before their listing, or whose listing has not come at all."""
     events = read_table(spark, data_dir, AUCTION_EVENTS)
     listed = route(events, LISTINGS).groupBy(F.col("id").alias("auction")).agg(F.min("seq").alias("listing_seq"))
-    bids = route(events, BIDS).select("auction", "bidder", "seq")
-    waiting = lookup_join(bids, listed, ["auction"], spread_by="seq").where("listing_seq IS NULL OR listing_seq > seq")
+    bids = route(events, BIDS).select("auction", "bidder", "seq").distinct()
     return (
-        waiting.distinct()
+        lookup_join(bids, listed, ["auction"], spread_by="seq")
+        .where("listing_seq IS NULL OR listing_seq > seq")
         .groupBy("auction", "listing_seq")
         .agg(
             F.min("seq").alias("first_bid_seq"),

@@ -1,6 +1,7 @@
 """Getting readings in: captured messages, uploaded lines and generated load."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,11 +77,22 @@ def reading_bulk_load(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def synthetic_readings(
-    spark: SparkSession, data_dir: str, seed: int = 0, until: datetime = LOAD_TEST_END
+    spark: SparkSession,
+    data_dir: str,
+    row_count: int | None = None,
+    seed: int = 0,
+    until: datetime = LOAD_TEST_END,
+    rules: Mapping[str, synthetic.Rule] | None = None,
 ) -> DataFrame:
-    """Repeatable load-test readings from the day up to ``until``, as many as the snapshot has."""
-    row_count = read_table(spark, data_dir, READINGS).count()
-    return synthetic.synthetic_table(spark, READINGS, synthetic.reading_rules(until), row_count, seed)
+    """Repeatable load-test readings from the day up to ``until``, by default as many as the snapshot has.
+
+    ``rules`` replace the standard ones column by column. ``synthetic.synthetic_stream`` offers the same
+    rows at a set rate.
+    """
+    if row_count is None:
+        row_count = read_table(spark, data_dir, READINGS).count()
+    all_rules = {**synthetic.reading_rules(until), **(rules or {})}
+    return synthetic.synthetic_table(spark, READINGS, all_rules, row_count, seed)
 
 
 def _check_users(lines: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -115,6 +116,13 @@ class Journal:
     def append(self, record: dict) -> None:
         self.put(self.last + 1, record)
 
+    def begin(self, record: dict) -> dict:
+        """Write ``record`` if there is none yet, even as others try the same, and return the newest."""
+        if self.last < 0:
+            with suppress(FileExistsError):
+                self.put(0, record)
+        return self.newest()
+
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:010d}.json"

@@ -48,8 +48,8 @@ def reading_change_feed(spark: SparkSession, data_dir: str, root: str | None = N
         writes = effective_changes(batch, ignore_deletes=True).select("lsn", *READINGS.columns)
         with scratch_scope():
             before = table.lookup(table.probe(writes.select(*READINGS.key).distinct()), version=number)
-            unseen = table.newer_writes(writes, "lsn", version=number) if number else writes
-            row_images(before, unseen.distinct(), READINGS.key, "lsn").write.parquet(folder.path_of(draft))
+            unseen = table.newer_writes(writes.distinct(), "lsn", version=number) if number else writes.distinct()
+            row_images(before, unseen, READINGS.key, "lsn").write.parquet(folder.path_of(draft))
         folder.publish(draft, name)
 
     def apply(batch: DataFrame, number: int) -> None:

@@ -67,8 +67,9 @@ def watermarked_region_windows(
 def closing_window_totals(readings: DataFrame, users: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
     """An append-mode stream of exact totals per region and tumbling window.
 
-    Aggregating per user first gives the exact user count without a set of users in the state, and
-    leaves one row per window of even the busiest user for the join.
+    Three aggregates follow each other. The first merges copies, which unlike ``dropDuplicates`` it does
+    before the shuffle. The second, per user, gives the exact user count without a set of users in the
+    state, and leaves one row per window of even the busiest user for the join.
     """
     # Spark's first watermark is 1970, and would drop readings from unset clocks. So time is counted
     # from year 1 instead, in whole windows.
@@ -76,8 +77,8 @@ def closing_window_totals(readings: DataFrame, users: DataFrame, size: timedelta
     per_user = (
         readings.withColumn("time", shifted("consumption_date", head_start))
         .withWatermark("time", interval(delay))
-        .select("lsn", "user_id", "consumption_amount", F.window("time", interval(size)))
-        .dropDuplicates(["lsn", "window"])
+        .groupBy(F.window("time", interval(size)), "lsn", "user_id", "consumption_amount")
+        .count()
         .groupBy("window", "user_id")
         .agg(F.count("*").alias("readings"), F.sum("consumption_amount").alias("consumption"))
     )
