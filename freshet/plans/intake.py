@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.concurrency import side_by_side
 from freshet.operators.joins import lookup_join
 from freshet.operators.keyed import with_serial_ids
 from freshet.schemas import MESSAGES, READINGS, UPLOADS, USERS
@@ -61,15 +60,13 @@ def reading_bulk_load(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     root = job_root(spark, root, "bulk_load")
     stored = VersionedTable(spark, root, READINGS)
+    if stored.version < 0:
+        stored.append(read_table(spark, data_dir, READINGS))
     with scratch_scope():
         lines = materialize(_check_users(conform_uploads(spark, data_dir), read_table(spark, data_dir, USERS)))
         accepted = F.col("status") == OK
         rejects = lines.where(~accepted).withColumnRenamed("status", "reason")
-        _, rejected = side_by_side(
-            spark,
-            lambda: stored.append(read_table(spark, data_dir, READINGS), version=0),
-            lambda: rejected_lines(spark, root).set_aside(rejects),
-        )
+        rejected = rejected_lines(spark, root).set_aside(rejects)
         numbered = with_serial_ids(lines.where(accepted), stored.read(), "consumption_id", order="line_id")
         load = stored.append(numbered, rejected=rejected)
     LOG.info("loaded %d readings and rejected %d lines", load.added_rows, rejected)

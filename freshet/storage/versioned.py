@@ -41,6 +41,7 @@ class Commit:
     dropped: list[Segment]
     segments: list[Segment]
     notes: dict[str, Any]
+    query: str | None = None
     committed_at: float = field(default_factory=time.time)
 
     @property
@@ -118,16 +119,18 @@ class VersionedTable:
     def append(self, rows: DataFrame | None, version: int | None = None, **notes: Any) -> Commit:
         """Add ``rows`` as the next version; ``None`` records the ``notes`` alone.
 
-        A writer that may be replayed names the ``version``. If it exists already, nothing happens.
+        A writer that may be replayed names the ``version``; if it has written that already, nothing
+        happens. A streaming query with another checkpoint counts its batches anew, and is refused rather
+        than mistaken for a replay.
         """
-        current = self.commit()
-        if version is not None and version <= current.version:
-            return self.commit(version)
+        current, query = self.commit(), self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if (version, query) == (current.version, current.query):
+            return current
         if version not in (None, current.version + 1):
-            raise ValueError(f"{self.name} is at version {current.version} and cannot skip to {version}")
+            raise ValueError(f"{self.name} is at version {current.version}; this writer cannot add version {version}")
         added = [] if rows is None else [self._write(rows, "batch")]
         segments = self._folded(_filled(current.segments + added))
-        return self._record(Commit(current.version + 1, added, [], segments, notes))
+        return self._record(Commit(current.version + 1, added, [], segments, notes, query))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Commit:
         """Make ``rows`` the whole table. They may derive from it; earlier versions stay readable."""

@@ -1,5 +1,6 @@
 """Watermarks, feeds, archives and quarantines: what the final table alone does not show."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -141,3 +142,15 @@ def test_the_wide_table_runs_with_one_log_and_reports_keyless_rows(spark, data,
     assert rows_of(recommendations.rec_wide_stream(spark, str(data), root)) == [("", " ", None, None, 2)]
     assert rows_of(recommendations.rejected_writes(spark, root).read()) == [("rec_clicks", 2, "no_key")]
     assert "rejected 1 input rows" in caplog.text
+
+
+def test_a_job_that_has_lost_its_checkpoint_fails_instead_of_skipping_new_rows(spark, data, root):
+    def click(seq: int) -> None:
+        deliver(data, CLICKS, [{"seq": seq, "user_id": "u", "item_id": "i", "click_cnt": seq}])
+
+    click(1)
+    recommendations.rec_wide_stream(spark, str(data), f"{root}/original")
+    shutil.copytree(f"{root}/original", f"{root}/restored", ignore=shutil.ignore_patterns("checkpoints"))
+    click(2)
+    with pytest.raises(StreamingQueryException, match="this writer cannot add version 0"):
+        recommendations.rec_wide_stream(spark, str(data), f"{root}/restored")

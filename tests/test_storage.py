@@ -29,7 +29,7 @@ def test_a_replayed_version_changes_nothing_and_none_can_be_skipped(spark, root)
     table.append(frame(spark, SPEC.ddl, [(1, "first")]), version=0)
     VersionedTable(spark, root, SPEC).append(frame(spark, SPEC.ddl, [(2, "replay")]), version=0)
     assert rows_of(table.read()) == [(1, "first")]
-    with pytest.raises(ValueError, match="cannot skip"):
+    with pytest.raises(ValueError, match="cannot add version 2"):
         table.append(None, version=2)
 
 
