@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from freshet.functions.predicates import all_of
 from freshet.session import shuffle_partitions
-from freshet.storage.workspace import is_small
+from freshet.storage.workspace import estimated_bytes, is_small
 
 SALT = "_salt"
 SPLITS = "_splits"
 # Several slots per task let the hash spread the pieces of a heavy key evenly.
 SLOTS_PER_TASK = 4
+MAX_KEY_COPIES = 16
 
 
 def lookup_join(
@@ -20,11 +21,13 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left join of many ``facts`` to a ``dimension`` with at most one row per key.
 
-    A small dimension is broadcast. Otherwise the facts of each heavy key are dealt to several tasks
-    by a hash of ``spread_by``, and only that key's dimension row is copied to each of them.
+    A small dimension is broadcast. If both are large, the facts of each heavy key are dealt to several
+    tasks by a hash of ``spread_by``, and only that key's dimension row is copied to each of them.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
+    if is_small(facts):
+        return facts.join(dimension, list(on), how)
     heavy = heavy_keys(facts, on)
     salted = deal_out(facts, heavy, on, spread_by)
     return salted.join(copy_out(dimension, heavy, on), [*on, SALT], how).drop(SALT)
@@ -54,13 +57,23 @@ def copy_out(rows: DataFrame, heavy: DataFrame, key: Sequence[str]) -> DataFrame
     return _with_splits(rows, heavy, key).withColumn(SALT, salts).drop(SPLITS)
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def restrict(rows: DataFrame, keys: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` that match a row of ``keys`` in all of its columns; null matches null.
 
-    Small ``keys`` are broadcast, so ``rows`` is scanned but not shuffled. Beyond that it is a plain
-    shuffle join, whose skewed partitions adaptive execution splits.
+    Small ``keys`` are broadcast, so ``rows`` is scanned but not shuffled. Beyond that, rows that share a
+    key are dealt to a few tasks by their own ``row_key``. Counting them first would mean a second scan
+    of a whole table, so adaptive execution is left to split what is still skewed.
     """
-    return null_safe_join(rows, F.broadcast(keys) if is_small(keys) else keys, keys.columns, "left_semi")
+    on = keys.columns
+    if is_small(keys):
+        return null_safe_join(rows, F.broadcast(keys), on, "left_semi")
+    if set(row_key) <= set(on):
+        return null_safe_join(rows, keys, on, "left_semi")
+    # The copies of the keys never outweigh the rows.
+    salts = max(1, min(MAX_KEY_COPIES, estimated_bytes(rows) // max(estimated_bytes(keys), 1)))
+    dealt = rows.withColumn(SALT, F.pmod(F.xxhash64(*row_key), F.lit(salts)))
+    copied = keys.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return null_safe_join(dealt, copied, [*on, SALT], "left_semi").drop(SALT)
 
 
 def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding a batch's keys in a much larger table without reading all of it."""
 
 import operator
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,9 @@ class Probe:
         self.ranged = ranged
         self._is_time = dict(keys.dtypes)[ranged] == "timestamp"
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` that equal a key in all its columns."""
-        return restrict(self.nearby(rows, self.ranged), self.keys)
+    def matching(self, rows: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
+        """The ``rows`` that equal a key in all its columns. Give their ``row_key`` if many may match one."""
+        return restrict(self.nearby(rows, self.ranged), self.keys, row_key)
 
     def nearby(self, rows: DataFrame, column: str, width: int = 1) -> DataFrame:
         """At least the ``rows`` whose ``column`` is less than ``width`` units, or microseconds, after a key's."""

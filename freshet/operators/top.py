@@ -13,6 +13,9 @@ def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFra
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column], count: int) -> DataFrame:
-    """Each group's first ``count`` rows in ``order_by`` order, with their ``ranking`` from 1."""
+    """Each group's first ``count`` rows in ``order_by`` order, with their ``ranking`` from 1.
+
+    Spark cuts before the shuffle only up to a ``count`` of 1,000; use ``scan_in_order`` for more.
+    """
     ranking = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
     return rows.withColumn("ranking", ranking).where(F.col("ranking") <= count)

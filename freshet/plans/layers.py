@@ -28,15 +28,15 @@ READING_FACTS = ["user_id", "consumption_amount", "consumption_cost", "consumpti
 GROUP = ["region_id", "stat_date"]
 
 
-def with_user(readings: DataFrame, users: DataFrame, *attributes: str) -> DataFrame:
-    """Every reading with these ``attributes`` of its user, null if there is no such user."""
-    return lookup_join(readings, users.select("user_id", *attributes), ["user_id"], spread_by="consumption_id")
+def with_user(readings: DataFrame, users: DataFrame, *attributes: str, row_id: str = "consumption_id") -> DataFrame:
+    """Every reading, told apart by ``row_id``, with these ``attributes`` of its user, null if there is none."""
+    return lookup_join(readings, users.select("user_id", *attributes), ["user_id"], spread_by=row_id)
 
 
-def enrich(readings: DataFrame, users: DataFrame, *attributes: str) -> DataFrame:
+def enrich(readings: DataFrame, users: DataFrame, *attributes: str, row_id: str = "consumption_id") -> DataFrame:
     """``with_user``, with each null or missing attribute replaced by its default."""
     defaults = {name: F.coalesce(name, F.lit(UNKNOWN_USER[name])) for name in attributes}
-    return with_user(readings, users, *attributes).withColumns(defaults)
+    return with_user(readings, users, *attributes, row_id=row_id).withColumns(defaults)
 
 
 def detail(readings: DataFrame, users: DataFrame) -> DataFrame:

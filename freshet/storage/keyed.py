@@ -151,7 +151,7 @@ class DerivedTable(KeyedTable):
 
         ``scope`` may use any columns, because a retraction matches whatever its row matches.
         """
-        stale = scope.matching(self.stored())
+        stale = scope.matching(self.stored(), self.spec.key)
         return self.merge(conform(added(fresh), self.stored_spec).unionByName(retracted(stale)))
 
     def net_changes(self, since: int, until: int) -> DataFrame:

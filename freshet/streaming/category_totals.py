@@ -77,8 +77,8 @@ class CategoryTotals(View):
     def _comings_and_goings(self, changes: DataFrame, span: Span, member: str) -> DataFrame:
         """+1 for each auction or bidder that gets its first bid in a category, -1 for one that loses its last."""
         members = Probe(changes.select("category", member).distinct(), member)
-        earlier = members.matching(self.joined.stored(span.since)).withColumn("_earlier", F.col(WEIGHT))
-        bids = stack(earlier.select("category", member, WEIGHT, "_earlier"), changes)
+        earlier = members.matching(self.joined.stored(span.since), self.joined.spec.key)
+        bids = stack(earlier.select("category", member, WEIGHT, F.col(WEIGHT).alias("_earlier")), changes)
         has_bids, had_bids = F.sum(WEIGHT) > 0, F.coalesce(F.sum("_earlier"), F.lit(0)) > 0
         moves = bids.groupBy("category", member).agg((has_bids.cast("int") - had_bids.cast("int")).alias("move"))
         return moves.select("category", F.col("move").alias(f"{member}_count"))
@@ -88,6 +88,7 @@ class CategoryTotals(View):
         maxima = old.select("category", F.col("max_price").alias("price")).where(present("price"))
         withdrawn = changes.where(F.col(WEIGHT) < 0).select("category", "price").distinct()
         toppled = pin(restrict(maxima, withdrawn).select("category"))
-        remaining = consolidate(restrict(self.joined.stored(span.until), toppled).select("category", "price", WEIGHT))
+        their_bids = restrict(self.joined.stored(span.until), toppled, self.joined.spec.key)
+        remaining = consolidate(their_bids.select("category", "price", WEIGHT))
         candidates = stack(exclude(maxima, toppled), changes.where(F.col(WEIGHT) > 0), remaining)
         return candidates.select("category", "price")

@@ -156,7 +156,8 @@ class JoinView(View):
         if not dimension.row_count:
             return facts.changes()
         altered = self.dimension.altered_keys(dimension.since, dimension.until, self.dimension_columns)
-        dependants = Probe(altered.toDF(self.foreign_key), self.foreign_key).matching(self.facts.stored(facts.since))
+        probe = Probe(altered.toDF(self.foreign_key), self.foreign_key)
+        dependants = probe.matching(self.facts.stored(facts.since), self.facts.spec.key)
         return facts.changes().unionByName(dependants)
 
 
@@ -195,7 +196,7 @@ class WindowView(View):
 
         def in_touched_windows(rows: DataFrame, span: Span) -> DataFrame:
             nearby = touched.nearby(rows, span.table.spec.event_time, width=micros(self.size))
-            return restrict(self._windowed(nearby, span), touched.keys)
+            return restrict(self._windowed(nearby, span), touched.keys, span.table.spec.key)
 
         return self.table.changes_to(self.compute(*map(in_touched_windows, self._read(spans), spans)), touched)
 

@@ -39,7 +39,7 @@ def new_readings(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """The stream of inserted readings that have a date."""
     log = stream_table(spark, folder, READING_CHANGES, pace.files_per_batch)
     inserts = log.where(op_is(INSERT) & present("consumption_date"))
-    return inserts.select("lsn", "consumption_id", "user_id", "consumption_amount", "consumption_date")
+    return inserts.select("lsn", "user_id", "consumption_amount", "consumption_date")
 
 
 def watermarked_region_windows(
@@ -115,7 +115,7 @@ def region_load_monitor(
 
     def apply(batch: DataFrame, number: int) -> None:
         readings = first_deliveries(batch, counted.read(number - 1), "lsn")
-        partial_totals = enrich(readings, users, "region_id").select(
+        partial_totals = enrich(readings, users, "region_id", row_id="lsn").select(
             "region_id",
             F.window("consumption_date", interval(window), interval(slide))["start"].alias("window_start"),
             F.lit(1).alias("reading_count"),

@@ -1,6 +1,7 @@
 """JDBC scans and the JDBC sink, against Derby embedded in the test process."""
 
 import uuid
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -94,3 +95,8 @@ def test_rows_that_a_rerun_task_sends_twice_are_published_once(sink, monkeypatch
     monkeypatch.setattr(Database, "insert", lambda self, table, rows: insert(self, table, rows.union(rows)))
     sink.catch_up()
     assert len(published(sink)) == 3
+
+
+def test_a_cluster_is_not_given_the_embedded_database():
+    with pytest.raises(RuntimeError, match="all executors can reach"):
+        Database.of_session(Mock(conf={"spark.master": "yarn"}))

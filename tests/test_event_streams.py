@@ -1,5 +1,6 @@
 """Watermarks, feeds, archives and quarantines: what the final table alone does not show."""
 
+import math
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -9,9 +10,19 @@ from pyspark.errors import StreamingQueryException
 
 from freshet.schemas import AUCTION_EVENTS, CLICKS, MESSAGES, READING_CHANGES, READINGS, USERS
 from freshet.sources.files import stream_table
-from freshet.streaming import feeds, feeds_sql, ingest, lateness, recommendations, windows, windows_sql
+from freshet.streaming import (
+    auctions_sql,
+    feeds,
+    feeds_sql,
+    ingest,
+    lateness,
+    recommendations,
+    views,
+    windows,
+    windows_sql,
+)
 from freshet.streaming.auctions import AuctionHouse, category_bid_totals_stream
-from freshet.streaming.runner import Pace
+from freshet.streaming.runner import CONTINUOUS, Pace, await_all, start_batches
 from tests.support import assert_matches_sql, at, deliver, forget_last_acknowledgement, rows_of
 
 
@@ -154,3 +165,20 @@ def test_a_job_that_has_lost_its_checkpoint_fails_instead_of_skipping_new_rows(s
     click(2)
     with pytest.raises(StreamingQueryException, match="this writer cannot add version 0"):
         recommendations.rec_wide_stream(spark, str(data), f"{root}/restored")
+
+
+def test_when_one_of_several_jobs_fails_the_others_are_stopped(spark, odd_data, root):
+    def fail(*_) -> None:
+        raise OSError("disk lost")
+
+    log = stream_table(spark, odd_data, CLICKS)
+    healthy = start_batches(log, lambda *_: None, root, "healthy", CONTINUOUS)
+    with pytest.raises(StreamingQueryException, match="disk lost"):
+        await_all(healthy, start_batches(log, fail, root, "failing", CONTINUOUS))
+    assert not healthy.isActive
+
+
+def test_category_totals_with_the_plans_for_large_tables(spark, odd_data, large_table_plans, monkeypatch):
+    monkeypatch.setattr(views, "BULK_SHARE", math.inf)
+    totals = category_bid_totals_stream(spark, odd_data, pace=Pace(every=None, files_per_batch=2))
+    assert_matches_sql(totals, odd_data, auctions_sql.CATEGORY_TOTALS)

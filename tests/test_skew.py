@@ -47,7 +47,14 @@ def test_a_small_dimension_is_broadcast_without_any_shuffle(spark, skewed):
     assert "hashpartitioning" not in plan
 
 
-def test_restricting_to_many_keys_splits_the_hot_partitions(spark, skewed):
+def test_restricting_to_many_keys_deals_out_the_rows_of_one(spark, skewed):
+    with settings(spark, AS_ON_A_CLUSTER):
+        kept = restrict(skewed, frame(spark, "key bigint", [[None], [0], [1]]), row_key=["id"])
+        assert kept.count() == 2 * ROWS // 3 + 1
+        assert largest_task_share(kept, "id") < 0.1
+
+
+def test_adaptive_execution_can_split_what_is_still_skewed(spark, skewed):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",

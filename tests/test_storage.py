@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -134,3 +135,11 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
         assert file.exists()
         assert file.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not file.parent.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf = {"spark.master": "yarn"}
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
