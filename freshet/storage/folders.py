@@ -55,11 +55,14 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file that readers see either whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(bytearray(json.dumps(value), "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(draft, name)
