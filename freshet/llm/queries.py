@@ -19,6 +19,7 @@ from freshet.llm.pii import find_personal_data, train_tagger
 from freshet.llm.pii_examples import made_up_examples
 from freshet.llm.pii_patterns import PATTERNS
 from freshet.llm.quality import score_quality, train_quality_model, with_statistics
+from freshet.llm.shipping import ship_library
 from freshet.llm.staging import stage
 from freshet.llm.superminhash import Similarity
 
@@ -26,6 +27,8 @@ TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_repeats=2)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the input tables, on a session whose executors are ready to work on it."""
+    ship_library(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
