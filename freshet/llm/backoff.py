@@ -82,9 +82,10 @@ def backoff_scores(
         return stage(joined).withColumn("n", F.lit(n))
 
     answers = reduce(DataFrame.union, map(looked_up, range(1, order + 1)))
+    leave_own_out = counts is None
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _score_block(block, found, order, discount, counted_words, leave_own_out=counts is None)
+        return _score_block(block, found, order, discount, counted_words, leave_own_out)
 
     id_type = docs.schema[id_column].dataType.simpleString()
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
