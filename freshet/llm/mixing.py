@@ -133,8 +133,8 @@ class Mix:
     def _slots(self) -> DataFrame:
         """For each slot of each shard: its source, the index of its block and how many words of that it takes."""
         length, seed = self._recipe.block_words, F.lit(self._recipe.seed)
-        earlier = F.sum("count").over(Window.partitionBy("source").orderBy("shard")) - F.col("count")
-        counts = stage(self._shard_counts().withColumn("earlier", earlier))
+        counts = scan_in_order(stage(self._shard_counts()), ["source"], ["shard"], so_far=running_sum(F.col("count")))
+        counts = stage(counts.withColumn("earlier", F.col("so_far") - F.col("count")))
         counts = lookup_join(counts, self._sources, ["source"], "shard", "inner")
         counts = counts.repartition(shuffle_partitions(counts.sparkSession), "shard")
         draws = counts.withColumn("draw", F.explode(F.sequence("earlier", F.col("earlier") + F.col("count") - 1)))
