@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.arrays import offsets_of
+from freshet.llm.sieve import possible_matches, without_matches
 from freshet.llm.staging import keeps_only_its_result, stage
 from freshet.llm.superminhash import SLOT_TYPE, Similarity, shingle_sets, signatures
 from freshet.llm.text import bytes_of, portions, text_function, valid_text
 from freshet.llm.tiles import into_tiles, map_tiles, tile_sides
 from freshet.llm.union_find import group_links
-from freshet.operators.joins import exclude, lookup_join, restrict
+from freshet.operators.joins import SALT, copy_out, deal_out, heavy_keys, lookup_join, restrict
 
 CHUNK_ROWS = 256
 _CANDIDATES = pa.schema(
@@ -57,7 +58,7 @@ def near_duplicate_groups(
     copies = lookup_join(linkable.select("digest", F.col("id").alias("b")), originals, ["digest"], "b", "inner")
 
     members = _bucket_members(sets, similarity)
-    central_links = _verified(_central_candidates(members), texts, similarity)
+    central_links = _verified(_central_candidates(members, chunk_rows), texts, similarity)
     tiles = _unsettled_tiles(members, group_links(central_links), sets, chunk_rows)
     candidates = map_tiles(
         tiles, partial(_compare_signatures, similarity), "tile long, id long, component long, partners array<long>"
@@ -83,11 +84,11 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, similarity, id_column, text_column).dropna(subset=[id_column])
     ids = groups.groupBy(id_column).agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
     affected = stage(ids.where("NOT kept OR rows > 1"))
-    untouched = exclude(docs, affected.select(id_column))
+    untouched = without_matches(docs, affected, id_column)
     repeated = affected.where("kept").select(id_column)
     if repeated.isEmpty():
         return untouched
-    rows = restrict(docs, repeated).select(F.struct("*").alias("row"))
+    rows = restrict(possible_matches(docs, repeated, id_column), repeated).select(F.struct("*").alias("row"))
     chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("chosen")
     return untouched.union(rows.groupBy(F.col("row")[id_column]).agg(chosen).select("chosen.*"))
 
@@ -99,18 +100,19 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     bands = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     banded = sets.withColumn("band", bands).select("id", "band", bucket.alias("bucket"))
     shared = stage(banded.groupBy("bucket").count().where("count > 1"))
-    members = lookup_join(banded, shared, ["bucket"], "id", "inner")
+    members = lookup_join(possible_matches(banded, shared, "bucket"), shared, ["bucket"], "id", "inner")
     return stage(members.withColumn("centrality", F.sum("count").over(Window.partitionBy("id"))).drop("count"))
 
 
-def _central_candidates(members: DataFrame) -> DataFrame:
-    """A tile for each set and the most central set in any of its buckets."""
+def _central_candidates(members: DataFrame, chunk_rows: int) -> DataFrame:
+    """Tiles in which each set meets the most central set of its buckets. No more than its centrality choose one."""
     standing = F.struct("centrality", "id")
     centres = stage(members.groupBy("bucket").agg(F.max(standing).alias("centre")))
     met = lookup_join(members.select("id", "bucket"), centres, ["bucket"], "id", "inner")
-    pairs = met.groupBy("id").agg(F.max("centre")["id"].alias("centre")).where("id <> centre")
-    ends = pairs.select(F.col("id").alias("tile"), "centre", F.explode(F.array("id", "centre")).alias("id"))
-    partners = F.array_remove(F.array("centre"), F.col("id"))
+    pairs = met.groupBy("id").agg(F.max("centre").alias("centre")).where("id <> centre.id")
+    tile = F.xxhash64("centre.id", F.pmod(F.xxhash64("id"), F.ceil(F.col("centre.centrality") / chunk_rows)))
+    ends = pairs.select(tile.alias("tile"), "centre", F.explode(F.array("id", "centre.id")).alias("id")).distinct()
+    partners = F.array_remove(F.array("centre.id"), F.col("id"))
     return ends.select("tile", "id", F.col("id").alias("component"), partners.alias("partners"))
 
 
@@ -126,7 +128,7 @@ def _unsettled_tiles(members: DataFrame, components: DataFrame, sets: DataFrame,
         F.sum("count").alias("rows"), F.max(F.struct("count", "component")).alias("largest")
     )
     unsettled = lookup_join(labelled, stage(buckets.where("rows > largest.count")), ["bucket"], "id", "inner")
-    signed = unsettled.join(sets.select("id", "size", "signature"), "id")
+    signed = unsettled.join(possible_matches(sets.select("id", "size", "signature"), labelled, "id"), "id")
 
     is_large = F.col("rows") > chunk_rows
     core_chunks = F.when(is_large, F.ceil(F.col("largest.count") / chunk_rows)).otherwise(0)
@@ -139,8 +141,14 @@ def _unsettled_tiles(members: DataFrame, components: DataFrame, sets: DataFrame,
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``a``, ``b``) that connect whatever the similar ones among ``candidates`` connect."""
-    with_texts = lookup_join(stage(candidates), texts, ["id"], "tile", "inner").withColumn("text", valid_text("text"))
+    """Links (``a``, ``b``) that connect whatever the similar ones among ``candidates`` connect.
+
+    Most texts are no candidate and stay where they are. The others probe a hash table, so they are not sorted by id.
+    """
+    candidates = stage(candidates)
+    heavy = heavy_keys(candidates, ["id"])
+    wanted = copy_out(possible_matches(texts, candidates, "id").withColumn("text", valid_text("text")), heavy, ["id"])
+    with_texts = deal_out(candidates, heavy, ["id"], "tile").hint("shuffle_hash").join(wanted, ["id", SALT]).drop(SALT)
     return stage(map_tiles(with_texts, partial(_compare_sets, similarity), "a bigint, b bigint"))
 
 
