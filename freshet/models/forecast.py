@@ -1,4 +1,4 @@
-"""Forecasting each region's hourly load for one day from the weeks before it.
+"""Forecasting each region's hourly load for one day from all the days before it.
 
 Two medians, which shrug off absurd readings, are blended. That of the same weekday is unbiased but
 rests on few days. That of all days, each rescaled to the weekday's level, is steadier. The more
@@ -6,8 +6,7 @@ readings lie behind the first, the more it counts.
 """
 
 import logging
-import statistics
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +16,11 @@ from freshet.models.features import HOURS
 from freshet.plans.layers import hourly_totals, in_days
 from freshet.plans.summaries import enriched_snapshot
 from freshet.schemas import TOTAL
-from freshet.sources.literals import nested_literal
 from freshet.storage.workspace import materialize
 
 LOG = logging.getLogger(__name__)
 
 WEEK = 7
-HISTORY = timedelta(weeks=8)
 # With this many readings behind it, the same weekday counts as much as all days together.
 READINGS_FOR_EQUAL_WEIGHT = 400
 
@@ -39,13 +36,16 @@ def region_load_forecast(spark: SparkSession, data_dir: str, stat_date: date = d
 def forecast_day(hourly: DataFrame, stat_date: date) -> DataFrame:
     """Actual, forecast and baseline consumption, which repeats the load of seven days earlier."""
     loads = hourly.withColumn("age", F.date_diff(F.lit(stat_date), "stat_date")).drop("stat_date")
-    days = [{"age": 0}, *[{"age": age, "scale": scale} for age, scale in _scales_by_age(loads).items()]]
+    today = F.struct(F.lit(0).alias("age"), F.lit(None).cast("double").alias("scale"))
+    # The calendar bounds the length of this list.
+    days = _scales_by_age(loads).agg(F.array_append(F.collect_list(F.struct("age", "scale")), today)).scalar()
     # Hours without readings count as 0, so every region gets every hour of every day.
     cells = (
         loads.select("region_id")
         .distinct()
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
-        .select("*", F.inline(nested_literal(days, "array<struct<age: int, scale: double>>")))
+        .withColumn("days", days)
+        .select("region_id", "hour_of_day", F.inline("days"))
         .join(loads, ["region_id", "hour_of_day", "age"], "left")
     )
     age, load = F.col("age"), F.coalesce("hourly_consumption", F.lit(0).cast(TOTAL))
@@ -69,13 +69,10 @@ def absolute_errors(forecast: DataFrame) -> Row:
     ).first()
 
 
-def _scales_by_age(loads: DataFrame) -> dict[int, float]:
-    """For each earlier day with readings, the factor from its weekday's level to the forecast day's."""
-    history = loads.where(F.col("age").between(1, HISTORY.days))
-    totals = dict(history.groupBy("age").agg(F.sum("hourly_consumption").cast("double")).collect())
-
-    def level(age: int) -> float:
-        same_weekday = [total for other, total in totals.items() if other % WEEK == age % WEEK]
-        return statistics.median(same_weekday or totals.values())
-
-    return {age: level(0) / level(age) if level(age) > 0 else 1.0 for age in sorted(totals)}
+def _scales_by_age(loads: DataFrame) -> DataFrame:
+    """For each earlier day with readings, the ``scale`` from its weekday's level to the forecast day's."""
+    totals = loads.where("age > 0").groupBy("age").agg(F.sum("hourly_consumption").cast("double").alias("total"))
+    totals, total = totals.withColumn("weekday", F.col("age") % WEEK), F.col("total")
+    wanted = totals.agg(F.coalesce(F.median(F.when(F.col("weekday") == 0, total)), F.median(total))).scalar()
+    levelled = totals.join(totals.groupBy("weekday").agg(F.median(total).alias("level")), "weekday")
+    return levelled.select("age", F.when(F.col("level") > 0, wanted / F.col("level")).otherwise(1.0).alias("scale"))

@@ -1,7 +1,5 @@
 """Grouping users by the shape of their daily load, for demand response."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,9 @@ from freshet.sources.files import read_table
 from freshet.sources.literals import nested_literal
 from freshet.storage.workspace import materialize
 
-LOG = logging.getLogger(__name__)
-
 CLUSTERS = 3
 # The grouping is final when no greater share of the users would move.
 SETTLED_SHARE = 0.005
-MAX_PASSES = 100
 # Shares are added as whole billionths, so that the order of addition cannot change a centre.
 _UNITS = 10**9
 
@@ -52,14 +47,16 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
         cluster = _nearest({**centres, vacant: outlier.shares})["cluster"]
         centres, _ = _centres_of(profiles, cluster, cluster)
 
-    for _ in range(MAX_PASSES):
+    tried: list[Centres] = []
+    while centres not in tried:
+        tried.append(centres)
         proposed = _nearest(centres)["cluster"]
         proposed_centres, moving_share = _centres_of(profiles, proposed, cluster)
         if moving_share <= SETTLED_SHARE:
             break
         cluster, centres = proposed, proposed_centres
     else:
-        LOG.warning("the clusters have not settled after %d passes", MAX_PASSES)
+        raise RuntimeError(f"the clusters go round in a circle after {len(tried)} passes")
 
     own = [F.when(F.col("cluster_id") == number, _distance_to(centre)) for number, centre in centres.items()]
     return profiles.withColumn("cluster_id", cluster).select(

@@ -20,8 +20,7 @@ from freshet.storage.workspace import materialize
 
 LOG = logging.getLogger(__name__)
 
-# A user's hours weigh at most as much as this many readings, so that no one user defines a type.
-MAX_WEIGHT = 50
+HABIT_READINGS = 50.0
 # The variance of the log amount that is assumed before any user of a type has been seen.
 PRIOR_VARIANCE = 0.25
 # Features are whole thousandths, so that their sums do not depend on the order of addition.
@@ -31,17 +30,21 @@ _MODEL = """array<struct<
 >>"""
 
 
-def usage_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's recorded usage type beside the one that their readings suggest; logs the accuracy."""
+def usage_type_inference(spark: SparkSession, data_dir: str, habit_readings: float = HABIT_READINGS) -> DataFrame:
+    """Each user's recorded usage type beside the one that their readings suggest; logs the accuracy.
+
+    One user's readings repeat that user's habits, so each further one tells less about the type: n readings count
+    as ``n / (1 + n / habit_readings)``. That holds for all users alike, and keeps any one from defining a type.
+    """
     readings, users = positive_readings(spark, data_dir), read_table(spark, data_dir, USERS)
-    predictions = materialize(predict_usage_types(readings, users))
+    predictions = materialize(predict_usage_types(readings, users, habit_readings))
     LOG.info("usage type accuracy %(accuracy)s, baseline %(baseline_accuracy)s", accuracy(predictions).asDict())
     return predictions.drop("baseline_type")
 
 
-def predict_usage_types(readings: DataFrame, users: DataFrame) -> DataFrame:
+def predict_usage_types(readings: DataFrame, users: DataFrame, habit_readings: float = HABIT_READINGS) -> DataFrame:
     """``known_type``, ``predicted_type`` and ``baseline_type``: the type with the nearest log mean amount."""
-    features = materialize(_features(readings, users))
+    features = materialize(_features(readings, users, habit_readings))
     model = nested_literal(_fit(features), _MODEL)
 
     def best(score: Callable[[Column], Column]) -> Column:
@@ -64,7 +67,7 @@ def accuracy(predictions: DataFrame) -> Row:
     ).first()
 
 
-def _features(readings: DataFrame, users: DataFrame) -> DataFrame:
+def _features(readings: DataFrame, users: DataFrame, habit_readings: float) -> DataFrame:
     hours = readings.groupBy("user_id", "hour").agg(
         F.count("*").alias("readings"),
         F.sum("amount").alias("amount"),
@@ -72,7 +75,7 @@ def _features(readings: DataFrame, users: DataFrame) -> DataFrame:
     )
     totals = hours.groupBy("user_id").agg(
         by_hour("readings").alias("hours"),
-        F.least(F.lit(1), MAX_WEIGHT / F.sum("readings")).alias("weight"),
+        (1 / (1 + F.sum("readings") / habit_readings)).alias("weight"),
         F.floor(F.sum("logs") / F.sum("readings")).alias("level"),
         F.ln(F.sum("amount").cast("double") / F.sum("readings")).alias("log_mean"),
     )

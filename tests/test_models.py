@@ -131,7 +131,7 @@ def test_the_forecast_beats_repeating_last_week(spark, day):
     assert error < 0.9 * float(baseline_error)
 
 
-@pytest.mark.parametrize(("earlier_days", "expected"), [(range(-21, 0), 10.0), ((), 0.0)])
+@pytest.mark.parametrize(("earlier_days", "expected"), [(range(-21, 0), 10.0), (range(-200, -57), 10.0), ((), 0.0)])
 def test_the_forecast_uses_earlier_days_only(spark, data, earlier_days, expected):
     deliver(data, USERS, [])
     history = [reading(day, 1, amount=10, days=day) for day in earlier_days]
