@@ -12,7 +12,7 @@ from freshet.operators.keyed import with_serial_ids
 from freshet.schemas import MESSAGES, READINGS, UPLOADS, USERS
 from freshet.sinks.quarantine import Quarantine
 from freshet.sources import synthetic
-from freshet.sources.cdc import change_elements, decode_changes
+from freshet.sources.cdc import change_elements, decode_changes, observed_columns
 from freshet.sources.files import read_table
 from freshet.sources.uploads import OK, parse_uploads
 from freshet.storage.versioned import VersionedTable
@@ -41,6 +41,17 @@ def cdc_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the columns in the raw messages with the declared ones, to show what is dropped or filled with nulls."""
+    observed = observed_columns(read_table(spark, data_dir, MESSAGES).distinct(), (USERS, READINGS))
+    return observed.groupBy("table_name", "column_name", "status", "column_type").agg(
+        F.count("*").alias("write_count"),
+        F.count_if(F.isnull("value")).alias("null_count"),
+        F.min("lsn").alias("first_lsn"),
+        F.max("lsn").alias("last_lsn"),
+    )
+
+
 def conform_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded line as a typed reading, or the reason why it is none."""
     return parse_uploads(read_table(spark, data_dir, UPLOADS))

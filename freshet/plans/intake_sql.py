@@ -1,6 +1,6 @@
 """Decoded messages and typed uploads in DuckDB SQL."""
 
-from freshet.schemas import READINGS, TableSpec
+from freshet.schemas import READINGS, USERS, TableSpec
 
 _TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -44,6 +44,23 @@ def decoded_changes(spec: TableSpec) -> str:
 
 DECODED_READING_CHANGES = f"SELECT * FROM {decoded_changes(READINGS)}"
 
+SCHEMA_DRIFT = f"""
+WITH writes AS (
+    SELECT lsn, element ->> 'table' AS table_name, coalesce(element ->> '$.columnnames[*]', []) AS labels,
+        element ->> '$.columntypes[*]' AS types, element ->> '$.columnvalues[*]' AS texts,
+        CASE table_name WHEN '{USERS.name}' THEN {USERS.columns} WHEN '{READINGS.name}' THEN {READINGS.columns} END
+            AS declared
+    FROM {_ELEMENTS} WHERE (element ->> 'kind') IN ('insert', 'update') AND declared IS NOT NULL
+),
+named AS (SELECT *, unnest(list_distinct(labels || declared)) AS column_name FROM writes),
+placed AS (SELECT *, list_position(labels, column_name) AS place FROM named)
+SELECT table_name, column_name,
+    CASE WHEN place IS NULL THEN 'missing' WHEN column_name IN declared THEN 'declared' ELSE 'undeclared' END AS status,
+    types[place] AS column_type, count(*) AS write_count, count(*) FILTER (texts[place] IS NULL) AS null_count,
+    min(lsn) AS first_lsn, max(lsn) AS last_lsn
+FROM placed GROUP BY ALL
+"""
+
 MESSAGE_AUDIT = f"""
 SELECT CASE WHEN changes IS NULL THEN 'unusable' WHEN len(changes) = 0 THEN 'empty' ELSE 'ok' END AS status,
     element ->> 'table' AS table_name, element ->> 'kind' AS kind,

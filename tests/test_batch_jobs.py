@@ -49,6 +49,7 @@ EXPECTED = {
     history.user_version_history: history_sql.USER_VERSION_HISTORY,
     intake.cdc_decode_readings: intake_sql.DECODED_READING_CHANGES,
     intake.cdc_message_audit: intake_sql.MESSAGE_AUDIT,
+    intake.cdc_schema_drift: intake_sql.SCHEMA_DRIFT,
     intake.conform_uploads: intake_sql.CONFORMED_UPLOADS,
     intake.reading_bulk_load: intake_sql.BULK_LOADED_READINGS,
     maintenance.apply_reading_changes: maintenance_sql.MERGED_READINGS,

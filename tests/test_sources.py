@@ -58,6 +58,33 @@ def test_a_message_is_decoded_by_column_name_and_bad_parts_get_a_reason(spark):
     ]
 
 
+def message_with(amount: str, remark: str) -> str:
+    """A message that is made up for the tests, with two values as they stand in the JSON text."""
+    names = '"columnnames":["consumption_id","consumption_amount","remark"]'
+    return f'{{"change":[{{"kind":"insert","table":"{READINGS.name}",{names},"columnvalues":[1,{amount},{remark}]}}]}}'
+
+
+def test_only_one_whole_json_object_is_a_usable_message(spark):
+    whole = message_with("1", "null")
+    # All of these are damaged on purpose.
+    tails = ['],"x":[1', '],"complete":true} garbage', f",{whole}", f'],"messages":[{{}},{whole}', "}", " 1.5"]
+    damaged = [*[whole + tail for tail in tails], *[message_with(number, "1.5") for number in ("01.5", "1.", "1.5.5")]]
+    messages = frame(spark, MESSAGES.ddl, list(enumerate([f" {whole}\n", *damaged, f"[{whole}]", "{1.5:1}"])))
+    assert [row[1] for row in rows_of(change_elements(messages).select("lsn", "status"))] == ["ok"] + ["unusable"] * 11
+
+
+def test_numbers_keep_their_digits_and_texts_that_look_like_numbers_are_left_alone(spark):
+    cases = [
+        ("0.00499999999999999999", "12345678.90", Decimal("0.00"), "12345678.90"),
+        ("-1.25E2 ", "1e400", Decimal("-125.00"), "1e400"),
+        ("7.10", r'"a\\\" 1.5, [2.50]"', Decimal("7.10"), r'a\" 1.5, [2.50]'),
+        ("0.5", json.dumps("\n1.5," * 200_000), Decimal("0.50"), "\n1.5," * 200_000),
+    ]
+    messages = frame(spark, MESSAGES.ddl, [(lsn, message_with(*case[:2])) for lsn, case in enumerate(cases)])
+    decoded = decode_changes(change_elements(messages), READINGS).select("lsn", "consumption_amount", "remark")
+    assert rows_of(decoded) == [(lsn, *case[2:]) for lsn, case in enumerate(cases)]
+
+
 def test_packing_and_routing_are_inverse(spark, odd_data):
     bodies = (PERSONS, LISTINGS, BIDS)
     flat = [route(read_table(spark, odd_data, AUCTION_EVENTS), body) for body in bodies]
