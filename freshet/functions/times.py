@@ -1,5 +1,6 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -55,6 +56,23 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def on_dates(time: str, days: Collection[date]) -> Column:
+    """Whether ``time`` is on one of the UTC ``days``, as ranges that Parquet can skip data by."""
+    numbers = {(day - EPOCH.date()).days for day in days}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+
+    def midnight(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number * micros(DAY)))
+
+    value = F.col(time)
+    ranges = [(value >= midnight(start)) & (value < midnight(end)) for start, end in zip(starts, ends, strict=True)]
+    while len(ranges) > 1:
+        # In pairs, so that the expression stays shallow.
+        ranges = [*ranges[2:], ranges[0] | ranges[1]]
+    return ranges[0] if ranges else F.lit(False)
+
+
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of ``time``, 0 to 23."""
     return F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), F.lit(24)).cast("int")

@@ -1,10 +1,12 @@
-"""Top-k selections. Both keep only k rows per task (and group) before anything is shuffled."""
+"""Top-k selections. Both keep only k rows per task (and group) before a group is brought together."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freshet.session import shuffle_partitions
+
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows in ``order_by`` order, led by their ``row_position`` from 1."""
@@ -13,9 +15,11 @@ def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFra
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column], count: int) -> DataFrame:
-    """Each group's first ``count`` rows in ``order_by`` order, with their ``ranking`` from 1.
-
-    Spark cuts before the shuffle only up to a ``count`` of 1,000; use ``scan_in_order`` for more.
-    """
+    """Each group's first ``count`` rows in ``order_by`` order, with their ``ranking`` from 1."""
     ranking = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark itself cuts before the shuffle only up to that count, so each group is first cut in salted parts.
+        salt = F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(rows.sparkSession))
+        in_part = F.row_number().over(Window.partitionBy(*group, salt).orderBy(*order_by))
+        rows = rows.withColumn("ranking", in_part).where(F.col("ranking") <= count)
     return rows.withColumn("ranking", ranking).where(F.col("ranking") <= count)

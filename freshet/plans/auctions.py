@@ -73,8 +73,9 @@ def bucketed_bid_table(
     target = CatalogDatabase(spark, database, root)
 
     def store(body: TableSpec, bucket_key: str) -> DataFrame:
-        target.recreate(body, Buckets((bucket_key,), buckets))
-        target.insert(body, current(events, body))
+        layout = Buckets((bucket_key,), buckets)
+        target.recreate(body, layout)
+        target.insert(body, current(events, body), layout)
         return target.table(body).withColumns({"table_name": F.lit(body.name), "bucket": stored_bucket()})
 
     bids, listings = side_by_side(

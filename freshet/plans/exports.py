@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.times import FIVE_SECONDS, day_literal
+from freshet.functions.times import FIVE_SECONDS, day_literal, on_dates
 from freshet.operators.keyed import apply_changes, effective_changes
 from freshet.operators.ordered import row_number, scan_in_order
 from freshet.plans import layers
@@ -49,8 +49,8 @@ def daily_stats_backfill(spark: SparkSession, data_dir: str, root: str | None =
     touched = touched_dates(snapshot, log)
     # A reading may since have left the date on which the last refresh put it.
     outdated = sorted({*touched, *map(date.fromisoformat, summary.notes().get("touched", []))})
-    current = layers.in_days(apply_changes(snapshot, log, READINGS.key, ignore_deletes=True))
-    refreshed = summarise(current.where(_dated_on(outdated)))
+    current = apply_changes(snapshot, log, READINGS.key, ignore_deletes=True)
+    refreshed = summarise(layers.in_days(current.where(on_dates("consumption_date", outdated))))
     summary.replace_dates(refreshed, cleared=outdated, touched=[day.isoformat() for day in touched])
     return summary.read().withColumn("rewritten", _dated_on(touched))
 

@@ -6,10 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.times import instant
+from freshet.functions.times import DAY, instant, window_start
 from freshet.operators.top import top_rows
 from freshet.plans import layers
-from freshet.plans.summaries import enriched_snapshot
 from freshet.schemas import COMMERCIAL, INDUSTRIAL, READINGS, USERS
 from freshet.sources.files import raw_rows, read_table, source_rows
 
@@ -24,7 +23,8 @@ def user_point_lookup(spark: SparkSession, data_dir: str, user_id: int = 1) -> D
 def create_readings_view(spark: SparkSession, folder: str, name: str = READINGS_VIEW) -> None:
     """Offer the readings with their users' attributes, null where unknown, to SQL under ``name``."""
     readings, users = read_table(spark, folder, READINGS), read_table(spark, folder, USERS)
-    layers.with_user(readings, users, *layers.USER_ATTRIBUTES).createOrReplaceTempView(name)
+    # A plain join lets a query's filters reach every scan. Adaptive execution splits a hot user.
+    readings.join(users.select("user_id", *layers.USER_ATTRIBUTES), "user_id", "left").createOrReplaceTempView(name)
 
 
 def filter_readings(
@@ -61,9 +61,16 @@ def latest_readings(spark: SparkSession, data_dir: str, count: int = 10) -> Data
 
 
 def latest_region_stats(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """A dashboard's first page: daily region totals, newest day first and then by region."""
+    """A dashboard's first page: daily region totals, newest day first and then by region.
+
+    Every day fills at least one row. So only the time column is read in full, to find the newest ``count`` days.
+    """
+    readings, users = read_table(spark, data_dir, READINGS), read_table(spark, data_dir, USERS)
+    starts = readings.select(F.unix_micros(window_start("consumption_date", DAY)).alias("start")).distinct()
+    (since,) = starts.orderBy(F.desc("start")).limit(count).agg(F.min("start")).first()
+    recent = readings.where(F.col("consumption_date") >= F.timestamp_micros(F.lit(since).cast("bigint")))
     days = (
-        layers.in_days(enriched_snapshot(spark, data_dir, "region_id"))
+        layers.in_days(layers.enrich(recent, users, "region_id"))
         .groupBy("stat_date", "region_id")
         .agg(*layers.consumption_and_cost(), F.count_distinct("user_id").alias("user_count"))
     )

@@ -4,6 +4,7 @@ All tables are external, and each load goes to a new folder. Dropping or replaci
 changes the catalog only; queries that are still reading the old files finish undisturbed.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators.constraints import conform
 from freshet.schemas import TableSpec
+from freshet.session import shuffle_partitions
 from freshet.storage.folders import Folder
 from freshet.storage.workspace import job_root, unique_name
 
@@ -22,6 +24,11 @@ class Buckets:
     key: tuple[str, ...]
     count: int
 
+    def deal(self, rows: DataFrame, row_key: tuple[str, ...]) -> DataFrame:
+        """Give each bucket just enough tasks to keep all busy. Otherwise every task writes a file to every bucket."""
+        shares = math.ceil(shuffle_partitions(rows.sparkSession) / self.count)
+        return rows.repartition(F.pmod(F.hash(*self.key), self.count), F.pmod(F.xxhash64(*row_key), shares))
+
 
 class CatalogDatabase:
     """A database, created at ``root`` if absent. Without a ``name`` it gets a new one."""
@@ -52,16 +59,16 @@ class CatalogDatabase:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(spec.name)}")
         self.create(spec, buckets)
 
-    def insert(self, spec: TableSpec, rows: DataFrame) -> None:
-        conform(rows, spec).write.insertInto(self._qualified(spec.name))
+    def insert(self, spec: TableSpec, rows: DataFrame, buckets: Buckets | None = None) -> None:
+        _insert(self._qualified(spec.name), spec, rows, buckets)
 
-    def replace_rows(self, spec: TableSpec, rows: DataFrame) -> None:
+    def replace_rows(self, spec: TableSpec, rows: DataFrame, buckets: Buckets | None = None) -> None:
         """Switch the table to ``rows`` all at once, keeping its buckets. They may derive from it."""
         table, draft = self._qualified(spec.name), self._qualified(unique_name(spec.name))
         location = _text(self._new_location(spec))
         self.spark.sql(f"CREATE TABLE {draft} LIKE {table} LOCATION {location}")
         try:
-            conform(rows, spec).write.insertInto(draft)
+            _insert(draft, spec, rows, buckets)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         finally:
             self.spark.sql(f"DROP TABLE {draft}")
@@ -78,6 +85,11 @@ def stored_bucket() -> Column:
     return F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
 
 
+def _insert(table: str, spec: TableSpec, rows: DataFrame, buckets: Buckets | None) -> None:
+    rows = conform(rows, spec)
+    (buckets.deal(rows, spec.key) if buckets else rows).write.insertInto(table)
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

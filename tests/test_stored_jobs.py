@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.functions.times import FIVE_SECONDS
-from freshet.plans import auctions, exports, intake, maintenance, rebuild, recommendations
+from freshet.plans import auctions, exports, intake, maintenance, rebuild, recommendations, serving
 from freshet.plans.auctions_sql import CURRENT_BIDS, CURRENT_LISTINGS
 from freshet.plans.exports_sql import BACKFILLED_DAILY_STATS
 from freshet.plans.recommendations_sql import LOADED_FEEDS
-from freshet.schemas import READING_CHANGES, READINGS, UPLOADS, USER_CHANGES, USERS
+from freshet.schemas import READING_CHANGES, READINGS, UPLOADS, USER_CHANGES, USERS, TableSpec
 from freshet.sources.files import SchemaMismatch
+from freshet.storage.catalog import Buckets, CatalogDatabase
 from freshet.storage.dated import DatedTable
 from freshet.storage.versioned import VersionedTable
 from freshet.storage.workspace import unique_name
@@ -61,6 +62,25 @@ def test_a_backfill_rewrites_touched_dates_only_and_clears_emptied_ones(spark, d
     assert move_first_reading(lsn=2, day=9)[date(2024, 3, 6)] == before[date(2024, 3, 6)]
 
 
+def test_time_ranges_reach_every_scan_of_the_snapshots_measures(spark, odd_data, large_table_plans, monkeypatch):
+    written = []
+    monkeypatch.setattr(DatedTable, "replace_dates", lambda _, rows, **__: written.append(rows))
+    exports.daily_stats_backfill(spark, odd_data)
+    for result in (written[-1], serving.filter_readings(spark, odd_data), serving.latest_region_stats(spark, odd_data)):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "20000"}):
+            scans = [line for line in plan_of(result).splitlines() if f"{READINGS.name}.parquet" in line]
+        assert scans and all("GreaterThanOrEqual(consumption_date" in scan for scan in scans)
+
+
+def test_a_bucket_gets_few_files_however_many_tasks_hold_its_rows(spark):
+    spec, buckets, target = TableSpec("ids", {"id": "bigint"}, ("id",)), Buckets(("id",), 3), CatalogDatabase(spark)
+    target.create(spec, buckets)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        target.insert(spec, spark.range(4000, numPartitions=40), buckets)
+    assert 3 < len(target.table(spec).inputFiles()) <= 9
+    assert target.table(spec).count() == 4000
+
+
 def test_exported_files_read_in_name_order_are_sorted(spark, odd_data, root):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exports.sorted_stats_export(spark, odd_data, root)
