@@ -92,4 +92,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, help="default: all new files")
     elif parameter.annotation in _OPTIONS:
         flag, parsing = "--" + parameter.name.replace("_", "-"), _OPTIONS[parameter.annotation]
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        if parameter.default is parameter.empty:
+            command.add_argument(flag, required=True, **parsing)
+        else:
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)

@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from freshet.functions.predicates import holds, present
 from freshet.operators.joins import lookup_join
-from freshet.plans.recommendations import LAYOUT, logged_patches
-from freshet.schemas import SCORES, WIDE_TABLE
-from freshet.storage.keyed import PartialUpdateTable
+from freshet.plans.recommendations import WideTable, logged_patches
 from freshet.storage.workspace import job_root, pin, scratch_scope
 
 
 def rec_scores_from_feedback(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the wide table, patch its score column alone with scores learned from feedback, and return it."""
-    table = PartialUpdateTable(spark, job_root(spark, root, "rescored"), WIDE_TABLE, LAYOUT)
-    table.replace(LAYOUT.merge(logged_patches(spark, data_dir)))
-    after_logged_score = F.coalesce(F.col(LAYOUT.positions[SCORES.name]) + 1, F.lit(0))
+    """Patch the score column of the wide table under ``root`` with scores learned from feedback, and return it.
+
+    If there is no table yet, it is first filled from the logs. Its stream must be paused, and can resume afterwards.
+    """
+    table = WideTable(spark, job_root(spark, root, "rescored"))
+    if table.version < 0:
+        table.merge_in(logged_patches(spark, data_dir))
     with scratch_scope():
-        rescored = learn_scores(table.stored()).withColumn("seq", after_logged_score)
-        table.patch(SCORES.name, rescored, "seq")
+        table.rescore(learn_scores)
     return table.read()
 
 

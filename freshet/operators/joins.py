@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.predicates import all_of
 from freshet.session import shuffle_partitions
 from freshet.storage.workspace import estimated_bytes, is_small
 
@@ -13,7 +12,6 @@ SALT = "_salt"
 SPLITS = "_splits"
 # Several slots per task let the hash spread the pieces of a heavy key evenly.
 SLOTS_PER_TASK = 4
-MAX_KEY_COPIES = 16
 
 
 def lookup_join(
@@ -61,7 +59,7 @@ def restrict(rows: DataFrame, keys: DataFrame, row_key: Sequence[str] = ()) -> D
     """The ``rows`` that match a row of ``keys`` in all of its columns; null matches null.
 
     Small ``keys`` are broadcast, so ``rows`` is scanned but not shuffled. Beyond that, rows that share a
-    key are dealt to a few tasks by their own ``row_key``. Counting them first would mean a second scan
+    key are dealt to up to all tasks by their own ``row_key``. Counting them first would mean a second scan
     of a whole table, so adaptive execution is left to split what is still skewed.
     """
     on = keys.columns
@@ -70,7 +68,8 @@ def restrict(rows: DataFrame, keys: DataFrame, row_key: Sequence[str] = ()) -> D
     if set(row_key) <= set(on):
         return null_safe_join(rows, keys, on, "left_semi")
     # The copies of the keys never outweigh the rows.
-    salts = max(1, min(MAX_KEY_COPIES, estimated_bytes(rows) // max(estimated_bytes(keys), 1)))
+    affordable = estimated_bytes(rows) // max(estimated_bytes(keys), 1)
+    salts = max(1, min(shuffle_partitions(rows.sparkSession), affordable))
     dealt = rows.withColumn(SALT, F.pmod(F.xxhash64(*row_key), F.lit(salts)))
     copied = keys.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return null_safe_join(dealt, copied, [*on, SALT], "left_semi").drop(SALT)
@@ -84,7 +83,7 @@ def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The join columns are the left side's."""
     renamed = {name: f"_right_{name}" for name in on}
-    condition = all_of(F.equal_null(name, other) for name, other in renamed.items())
+    condition = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -24,9 +24,12 @@ class Probe:
     """
 
     def __init__(self, keys: DataFrame, ranged: str):
-        self.keys = pin(keys)
+        self._given = keys
         self.ranged = ranged
-        self._is_time = dict(keys.dtypes)[ranged] == "timestamp"
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        return pin(self._given)
 
     def matching(self, rows: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
         """The ``rows`` that equal a key in all its columns. Give their ``row_key`` if many may match one."""
@@ -34,12 +37,18 @@ class Probe:
 
     def nearby(self, rows: DataFrame, column: str, width: int = 1) -> DataFrame:
         """At least the ``rows`` whose ``column`` is less than ``width`` units, or microseconds, after a key's."""
-        if estimated_bytes(rows) < MIN_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
-            return rows
+        return rows.where(self.covers(column, width)) if _is_worth_skipping(rows) else rows
+
+    def covers(self, column: str, width: int = 1) -> Column:
+        """The condition of ``nearby``."""
         ranges, has_null = self._coverage
         value = F.col(column)
         within = [value.between(self._literal(low), self._literal(high + width - 1)) for low, high in ranges]
-        return rows.where(reduce(operator.or_, within, value.isNull() if has_null else F.lit(False)))
+        return reduce(operator.or_, within, value.isNull() if has_null else F.lit(False))
+
+    @cached_property
+    def _is_time(self) -> bool:
+        return dict(self.keys.dtypes)[self.ranged] == "timestamp"
 
     @cached_property
     def _coverage(self) -> tuple[list[tuple[int, int]], bool]:
@@ -57,3 +66,14 @@ class Probe:
 
     def _literal(self, value: int) -> Column:
         return F.timestamp_micros(F.lit(value)) if self._is_time else F.lit(value)
+
+
+def near_any(rows: DataFrame, *probes: Probe) -> DataFrame:
+    """At least the ``rows`` that agree with a key of one of ``probes`` in its ranged column."""
+    if not _is_worth_skipping(rows):
+        return rows
+    return rows.where(reduce(operator.or_, [probe.covers(probe.ranged) for probe in probes]))
+
+
+def _is_worth_skipping(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) >= MIN_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism

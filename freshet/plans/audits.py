@@ -33,8 +33,9 @@ from freshet.schemas import (
     TableSpec,
     change_log_of,
 )
-from freshet.sources.files import read_table
+from freshet.sources.files import read_table, source_rows
 from freshet.storage.workspace import pin
+from freshet.streaming.warehouse import Warehouse
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,20 @@ def ignored_delete_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layer_counts(spark: SparkSession, data_dir: str, window: timedelta = FIVE_SECONDS) -> DataFrame:
-    """The row counts that the two source tables and the six warehouse tables should have."""
+def layer_counts(
+    spark: SparkSession, data_dir: str, window: timedelta = FIVE_SECONDS, root: str | None = None
+) -> DataFrame:
+    """The row counts that the two source tables and the six warehouse tables should have.
+
+    Given the ``root`` of a warehouse, its tables are counted as they stand, which shows a layer that is behind.
+    """
+    if root:
+        if not (warehouse := Warehouse.existing(spark, root)):
+            raise ValueError(f"there is no warehouse in {root}")
+        tables = {spec.name: source_rows(spark, data_dir, spec, []) for spec in (USERS, READINGS)}
+        tables |= {table.name: table.read() for table in warehouse.tables}
+        counted = (rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())
+        return stack(*counted)
     users = _raw_with_staleness(spark, data_dir, USERS, "region_id")
     readings = _raw_with_staleness(spark, data_dir, READINGS, "user_id", "consumption_date")
     rows, live_rows = F.count("*"), F.count_if(~F.col("stale"))

@@ -15,7 +15,6 @@ from freshet.functions.times import HOUR, processing_time, utc_date, utc_hour, u
 from freshet.operators.joins import lookup_join
 from freshet.operators.keyed import latest_per_key
 from freshet.operators.ordered import row_number, scan_in_order
-from freshet.operators.top import top_per_group
 from freshet.schemas import DASHBOARD, DETAIL, MEASURE
 from freshet.storage.workspace import pin
 
@@ -114,7 +113,7 @@ def peak_hours(readings: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(stats: DataFrame, ranking: DataFrame, readings: DataFrame, size: timedelta) -> DataFrame:
+def dashboard(stats: DataFrame, ranking: DataFrame, readings: DataFrame | None, size: timedelta) -> DataFrame:
     """The dashboard layer: each group's statistics with its top user and its peak hour."""
     top_users = ranking.where(F.col("ranking") == 1).select(
         *GROUP,
@@ -138,12 +137,6 @@ def dashboard(stats: DataFrame, ranking: DataFrame, readings: DataFrame, size: t
     ).select(DASHBOARD.columns)
 
 
-def dashboard_from_detail(readings: DataFrame, size: timedelta) -> DataFrame:
-    """The same dashboard where the summary layers are not wanted: finding the top user needs no full ranking."""
-    top_users = top_per_group(user_totals(readings, size), GROUP, largest_first("total_consumption", "user_id"), 1)
-    return dashboard(region_stats(readings, size), top_users, readings, size)
-
-
 def published(rows: DataFrame) -> DataFrame:
     """A layer's rows as consumers take them, with ``stat_date`` as a date."""
     return rows.withColumn("stat_date", utc_date("stat_date"))

@@ -4,6 +4,7 @@ A later value replaces the earlier one, even with a null. Counts are never added
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -18,6 +19,8 @@ from freshet.operators.wide import WideLayout, stack
 from freshet.schemas import CLICKS, IMPRESSIONS, PAIR, SCORES, WIDE_TABLE, TableSpec
 from freshet.sources.files import read_table
 from freshet.storage.catalog import Buckets, CatalogDatabase
+from freshet.storage.keyed import PartialUpdateTable
+from freshet.storage.workspace import pin
 
 LOG = logging.getLogger(__name__)
 
@@ -35,6 +38,33 @@ _COMMON_NAMES = {
 }
 
 
+class WideTable(PartialUpdateTable):
+    """The stored wide table. Besides the three logs, a model may write the score column.
+
+    A learned score has no place in the score log. It remembers which logged write it replaces, and holds until a
+    later one comes.
+    """
+
+    _LOGGED_AT = LAYOUT.positions[SCORES.name]
+    _LEARNED = {"_learned_score": "double", "_replaces": "bigint"}
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, WIDE_TABLE, WideLayout(PAIR, {**LAYOUT.owners, "model": list(self._LEARNED)}))
+        self.bookkeeping |= self._LEARNED
+
+    def rescore(self, learn: Callable[[DataFrame], DataFrame]) -> None:
+        """Patch the score column alone. ``learn`` returns the rows that it is given, with a new ``rec_score``."""
+        learned = learn(pin(self.merge(self.stored()))).withColumn("based_on", F.lit(self.version))
+        names = {"rec_score": "_learned_score", self._LOGGED_AT: "_replaces"}
+        self.patch("model", learned.drop(*self._LEARNED).withColumnsRenamed(names), "based_on")
+
+    def _visible(self, merged: DataFrame) -> DataFrame:
+        if "rec_score" in merged.columns:
+            learned = F.when(F.equal_null(self._LOGGED_AT, "_replaces"), F.col("_learned_score"))
+            merged = merged.withColumn("rec_score", F.coalesce(learned, "rec_score"))
+        return super()._visible(merged)
+
+
 def logged_patches(spark: SparkSession, folder: str) -> DataFrame:
     """The writes of all three logs that have a whole key."""
     patches = [LAYOUT.patches(feed.name, read_table(spark, folder, feed), "seq") for feed in FEEDS]
@@ -62,7 +92,7 @@ def rec_inputs_load(
             LOG.warning("rejected %d rows of %s without a whole key", rejected, feed.name)
         target.create(spec, layout)
         writes = target.table(spec).unionByName(log.where(present(*PAIR)))
-        target.replace_rows(spec, latest_per_key(writes, PAIR, "seq"))
+        target.replace_rows(spec, latest_per_key(writes, PAIR, "seq"), layout)
         return target.table(spec).withColumnsRenamed(_COMMON_NAMES).withColumn("feed", F.lit(feed.name))
 
     tables = side_by_side(spark, *[partial(load, feed) for feed in FEEDS])

@@ -9,7 +9,8 @@ class TableSpec:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
     ``audit`` names a processing-time column, which plays no part when rows are compared. A table with
-    an ``event_time`` is stored in that order, and any other in key order.
+    an ``event_time`` is stored in that order, and any other in key order. If it is also ``looked_up_by``
+    another column, its large files divide that order among them and are each sorted by this column.
     """
 
     name: str
@@ -17,6 +18,7 @@ class TableSpec:
     key: tuple[str, ...]
     audit: str | None = None
     event_time: str | None = None
+    looked_up_by: str | None = None
 
     @property
     def sort_column(self) -> str:
@@ -110,7 +112,7 @@ RESIDENTIAL, COMMERCIAL, INDUSTRIAL = "居民", "商业", "工业"
 # Warehouse layers: raw, detail, summary, dashboard
 
 RAW_USERS = replace(USERS, name="ods_power_user")
-RAW_READINGS = replace(READINGS, name="ods_power_consumption")
+RAW_READINGS = replace(READINGS, name="ods_power_consumption", looked_up_by="user_id")
 DETAIL = TableSpec(
     "dwd_power_consumption_detail",
     {
@@ -182,7 +184,6 @@ DASHBOARD = TableSpec(
     audit="update_time",
     event_time="stat_date",
 )
-DIRECT_DASHBOARD = replace(DASHBOARD, name="dashboard_from_detail")
 # Sinks show the window's date only; dashboard_id keeps the windows of one day apart.
 PUBLISHED_DASHBOARD = DASHBOARD.with_types({"stat_date": "date"})
 DAILY_LEADERS = TableSpec(

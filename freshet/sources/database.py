@@ -3,8 +3,8 @@
 Rows always travel between the executors and the database. Only short statements run from here.
 """
 
-import math
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -17,10 +17,13 @@ from freshet.schemas import TableSpec
 from freshet.session import is_local
 
 URL_SETTING = "spark.freshet.database.url"
-EMBEDDED_URL = "jdbc:derby:memory:freshet;create=true"
+EMBEDDED_URL = "jdbc:derby:memory:freshet_{};create=true"
 ROWS_PER_FLUSH = 1000
+BYTES_PER_FLUSH = 10_000_000
 ROWS_PER_FETCH = 10_000
 DERBY_MAX_PRECISION = 31
+# No number or time takes more than this on its way to the database.
+_FIXED_VALUE_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -33,16 +36,16 @@ class Database:
     max_connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession, embedded_for: str = "") -> "Database":
         """The database that ``spark.freshet.database.url`` names.
 
-        A single-process session may leave it unset and gets Spark's embedded Derby, in memory. No
-        other process can see that one, so it is of no use on a cluster.
+        A single-process session may leave it unset and gets Spark's embedded Derby, in memory: one
+        database for each ``embedded_for``. No other process can see it, so it is of no use on a cluster.
         """
         url = spark.conf.get(URL_SETTING, None)
         if not url and not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, url or EMBEDDED_URL)
+        return cls(spark, url or EMBEDDED_URL.format(uuid.uuid5(uuid.NAMESPACE_URL, embedded_for).hex))
 
     def execute(self, *statements: str) -> None:
         """Run ``statements`` in one transaction."""
@@ -52,10 +55,17 @@ class Database:
 
     def number(self, query: str) -> int | None:
         """The integer in the first row and column of ``query``, if there is one."""
+        values = self.texts(query)
+        return int(values[0]) if values and values[0] is not None else None
+
+    def texts(self, query: str) -> list[str | None]:
+        """The first column of a ``query`` with few rows."""
+        values = []
         with self._transaction() as connection:
             result = connection.createStatement().executeQuery(query)
-            value = result.getString(1) if result.next() else None
-        return None if value is None else int(value)
+            while result.next():
+                values.append(result.getString(1))
+        return values
 
     def has_table(self, table: str) -> bool:
         with self._transaction() as connection:
@@ -81,13 +91,14 @@ class Database:
             self.execute(f"CREATE TABLE {quoted(table)} ({columns}, PRIMARY KEY ({key}))")
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        """Insert ``rows`` from the executors, at most ``ROWS_PER_FLUSH`` per round trip."""
-        writer = rows.write.options(batchsize=ROWS_PER_FLUSH, numPartitions=self.max_connections)
+        """Insert ``rows`` from the executors. A task sends each flush as soon as it is full, and never waits."""
+        writer = rows.write.options(batchsize=rows_per_flush(rows), numPartitions=self.max_connections)
         writer.jdbc(self.url, quoted(table), "append", dict(self.properties))
 
     def scan(self, table: str, spec: TableSpec, split_column: str, ranges: int) -> DataFrame:
-        """All of ``table``, read in up to ``ranges`` parallel ranges of the integer ``split_column``."""
-        column, bounds = quoted(split_column), self.range_bounds(table, split_column, ranges)
+        """All of ``table``, read in up to ``ranges`` parallel ranges of the integer or text ``split_column``."""
+        column, literal = quoted(split_column), text_literal if spec.types[split_column] == "string" else int
+        bounds = [literal(bound) for bound in self.range_bounds(table, split_column, ranges)]
         predicates = ["1 = 1"]
         if bounds:
             inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
@@ -99,25 +110,20 @@ class Database:
         rows = reader.jdbc(self.url, quoted(table), predicates=predicates, properties=dict(self.properties))
         return conform(rows, spec)
 
-    def range_bounds(self, table: str, split_column: str, ranges: int) -> list[int]:
+    def range_bounds(self, table: str, split_column: str, ranges: int) -> list[str]:
         """Values that cut the table into ranges with equal row counts.
 
         Equal widths between minimum and maximum would put nearly all rows into one range as soon as
-        the ids have a wide gap. Each bound is found from the last, so an index is walked just once.
+        the ids have a wide gap. One statement finds all bounds in one walk of the column's index.
         """
+        if ranges <= 1:
+            return []
         source, column = quoted(table), quoted(split_column)
-        step = math.ceil(self.number(f"SELECT COUNT({column}) FROM {source}") / ranges)
-        bounds: list[int] = []
-        while len(bounds) < ranges - 1:
-            remaining, skip = (f"> {bounds[-1]}", step - 1) if bounds else ("IS NOT NULL", step)
-            bound = self.number(
-                f"SELECT {column} FROM {source} WHERE {column} {remaining}"
-                f" ORDER BY {column} OFFSET {skip} ROWS FETCH FIRST 1 ROW ONLY"
-            )
-            if bound is None:
-                break
-            bounds.append(bound)
-        return bounds
+        in_order = f"SELECT {column} FROM {source} WHERE {column} IS NOT NULL ORDER BY {column}"
+        numbered = f'SELECT {column}, ROW_NUMBER() OVER () AS "place" FROM ({in_order}) in_order'
+        step = f"SELECT (COUNT({column}) + {ranges - 1:d}) / {ranges:d} FROM {source}"
+        bounds = f'SELECT {column} FROM ({numbered}) numbered WHERE "place" > 1 AND MOD("place" - 1, ({step})) = 0'
+        return list(dict.fromkeys(self.texts(f"{bounds} ORDER BY {column}")))
 
     def _column_type(self, sql_type: str, is_key: bool) -> str:
         derby = self.url.startswith("jdbc:derby:")
@@ -148,3 +154,17 @@ class Database:
 def quoted(*names: str) -> str:
     """``names`` as a list of delimited SQL identifiers."""
     return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
+
+
+def text_literal(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def rows_per_flush(rows: DataFrame) -> int:
+    """Up to ``ROWS_PER_FLUSH``, and so few that even the widest of ``rows`` stay within ``BYTES_PER_FLUSH``."""
+    widths = [
+        f"coalesce(octet_length(`{name}`), 0)" if sql_type == "string" else str(_FIXED_VALUE_BYTES)
+        for name, sql_type in rows.dtypes
+    ]
+    widest = rows.selectExpr(f"max({' + '.join(widths)})").first()[0] or 1
+    return max(1, min(ROWS_PER_FLUSH, BYTES_PER_FLUSH // widest))

@@ -1,5 +1,6 @@
 """Input tables: ``<folder>/<name>.parquet``, either one file or a folder of them."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from freshet.operators.keyed import apply_changes
 from freshet.schemas import TableSpec, change_log_of
+from freshet.storage.workspace import unshuffled
 
 
 class SchemaMismatch(ValueError):
@@ -46,6 +48,17 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
 
 
+def with_arrival(files: DataFrame) -> DataFrame:
+    """Add ``arrived_at`` to rows that come straight from files: when theirs was written, in seconds since 1970."""
+    return files.selectExpr("*", "unix_millis(_metadata.file_modification_time) / 1000 AS arrived_at")
+
+
+def first_arrival(batch: DataFrame, arrived_at: str = "arrived_at") -> float:
+    """The earliest time in a batch ``with_arrival``, or the present if it is empty."""
+    ((earliest,),) = unshuffled(batch).selectExpr(f"min({arrived_at})").collect()
+    return time.time() if earliest is None else earliest
+
+
 def raw_rows(
     spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str] | None = None
 ) -> DataFrame:

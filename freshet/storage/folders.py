@@ -1,12 +1,27 @@
 """Small metadata files on whichever file system Spark is configured for."""
 
 import json
+import time
 import uuid
 from contextlib import suppress
+from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# A journal's end is found by looking for the next record, but retention can leave gaps, so it is listed this often.
+_RELIST_SECONDS = 60
+
+
+@dataclass(frozen=True)
+class Usage:
+    files: int = 0
+    bytes: int = 0
+
+    def __add__(self, other: "Usage") -> "Usage":
+        return Usage(self.files + other.files, self.bytes + other.bytes)
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -15,6 +30,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._jvm_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._jvm_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._entry = lru_cache(maxsize=16)(lambda name: self._jvm_path(self.path_of(name)))
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -47,10 +63,32 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"cannot publish {self.path_of(name)}; is a second writer running?")
 
+    def usage(self, name: str = "") -> Usage:
+        """The files in and below ``name``."""
+        if not self.exists(name):
+            return Usage()
+        summary = self._fs.getContentSummary(self._entry(name))
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def remove_own(self, name: str) -> Usage:
+        """Remove an entry that the caller has created in this run, and tell what it held."""
+        held = self.usage(name)
+        self._fs.delete(self._entry(name), True)
+        return held
+
+    def touch(self, name: str) -> None:
+        self._fs.setTimes(self._entry(name), round(time.time() * 1000), -1)
+
+    def modified_at(self, name: str) -> float:
+        return self._fs.getFileStatus(self._entry(name)).getModificationTime() / 1000
+
     def read_json(self, name: str) -> Any:
+        return json.loads(self.read_bytes(name))
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._entry(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -70,12 +108,9 @@ class Folder:
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._entry(pattern)) or ()
 
-    def _entry(self, name: str):
-        return self._jvm_path(self.path_of(name))
-
 
 class ScratchFolder:
-    """A folder that this process created for intermediate results: the only kind the library removes."""
+    """A folder that this process created for intermediate results."""
 
     def __init__(self, path: str, file_system, entry):
         self.path = path
@@ -89,24 +124,40 @@ class ScratchFolder:
 
 
 class Journal:
-    """JSON records numbered 0, 1, 2, ... that one writer appends and nobody changes."""
+    """JSON records numbered 0, 1, 2, ... that one writer appends and nobody changes. Old ones may be removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
-        newest = self.folder.last_name("*.json")
-        self._last = int(newest.removesuffix(".json")) if newest else -1
+        self._last, self._listed_at = -1, 0.0
+        self._read = lru_cache(maxsize=16)(self.folder.read_bytes)
 
     @property
     def last(self) -> int:
         """The newest record's number, or -1. Records added by another process are noticed."""
         last = self._last
-        while self.folder.exists(self._name(last + 1)):
+        if not self.has(last) or time.monotonic() - self._listed_at > _RELIST_SECONDS:
+            last, self._listed_at = self._number(self.folder.last_name("*.json") or "-1"), time.monotonic()
+        while self.has(last + 1):
             last += 1
         self._last = last
         return last
 
+    def has(self, number: int) -> bool:
+        return number >= 0 and self.folder.exists(self.name_of(number))
+
+    def numbers(self) -> list[int]:
+        """Those of all records that are still there."""
+        return [self._number(name) for name in self.folder.names("*.json")]
+
     def get(self, number: int) -> dict:
-        return self.folder.read_json(self._name(number))
+        return json.loads(self._read(self.name_of(number)))
+
+    def touch(self, number: int) -> None:
+        """Show that the writer of a record is still alive."""
+        self.folder.touch(self.name_of(number))
+
+    def touched_at(self, number: int) -> float:
+        return self.folder.modified_at(self.name_of(number))
 
     def newest(self) -> dict:
         """The newest record, or an empty one."""
@@ -114,7 +165,7 @@ class Journal:
         return self.get(last) if last >= 0 else {}
 
     def put(self, number: int, record: dict) -> None:
-        self.folder.write_json(self._name(number), record)
+        self.folder.write_json(self.name_of(number), record)
 
     def append(self, record: dict) -> None:
         self.put(self.last + 1, record)
@@ -127,5 +178,9 @@ class Journal:
         return self.newest()
 
     @staticmethod
-    def _name(number: int) -> str:
+    def name_of(number: int) -> str:
         return f"{number:010d}.json"
+
+    @staticmethod
+    def _number(name: str) -> int:
+        return int(name.removesuffix(".json"))

@@ -19,7 +19,9 @@ from freshet.operators.probe import Probe
 from freshet.operators.wide import WideLayout, stack
 from freshet.schemas import TableSpec
 from freshet.storage.versioned import Commit, VersionedTable
-from freshet.storage.workspace import is_small
+from freshet.storage.workspace import is_small, unshuffled
+
+_WRITE_ORDER = "struct(_position, _step)"
 
 
 class KeyedTable(VersionedTable):
@@ -34,19 +36,29 @@ class KeyedTable(VersionedTable):
     def read(self, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """One row per key as of ``version``: the key and ``columns``, by default all."""
         segments = self.commit(version).segments
-        bulk = self._narrow(self._scan(segments[:1]), columns)
+        bulk = self.narrow(self._scan(segments[:1]), columns)
         if len(segments) <= 1:
             return self._visible(bulk)
-        recent = self._narrow(self._scan(segments[1:]), columns)
+        recent = self.narrow(self._scan(segments[1:]), columns)
         return self._visible(self._overlay(bulk, recent if len(segments) == 2 else self.merge(recent)))
 
     def probe(self, rows: DataFrame) -> Probe:
         """A probe for the keys of ``rows``."""
         return Probe(rows.select(*self.spec.key), self.spec.key[0])
 
-    def merge_in(self, rows: DataFrame, version: int | None = None, **notes: Any) -> Commit:
+    def narrow(self, stored: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+        """``stored`` rows without their other values than ``columns``, if those are given."""
+        if columns is None:
+            return stored
+        return stored.drop(*[name for name in self.spec.value_columns if name not in columns])
+
+    def settle(self, stored: DataFrame) -> DataFrame:
+        """What ``read`` shows for some keys, given all their ``stored`` rows."""
+        return self._visible(self.merge(stored))
+
+    def merge_in(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> Commit:
         """Add a batch of stored rows, in which keys may repeat."""
-        return self.append(self.merge(rows), version, **notes)
+        return self.append(self.merge(unshuffled(rows)), batch, **notes)
 
     def _overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
         """Merge the oldest and largest segment with all later ones, which are merged already."""
@@ -56,13 +68,9 @@ class KeyedTable(VersionedTable):
         # Few keys of a large table have changed: the others need no shuffle.
         return exclude(bulk, touched).unionByName(self.merge(restrict(bulk, touched).unionByName(recent)))
 
-    def _narrow(self, stored: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-        if columns is None:
-            return stored
-        return stored.drop(*[name for name in self.spec.value_columns if name not in columns])
-
     def _visible(self, merged: DataFrame) -> DataFrame:
-        return merged.selectExpr(*[f"`{name}`" for name in self.spec.columns if name in merged.columns])
+        held = merged.columns
+        return merged.selectExpr(*[f"`{name}`" for name in self.spec.columns if name in held])
 
 
 class UpsertTable(KeyedTable):
@@ -79,35 +87,38 @@ class UpsertTable(KeyedTable):
         self.ignore_deletes = ignore_deletes
 
     def load_snapshot(self, rows: DataFrame, **notes: Any) -> Commit:
-        """Store ``rows``, one per key, as version 0. Their null position loses to any write."""
+        """Store ``rows``, one per key, as batch 0. Their null position loses to any write."""
         blanks = {"_position": F.lit(None), "_step": F.lit(None), "_deleted": F.lit(False)}
-        return self.append(rows.withColumns(blanks), 0, **notes)
+        return self.append(self._clustered(rows).withColumns(blanks), 0, **notes)
 
     def upsert(
-        self, log: DataFrame, version: int | None, position: str, step: str | None = None, **notes: Any
+        self, log: DataFrame, batch: int | None, position: str, step: str | None = None, **notes: Any
     ) -> Commit:
         """Apply writes ordered by ``position``, then ``step``. Without an ``op`` column all are upserts."""
         deleted = F.lit(False)
         if "op" in log.columns:
             log, deleted = effective_changes(log, self.ignore_deletes), op_is(DELETE)
         marks = {"_position": F.col(position), "_step": F.col(step) if step else F.lit(0), "_deleted": deleted}
-        return self.merge_in(log.withColumns(marks).select(self.stored_spec.columns), version, **notes)
+        return self.merge_in(conform(log.withColumns(marks), self.stored_spec), batch, **notes)
 
     def lookup(self, probe: Probe, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``read`` that match a ``probe`` of key columns. Only they are shuffled."""
         if not set(probe.keys.columns) <= set(self.spec.key):
             raise ValueError(f"{self.name} can be looked up by {self.spec.key}, not by {probe.keys.columns}")
-        return self._visible(self.merge(probe.matching(self._narrow(self.stored(version), columns))))
+        return self.settle(probe.matching(self.narrow(self.stored(version), columns)))
 
     def altered_keys(self, since: int, until: int, columns: Sequence[str]) -> DataFrame:
         """The keys that came, went or changed in ``columns`` between two versions."""
-        key, state = self.spec.key, F.struct("_deleted", *columns)
+        key, state = self.spec.key, f"struct(_deleted, `{'`, `'.join(columns)}`)"
         recent = self.changes(since, until)
         earlier = self.probe(recent).matching(self.stored(since))
-        writes = earlier.withColumn("_earlier", F.lit(True)).unionByName(recent, allowMissingColumns=True)
-        before = F.max_by(state, F.when(F.col("_earlier"), self._order()))
-        same = F.equal_null(before, F.max_by(state, self._order()))
-        return writes.groupBy(*key).agg(same.alias("_same")).where("NOT _same").select(*key)
+        writes = earlier.selectExpr("*", "true AS _earlier").union(recent.selectExpr("*", "false"))
+        same = F.expr(f"max_by({state}, if(_earlier, {_WRITE_ORDER}, NULL)) <=> max_by({state}, {_WRITE_ORDER})")
+        return unshuffled(writes).groupBy(*key).agg(same.alias("_same")).where("NOT _same").drop("_same")
+
+    def last_position(self) -> int:
+        """The greatest log position that has been written, or 0."""
+        return self.stored().agg(F.max("_position")).first()[0] or 0
 
     def newer_writes(self, log: DataFrame, position: str, version: int) -> DataFrame:
         """The rows of ``log`` that come after every write their key has had up to ``version``."""
@@ -118,15 +129,11 @@ class UpsertTable(KeyedTable):
         return compared.where(~holds(F.col(position) <= F.col("_reached"))).drop("_reached")
 
     def merge(self, stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored, self.spec.key, self._order())
+        return latest_per_key(stored, self.spec.key, F.expr(_WRITE_ORDER))
 
     def _visible(self, merged: DataFrame) -> DataFrame:
         return super()._visible(merged.where("NOT _deleted"))
 
-    @staticmethod
-    def _order() -> Column:
-        return F.struct("_position", "_step")
-
 
 class DerivedTable(KeyedTable):
     """Computed from other tables: a change retracts the whole old row and adds the new one.
@@ -138,7 +145,12 @@ class DerivedTable(KeyedTable):
 
     def replace(self, rows: DataFrame, **notes: Any) -> Commit:
         """Make ``rows`` the whole table, sorted so that probes can skip most of them."""
-        return super().replace(added(rows).sortWithinPartitions(self.spec.sort_column), **notes)
+        return super().replace(self._clustered(added(rows)), **notes)
+
+    def append(self, rows: DataFrame | None, batch: int | None = None, **notes: Any) -> Commit:
+        """Add weighted changes, sorted like the rest."""
+        in_order = None if rows is None else rows.sortWithinPartitions(self.spec.sort_column)
+        return super().append(in_order, batch, **notes)
 
     def changes(self, since: int, until: int) -> DataFrame:
         """The weighted rows that turn one version into the other, also across a replacement."""
@@ -151,15 +163,21 @@ class DerivedTable(KeyedTable):
 
         ``scope`` may use any columns, because a retraction matches whatever its row matches.
         """
-        stale = scope.matching(self.stored(), self.spec.key)
-        return self.merge(conform(added(fresh), self.stored_spec).unionByName(retracted(stale)))
+        return self.merge(self.exchange(scope.matching(self.stored(), self.spec.key), fresh))
+
+    def exchange(self, stale: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Weighted changes, yet to be merged, that take back the stored rows ``stale`` and add ``fresh``."""
+        return conform(fresh, self.stored_spec, defaults={WEIGHT: "1"}).unionByName(retracted(stale))
+
+    def merged_changes(self, since: int, until: int) -> DataFrame:
+        """``changes`` without the rows that came and went in between."""
+        changes = unshuffled(self.changes(since, until))
+        return changes if until == since + 1 else self.merge(changes)
 
     def net_changes(self, since: int, until: int) -> DataFrame:
         """One row per key that differs between two versions: its new values, or its last if ``deleted``."""
-        net = self.merge(self.changes(since, until))
-        return latest_per_key(net, self.spec.key, WEIGHT).select(
-            *self.spec.columns, (F.col(WEIGHT) < 0).alias("deleted")
-        )
+        net = latest_per_key(self.merged_changes(since, until), self.spec.key, WEIGHT)
+        return conform(net, self.spec.with_types({"deleted": "boolean"}), defaults={"deleted": f"{WEIGHT} < 0"})
 
     def merge(self, stored: DataFrame) -> DataFrame:
         return consolidate(stored, self.spec.audit)
@@ -177,9 +195,12 @@ class PartialUpdateTable(KeyedTable):
         self.layout = layout
         self.bookkeeping = dict.fromkeys(layout.positions.values(), "bigint")
 
-    def patch(self, writer: str, log: DataFrame, position: str, version: int | None = None) -> Commit:
+    def patch(self, writer: str, log: DataFrame, position: str, batch: int | None = None) -> Commit:
         """Apply one writer's ``log``. Several writers' can be stacked and given to ``merge_in``."""
-        return self.merge_in(stack(self._scan([]), self.layout.patches(writer, log, position)), version)
+        return self.merge_in(self.layout.patches(writer, log, position), batch)
+
+    def merge_in(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> Commit:
+        return super().merge_in(stack(self._scan([]), rows), batch, **notes)
 
     def merge(self, stored: DataFrame) -> DataFrame:
         return self.layout.merge(stored)

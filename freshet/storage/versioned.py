@@ -5,12 +5,13 @@
 
 Readers go by the commit files, so they never see a half-written step, and a failed write leaves
 only a folder that nobody lists. Nothing relies on renaming folders, which object stores do not do
-atomically. Each table has one writer.
+atomically. Each table has one writer at a time.
 """
 
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,10 +20,16 @@ from pyspark.sql import functions as F
 from freshet.operators.constraints import conform
 from freshet.schemas import TableSpec
 from freshet.sources.literals import literal_table
-from freshet.storage.folders import Folder, Journal
-from freshet.storage.workspace import unique_name
+from freshet.storage.folders import Folder, Journal, Usage
+from freshet.storage.workspace import is_small, unique_name
 
 MAX_SEGMENTS = 16
+_WRITE_OPTIONS = {
+    # A page is the least that Parquet's statistics can skip.
+    "parquet.page.row.count.limit": "2000",
+    # The commit file already says that a folder is complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 class Segment(NamedTuple):
@@ -34,7 +41,10 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version: what it ``added`` and ``dropped``, all its ``segments`` oldest first, and the writer's notes."""
+    """One version: what it ``added`` and ``dropped``, all its ``segments`` oldest first, and the writer's notes.
+
+    ``query`` and ``batch`` name the last numbered write up to this version.
+    """
 
     version: int
     added: list[Segment]
@@ -42,8 +52,14 @@ class Commit:
     segments: list[Segment]
     notes: dict[str, Any]
     query: str | None = None
+    batch: int = -1
     committed_at: float = field(default_factory=time.time)
 
+    @property
+    def inputs(self) -> dict[str, int]:
+        """The versions of other tables that this one reflects."""
+        return self.notes.get("inputs", {})
+
     @property
     def added_rows(self) -> int:
         return _rows_in(self.added)
@@ -60,8 +76,12 @@ class VersionedTable:
         self.spark = spark
         self.spec = spec
         self.name = spec.name
+        self.root = root
         self.folder = Folder(spark, f"{root}/{spec.name}")
         self.commits = Journal(spark, self.folder.path_of("commits"))
+        # What this object has created, and for which version. It removes nothing else.
+        self._made: dict[str, int] = {}
+        self._scan_folders = lru_cache(maxsize=8)(self._list_and_scan)
 
     @property
     def stored_spec(self) -> TableSpec:
@@ -84,7 +104,7 @@ class VersionedTable:
             return Commit(version, [], [], [], {})
         record = self.commits.get(version)
         lists = {name: [Segment(*entry) for entry in record[name]] for name in ("added", "dropped", "segments")}
-        return Commit(**{**record, **lists})
+        return Commit(**{"batch": version, **record, **lists})
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the newest."""
@@ -94,6 +114,11 @@ class VersionedTable:
         """Everything in the files of ``version``, as it was written."""
         return self._scan(self.commit(version).segments)
 
+    def bulk_and_recent(self, version: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """``stored`` in two parts: the oldest and largest segment, and all later ones."""
+        segments = self.commit(version).segments
+        return self._scan(segments[:1]), self._scan(segments[1:])
+
     def changes(self, since: int, until: int) -> DataFrame:
         """What the versions after ``since``, up to and including ``until``, added to the files."""
         return self._scan([segment for commit in self._commits_between(since, until) for segment in commit.added])
@@ -107,41 +132,58 @@ class VersionedTable:
         return [self.folder.path_of(segment.folder) for segment in self.commit(version).segments]
 
     def expired_paths(self, oldest_kept: int) -> list[str]:
-        """The folders that only versions before ``oldest_kept`` need, for a retention policy to remove.
+        """The folders that only versions before ``oldest_kept`` need, for an outside policy to remove.
 
         Keep at least the version that the slowest follower or reader has reached.
         """
-        older = self._commits_between(-1, oldest_kept - 1)
+        older = [self.commit(version) for version in self.commits.numbers() if version < oldest_kept]
         expired = {segment for commit in older for segment in commit.added + commit.segments}
         needed = set(self.commit(oldest_kept).segments)
         return sorted(self.folder.path_of(segment.folder) for segment in expired - needed)
 
-    def append(self, rows: DataFrame | None, version: int | None = None, **notes: Any) -> Commit:
+    def expire(self, oldest_kept: int) -> Usage:
+        """Remove the files that this object has written and that only versions before ``oldest_kept`` need."""
+        expired = [name for name, version in self._made.items() if version < oldest_kept]
+        if not expired or not self.commits.has(oldest_kept):
+            return Usage()
+        removed = Usage()
+        # Commit files sort before data, so a stop in between leaves no version without its rows.
+        for name in sorted(set(expired) - {segment.folder for segment in self.commit(oldest_kept).segments}):
+            removed += self.folder.remove_own(name)
+            del self._made[name]
+        return removed
+
+    def append(self, rows: DataFrame | None, batch: int | None = None, **notes: Any) -> Commit:
         """Add ``rows`` as the next version; ``None`` records the ``notes`` alone.
 
-        A writer that may be replayed names the ``version``; if it has written that already, nothing
-        happens. A streaming query with another checkpoint counts its batches anew, and is refused rather
-        than mistaken for a replay.
+        A writer that may be replayed numbers each ``batch``, from 0; if it has written that one already,
+        nothing happens, whatever others have written since. A streaming query with another checkpoint
+        counts its batches anew, and is refused rather than mistaken for a replay.
         """
-        current, query = self.commit(), self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if (version, query) == (current.version, current.query):
-            return current
-        if version not in (None, current.version + 1):
-            raise ValueError(f"{self.name} is at version {current.version}; this writer cannot add version {version}")
-        added = [] if rows is None else [self._write(rows, "batch")]
-        segments = self._folded(_filled(current.segments + added))
-        return self._record(Commit(current.version + 1, added, [], segments, notes, query))
+        current = self.commit()
+        writer = current.query, current.batch
+        if batch is not None:
+            last_writer, writer = writer, (self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch)
+            if writer == last_writer:
+                return current
+            if batch != current.batch + 1:
+                raise ValueError(f"{self.name} is at batch {current.batch}; this writer cannot add batch {batch}")
+        version = current.version + 1
+        added = [] if rows is None else [self._write(rows, "batch", version)]
+        segments = self._folded(_filled(current.segments + added), version)
+        return self._record(Commit(version, added, [], segments, notes, *writer))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Commit:
         """Make ``rows`` the whole table. They may derive from it; earlier versions stay readable."""
-        current, written = self.commit(), [self._write(rows, "batch")]
-        return self._record(Commit(current.version + 1, written, current.segments, written, notes))
+        last = self.commit()
+        written = [self._write(rows, "batch", last.version + 1)]
+        return self._record(Commit(last.version + 1, written, last.segments, written, notes, last.query, last.batch))
 
     def merge(self, stored: DataFrame) -> DataFrame:
         """Reduce any run of consecutive segments to an equivalent one. Plain rows just stay."""
         return stored
 
-    def _folded(self, segments: list[Segment]) -> list[Segment]:
+    def _folded(self, segments: list[Segment], version: int) -> list[Segment]:
         """Keep the list short by merging its newest entries into one sorted segment.
 
         An older segment joins in only once the newer ones reach half its size, so a row is rewritten
@@ -153,27 +195,41 @@ class VersionedTable:
         while start > 0 and segments[start - 1].rows <= 2 * _rows_in(segments[start:]):
             start -= 1
         merged = self.merge(self._scan(segments[start:]))
-        return segments[:start] + [self._write(merged.orderBy(self.spec.sort_column, *self.spec.key), "folded")]
-
-    def _write(self, rows: DataFrame, label: str) -> Segment:
-        folder = f"data/{unique_name(label)}"
-        written = Observation()
-        counted = conform(rows, self.stored_spec).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self.folder.path_of(folder))
+        return segments[:start] + [self._write(self._clustered(merged), "folded", version)]
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` laid out as the table's spec says, so that filters on those columns skip files and pages."""
+        order = self.spec.sort_column
+        files = rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(order, *self.spec.key)
+        return files.sortWithinPartitions(self.spec.looked_up_by or order)
+
+    def _write(self, rows: DataFrame, label: str, version: int) -> Segment:
+        folder, written = f"data/{unique_name(label)}", Observation()
+        counted = conform(rows, self.stored_spec).observe(written, F.expr("count(*) AS rows"))
+        counted.write.options(**_WRITE_OPTIONS).parquet(self.folder.path_of(folder))
+        self._made[folder] = version
         return Segment(folder, written.get["rows"])
 
     def _record(self, commit: Commit) -> Commit:
         self.commits.put(commit.version, asdict(commit))
+        self._made[f"commits/{self.commits.name_of(commit.version)}"] = commit.version
         return commit
 
     def _commits_between(self, since: int, until: int) -> list[Commit]:
+        """From the very start that is one step, which needs no history."""
+        if since < 0:
+            last = self.commit(until)
+            return [Commit(until, last.segments, [], last.segments, last.notes)]
         return [self.commit(version) for version in range(since + 1, until + 1)]
 
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        paths = [self.folder.path_of(segment.folder) for segment in _filled(segments)]
-        if not paths:
+        # Data folders never change, so their listing can be used again.
+        return self._scan_folders(*[segment.folder for segment in _filled(segments)])
+
+    def _list_and_scan(self, *folders: str) -> DataFrame:
+        if not folders:
             return literal_table(self.spark, self.stored_spec.types, [])
-        return self.spark.read.schema(self.stored_spec.ddl).parquet(*paths)
+        return self.spark.read.schema(self.stored_spec.ddl).parquet(*map(self.folder.path_of, folders))
 
 
 def _filled(segments: Sequence[Segment]) -> list[Segment]:

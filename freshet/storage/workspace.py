@@ -92,3 +92,8 @@ def is_small(rows: DataFrame) -> bool:
 def pin(rows: DataFrame) -> DataFrame:
     """Make ``rows`` cheap to read several times: materialized, unless they are small anyway."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """Small ``rows`` in a single partition, where they can be grouped without a shuffle; others as they are."""
+    return rows.coalesce(1) if is_small(rows) else rows

@@ -8,25 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.concurrency import side_by_side
-from freshet.operators.joins import SALT, copy_out, deal_out, heavy_keys
-from freshet.operators.wide import stack
+from freshet.operators.joins import SALT
 from freshet.plans.auctions import as_bid_side, as_listing_side, join_bids
 from freshet.schemas import AUCTION_EVENTS, BIDS, JOINED_BIDS, LISTINGS, TableSpec
 from freshet.sinks.quarantine import Quarantine
 from freshet.sources.envelopes import rejects, route
-from freshet.sources.files import read_table, stream_table
-from freshet.storage.folders import Folder
+from freshet.sources.files import stream_table
+from freshet.storage.folders import Journal
 from freshet.storage.keyed import DerivedTable, UpsertTable
-from freshet.storage.versioned import VersionedTable
 from freshet.storage.workspace import job_root
-from freshet.streaming.category_totals import CategoryTotals
+from freshet.streaming.category_totals import BidderCounts, CategoryTotals
 from freshet.streaming.runner import BACKLOG, CONTINUOUS, Pace, start_batches
 from freshet.streaming.views import JoinView, View
 
-HEAVY_AUCTIONS = TableSpec(
-    "heavy_auctions", {"auction": "bigint", "_splits": "bigint", "newest_listing": "bigint"}, ("auction",)
-)
-
 
 class AuctionHouse:
     """The auction tables under ``root``. Opening the same ``root`` again resumes."""
@@ -38,7 +32,8 @@ class AuctionHouse:
         self.listings = UpsertTable(spark, self.root, LISTINGS)
         joined = DerivedTable(spark, self.root, JOINED_BIDS)
         self.joined = JoinView(joined, self.bids, self.listings, "auction", join_bids)
-        self.category_totals = CategoryTotals(joined, self.root)
+        self.bidder_counts = BidderCounts(joined)
+        self.category_totals = CategoryTotals(joined, self.bidder_counts.table)
 
     def rejected(self, table: UpsertTable) -> Quarantine:
         """The events meant for ``table`` that lack a body or a key."""
@@ -101,57 +96,36 @@ def category_bid_totals_stream(
 ) -> DataFrame:
     """Keep the bid totals of each category current on top of the changing join."""
     house = AuctionHouse(spark, root)
-    views = [house.joined, house.category_totals]
+    views = [house.joined, house.bidder_counts, house.category_totals]
     house.start(data_dir, [house.bids, house.listings], views, pace).awaitTermination()
     return house.category_totals.read()
 
 
 def auction_regular_join_stream(
-    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession, data_dir: str, root: str | None = None, salts: int = 8, pace: Pace = BACKLOG
 ) -> DataFrame:
     """Join the bid stream to the listing stream in Spark's own join state, and upsert the matches.
 
     Without a time bound the state keeps every bid and revision, and matches each with each; the result
     table lets the pair with the newest bid and listing win. ``auction_delta_join_stream`` gives the same
     table at a cost that does not grow with history.
+
+    Nobody knows beforehand which auction will be popular, so the bids of each are dealt to ``salts`` state keys
+    by bidder, and its listing is kept under all of them. State cannot move, so ``salts`` is fixed for a ``root``.
     """
     root = job_root(spark, root, "regular_join")
     result = UpsertTable(spark, root, JOINED_BIDS)
-    heavy = _heavy_auctions(spark, data_dir, root)
+    if (started_with := Journal(spark, f"{root}/salts").begin({"salts": salts})["salts"]) != salts:
+        raise ValueError(f"the join in {root} was started with {started_with} salts")
 
     def stream_of(body: TableSpec) -> DataFrame:
-        return route(stream_table(spark, data_dir, AUCTION_EVENTS, pace.files_per_batch), body)
-
-    bids = deal_out(as_bid_side(stream_of(BIDS)), heavy, ["auction"], spread_by="bid_seq")
-    # Every listing event is matched with all its auction's bids, so those that cannot win stay out.
-    revisions = (
-        as_listing_side(stream_of(LISTINGS))
-        .join(F.broadcast(heavy.select("auction", "newest_listing")), "auction", "left")
-        .where("newest_listing IS NULL OR auction_seq >= newest_listing")
-        .drop("newest_listing")
-        .dropDuplicates(["auction_seq"])
-    )
-    matches = bids.join(copy_out(revisions, heavy, ["auction"]), ["auction", SALT])
+        return route(stream_table(spark, data_dir, AUCTION_EVENTS, pace.files_per_batch), body).dropDuplicates(["seq"])
 
     def apply(batch: DataFrame, _: int) -> None:
         # A replayed batch cannot be skipped: running it is what commits the join's state.
-        result.upsert(batch, version=None, position="bid_seq", step="auction_seq")
+        result.upsert(batch, None, position="bid_seq", step="auction_seq")
 
-    start_batches(matches, apply, root, "regular_join", pace).awaitTermination()
+    bids = as_bid_side(stream_of(BIDS)).withColumn(SALT, F.pmod(F.xxhash64("bidder"), F.lit(salts)).cast("int"))
+    listings = as_listing_side(stream_of(LISTINGS)).withColumn(SALT, F.explode(F.lit(list(range(salts)))))
+    start_batches(bids.join(listings, ["auction", SALT]), apply, root, "regular_join", pace).awaitTermination()
     return result.read()
-
-
-def _heavy_auctions(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """The few auctions that dominate the backlog at the first start, with their newest revision in it.
-
-    They are stored because state stays in the partition that its salt chose, so salts must never change.
-    """
-    stored = VersionedTable(spark, root, HEAVY_AUCTIONS)
-    if stored.version < 0 and Folder(spark, folder).exists(f"{AUCTION_EVENTS.name}.parquet"):
-        events = read_table(spark, folder, AUCTION_EVENTS)
-        revisions = route(events, LISTINGS).selectExpr("id AS auction", "seq")
-        mentions = stack(revisions, route(events, BIDS).select("auction"))
-        heavy = mentions.join(F.broadcast(heavy_keys(mentions, ["auction"])), "auction")
-        stored.append(heavy.groupBy("auction", "_splits").agg(F.max("seq").alias("newest_listing")))
-    stored.append(None, version=0)
-    return stored.read()

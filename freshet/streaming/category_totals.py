@@ -13,9 +13,10 @@ from freshet.operators.joins import exclude, restrict
 from freshet.operators.probe import Probe
 from freshet.operators.wide import stack
 from freshet.schemas import TableSpec
+from freshet.storage.followers import Span
 from freshet.storage.keyed import DerivedTable
 from freshet.storage.workspace import pin
-from freshet.streaming.views import Span, View
+from freshet.streaming.views import View
 
 _SUMS = {
     "bid_count": "bigint",
@@ -27,20 +28,43 @@ _SUMS = {
 CATEGORY_TOTALS = TableSpec(
     "category_bid_totals", {"category": "bigint", **_SUMS, "max_price": "bigint"}, ("category",)
 )
+BIDDER_COUNTS = TableSpec(
+    "category_bidders", {"bidder": "bigint", "category": "bigint", "bids": "bigint"}, ("bidder", "category")
+)
 _BID = ["category", "auction", "bidder", "price"]
 
 
+class BidderCounts(View):
+    """Each bidder's number of bids per category. The joined table lies in auction order and cannot tell it quickly."""
+
+    def __init__(self, joined: DerivedTable):
+        super().__init__(DerivedTable(joined.spark, joined.root, BIDDER_COUNTS), [joined])
+
+    def build(self, span: Span) -> DataFrame:
+        return self._added_up(span.changes().withColumnRenamed(WEIGHT, "bids"))
+
+    def update(self, span: Span) -> DataFrame:
+        adjustments = pin(self.build(span))
+        stale = pin(self.table.probe(adjustments).matching(self.table.stored()))
+        fresh = self._added_up(self.table.settle(stale).unionByName(adjustments))
+        return self.table.merge(self.table.exchange(stale, fresh))
+
+    @staticmethod
+    def _added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*BIDDER_COUNTS.key).agg(F.sum("bids").alias("bids")).where("bids <> 0")
+
+
 class CategoryTotals(View):
-    """Follows the joined table. Counts and sums add up the weights of its changes."""
+    """Follows the joined table and its ``BidderCounts``. Counts and sums add up the weights of their changes."""
 
-    def __init__(self, joined: DerivedTable, root: str):
-        super().__init__(DerivedTable(joined.spark, root, CATEGORY_TOTALS), [joined])
+    def __init__(self, joined: DerivedTable, bidder_counts: DerivedTable):
+        super().__init__(DerivedTable(joined.spark, joined.root, CATEGORY_TOTALS), [joined, bidder_counts])
         self.joined = joined
 
     def read(self) -> DataFrame:
         return self.table.read().drop("_priced_bids")
 
-    def build(self, span: Span) -> DataFrame:
+    def build(self, span: Span, _bidders: Span) -> DataFrame:
         return self.joined.read(span.until, _BID).groupBy("category").agg(
             F.count("*").alias("bid_count"),
             F.count_distinct("auction").alias("auction_count"),
@@ -50,7 +74,7 @@ class CategoryTotals(View):
             F.max("price").alias("max_price"),
         )
 
-    def update(self, span: Span) -> DataFrame:
+    def update(self, span: Span, bidders: Span) -> DataFrame:
         changes = pin(consolidate(span.changes().select(*_BID, WEIGHT)))
         touched = self.table.probe(changes.select("category").distinct())
         old = pin(touched.matching(self.table.read()))
@@ -64,8 +88,8 @@ class CategoryTotals(View):
         parts = stack(
             old.drop("max_price"),
             adjustments,
-            self._comings_and_goings(changes, span, "auction"),
-            self._comings_and_goings(changes, span, "bidder"),
+            self._auctions_coming_and_going(changes, span),
+            bidders.changes().select("category", weight.alias("bidder_count")),
             self._maximum_candidates(changes, span, old),
         )
         totals = parts.groupBy("category").agg(
@@ -74,14 +98,14 @@ class CategoryTotals(View):
         fresh = totals.withColumn("total_price", F.when(F.col("_priced_bids") > 0, F.col("total_price")))
         return self.table.changes_to(fresh.where("bid_count > 0"), touched)
 
-    def _comings_and_goings(self, changes: DataFrame, span: Span, member: str) -> DataFrame:
-        """+1 for each auction or bidder that gets its first bid in a category, -1 for one that loses its last."""
-        members = Probe(changes.select("category", member).distinct(), member)
-        earlier = members.matching(self.joined.stored(span.since), self.joined.spec.key)
-        bids = stack(earlier.select("category", member, WEIGHT, F.col(WEIGHT).alias("_earlier")), changes)
+    def _auctions_coming_and_going(self, changes: DataFrame, span: Span) -> DataFrame:
+        """+1 for each auction that gets its first bid in a category, -1 for one that loses its last."""
+        auctions = Probe(changes.select("category", "auction").distinct(), "auction")
+        earlier = auctions.matching(self.joined.stored(span.since), self.joined.spec.key)
+        bids = stack(earlier.select("category", "auction", WEIGHT, F.col(WEIGHT).alias("_earlier")), changes)
         has_bids, had_bids = F.sum(WEIGHT) > 0, F.coalesce(F.sum("_earlier"), F.lit(0)) > 0
-        moves = bids.groupBy("category", member).agg((has_bids.cast("int") - had_bids.cast("int")).alias("move"))
-        return moves.select("category", F.col("move").alias(f"{member}_count"))
+        move = (has_bids.cast("int") - had_bids.cast("int")).alias("auction_count")
+        return bids.groupBy("category", "auction").agg(move).drop("auction")
 
     def _maximum_candidates(self, changes: DataFrame, span: Span, old: DataFrame) -> DataFrame:
         """The new prices and the old maximum; where a bid at that maximum left, all current prices."""

@@ -6,6 +6,7 @@ A batch is written to a draft folder and gets its final name only when it is com
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.concurrency import side_by_side
@@ -13,11 +14,12 @@ from freshet.functions.times import utc_date
 from freshet.operators.changes import row_images
 from freshet.operators.keyed import effective_changes, first_deliveries
 from freshet.schemas import RAW_READINGS, READING_CHANGES, READINGS, TableSpec
+from freshet.sinks.quarantine import Quarantine
 from freshet.sources.files import read_verified, stream_table
 from freshet.sources.literals import literal_table
 from freshet.storage.folders import Folder
 from freshet.storage.keyed import UpsertTable
-from freshet.storage.workspace import job_root, scratch_scope, unique_name
+from freshet.storage.workspace import job_root, pin, scratch_scope, unique_name
 from freshet.streaming.runner import BACKLOG, CONTINUOUS, Pace, start_batches
 
 FEED = TableSpec("reading_feed", {"lsn": "bigint", "row_kind": "string", **READINGS.types}, ("lsn", "row_kind"))
@@ -31,33 +33,45 @@ ARCHIVE = TableSpec(
 def reading_change_feed(spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = BACKLOG) -> DataFrame:
     """Emit the raw readings table's changes with before and after images, so that later jobs can retract.
 
-    The snapshot plus all ``+`` rows minus all ``-`` rows is always the table. A write that comes in a
-    later batch than a newer write of its key is already overtaken, and emits nothing.
+    The snapshot plus all ``+`` rows minus all ``-`` rows is always the table. Files need not be in lsn
+    order, so a batch takes all that have arrived, whatever ``pace`` says, and orders them. A write that
+    arrives only after a newer one of its key was emitted has no place in the feed, and goes to ``overtaken_writes``.
     """
     root = job_root(spark, root, "change_feed")
     folder = Folder(spark, root)
     output = folder.make(FEED.name)
-    table = UpsertTable(spark, root, RAW_READINGS, ignore_deletes=True)
+    table, overtaken = UpsertTable(spark, root, RAW_READINGS, ignore_deletes=True), overtaken_writes(spark, root)
     if table.version < 0:
         table.load_snapshot(read_verified(spark, data_dir, READINGS))
 
+    def emitted() -> DataFrame:
+        return spark.read.schema(FEED.ddl).parquet(output, recursiveFileLookup=True)
+
     def emit(batch: DataFrame, number: int) -> None:
         name, draft = f"{FEED.name}/batch-{number:010d}", f"drafts/{unique_name('feed')}"
         if folder.exists(name):
             return
-        writes = effective_changes(batch, ignore_deletes=True).select("lsn", *READINGS.columns)
         with scratch_scope():
+            writes = pin(effective_changes(batch, ignore_deletes=True).select("lsn", *READINGS.columns).distinct())
             before = table.lookup(table.probe(writes.select(*READINGS.key).distinct()), version=number)
-            unseen = table.newer_writes(writes.distinct(), "lsn", version=number) if number else writes.distinct()
+            unseen = writes
+            if number:
+                unseen = pin(table.newer_writes(writes, "lsn", version=number))
+                left_out = first_deliveries(writes.select("lsn").join(unseen, "lsn", "left_anti"), emitted(), "lsn")
+                overtaken.set_aside(left_out.withColumn("reason", F.lit("overtaken")), number - 1)
             row_images(before, unseen, READINGS.key, "lsn").write.parquet(folder.path_of(draft))
         folder.publish(draft, name)
 
     def apply(batch: DataFrame, number: int) -> None:
         side_by_side(spark, lambda: emit(batch, number), lambda: table.upsert(batch, number + 1, position="lsn"))
 
-    log = stream_table(spark, data_dir, READING_CHANGES, pace.files_per_batch)
-    start_batches(log, apply, root, FEED.name, pace).awaitTermination()
-    return spark.read.schema(FEED.ddl).parquet(output, recursiveFileLookup=True)
+    start_batches(stream_table(spark, data_dir, READING_CHANGES), apply, root, FEED.name, pace).awaitTermination()
+    return emitted()
+
+
+def overtaken_writes(spark: SparkSession, root: str) -> Quarantine:
+    """The writes that came too late for the feed under ``root``. Copies of emitted writes are not among them."""
+    return Quarantine(spark, root, FEED.name, {"lsn": "bigint"})
 
 
 def stream_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from freshet.concurrency import side_by_side
 from freshet.functions.predicates import present
 from freshet.operators.wide import stack
-from freshet.plans.recommendations import FEEDS, LAYOUT
+from freshet.plans.recommendations import FEEDS, LAYOUT, WideTable
 from freshet.schemas import PAIR, WIDE_TABLE
 from freshet.sinks.quarantine import Quarantine
 from freshet.sources.files import stream_table
-from freshet.storage.keyed import PartialUpdateTable
 from freshet.storage.workspace import job_root
 from freshet.streaming.runner import BACKLOG, Pace, start_batches
 
@@ -21,7 +20,7 @@ def rec_wide_stream(spark: SparkSession, data_dir: str, root: str | None = None,
     There is no join and no state: a batch is merged within itself and appended.
     """
     root = job_root(spark, root, "wide_table")
-    table, quarantine = PartialUpdateTable(spark, root, WIDE_TABLE, LAYOUT), rejected_writes(spark, root)
+    table, quarantine = WideTable(spark, root), rejected_writes(spark, root)
     table.create()
 
     def apply(batch: DataFrame, number: int) -> None:

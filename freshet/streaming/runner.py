@@ -1,6 +1,7 @@
 """Starting streaming queries. A job's checkpoints lie beside its tables, so one folder resumes both."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -36,15 +37,18 @@ class Pace:
 
 
 CONTINUOUS = Pace()
+EAGER = Pace(every=timedelta(milliseconds=50))
 BACKLOG = Pace(every=None)
 
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, root: str, name: str, pace: Pace) -> StreamingQuery:
     """Start ``writer``, or resume it from the checkpoint ``name`` under ``root``."""
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": interval(pace.every)}
-    # State partitions are fixed for good and never coalesced, so Spark's default of 200 suits few clusters.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, STATE_SETTINGS | partitions):
+    settings = dict(STATE_SETTINGS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        # State partitions are fixed for good and never coalesced, so they should match a cluster of fixed size.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.trigger(**trigger).start(
             queryName=f"{name} in {root}", checkpointLocation=f"{root}/checkpoints/{name}"
         )
@@ -56,11 +60,21 @@ def start_batches(
     """Call ``handle`` with each batch and its number, from 0.
 
     After a stop, the last batch may come again with the same rows and number. Handlers pass the number
-    on as the version they write, which makes the replay harmless.
+    on to the tables they write, which makes the replay harmless.
     """
     return start_query(stream.sparkSession, stream.writeStream.foreachBatch(handle), root, name, pace)
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Wait until ``query`` has worked off its backlog, and stop it when the block ends."""
+    try:
+        query.processAllAvailable()
+        yield query
+    finally:
+        query.stop()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its failure."""
     try:

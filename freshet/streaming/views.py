@@ -5,101 +5,45 @@ an input row is corrected. A view instead reads what changed in its inputs since
 out which of its own rows that can affect, and recomputes only those with ordinary batch code.
 """
 
-import time
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
-from itertools import chain
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.functions.times import micros, window_start
 from freshet.operators.joins import restrict
-from freshet.operators.probe import Probe
+from freshet.operators.probe import Probe, near_any
 from freshet.operators.wide import stack
+from freshet.storage.followers import Follower, Span
 from freshet.storage.keyed import DerivedTable, UpsertTable
-from freshet.storage.versioned import VersionedTable
-from freshet.storage.workspace import is_small, pin, scratch_scope
+from freshet.storage.workspace import is_small, pin
 from freshet.streaming.runner import Pace, start_batches
 
-# Changes beyond this share of the inputs touch most groups, and retracting those costs more than a rebuild.
-BULK_SHARE = 0.2
+# For no more changes than this to small tables, each shuffle would take longer than all the work.
+ONE_TASK_CHANGES = 50_000
 
+Gather = Callable[[DataFrame], DataFrame]
 
-class Follower(Protocol):
-    """A view or a sink: it remembers how far it has read its ``inputs`` and can do the rest."""
 
-    name: str
-    inputs: Sequence[VersionedTable]
-
-    def catch_up(self) -> None: ...
-
-
-def start_following(follower: Follower, root: str, pace: Pace) -> StreamingQuery:
-    """Run ``follower`` as a job of its own, woken by each new commit of its inputs."""
+def start_following(follower: Follower, root: str, pace: Pace, act: Callable[[], None] | None = None) -> StreamingQuery:
+    """Run ``follower``, or ``act`` on its behalf, as a job of its own, woken by each new commit of its inputs."""
     for table in follower.inputs:
         table.create()
     commits = stack(*[table.spark.readStream.text(table.commits.folder.path) for table in follower.inputs])
-    return start_batches(commits, lambda *_: follower.catch_up(), root, follower.name, pace)
-
-
-@dataclass
-class Span:
-    """The versions of one input that a view has yet to see: after ``since``, up to ``until``."""
-
-    table: VersionedTable
-    since: int
-    until: int
-
-    @cached_property
-    def row_count(self) -> int:
-        return self.table.count_changes(self.since, self.until)
+    return start_batches(commits, lambda *_: (act or follower.catch_up)(), root, follower.name, pace)
 
-    def changes(self) -> DataFrame:
-        return self.table.changes(self.since, self.until)
 
+class View(Follower):
+    """Keeps a ``DerivedTable``. It is built once; after that only the rows that really change are written."""
 
-class View(ABC):
-    """Commits its rows together with the input versions they reflect, so it can stop at any point."""
-
-    def __init__(self, table: DerivedTable, inputs: Sequence[VersionedTable]):
-        self.name = table.name
-        self.table = table
-        self.inputs = inputs
+    table: DerivedTable
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def batches_behind(self) -> int:
-        """How many commits of its busiest input the table does not reflect yet."""
-        seen = self._seen()
-        return max(table.version - seen.get(table.name, -1) for table in self.inputs)
-
-    def catch_up(self) -> None:
-        """Bring the table in line with its inputs."""
-        started_at, seen = time.time(), self._seen()
-        spans = [Span(table, seen.get(table.name, -1), until) for table, until in _in_step(self.inputs).items()]
-        oldest_unseen = [span.table.commit(span.since + 1) for span in spans if span.since < span.until]
-        if not oldest_unseen or any(span.until < 0 for span in spans):
-            return
-        notes = {
-            "inputs": {span.table.name: span.until for span in spans},
-            "input_rows": sum(span.row_count for span in spans),
-            "started_at": started_at,
-            "arrived_at": min(commit.notes.get("arrived_at", commit.committed_at) for commit in oldest_unseen),
-        }
-        with scratch_scope():
-            if not notes["input_rows"]:
-                self.table.append(None, **notes)
-            elif self.table.version < 0 or _is_bulk(spans):
-                self.table.replace(self.build(*spans), **notes)
-            else:
-                self.table.append(self.update(*spans), **notes)
-
     @abstractmethod
     def build(self, *spans: Span) -> DataFrame:
         """All rows of the table, from the whole inputs."""
@@ -108,8 +52,20 @@ class View(ABC):
     def update(self, *spans: Span) -> DataFrame:
         """The weighted changes to the table that account for the inputs' changes."""
 
-    def _seen(self) -> dict[str, int]:
-        return self.table.commit().notes.get("inputs", {})
+    def _advance(self, spans: Sequence[Span], notes: dict) -> None:
+        if not notes["input_rows"]:
+            self.table.append(None, **notes)
+        elif self.table.version < 0:
+            self.table.replace(self.build(*spans), **notes)
+        else:
+            self.table.append(self.update(*spans), **notes)
+
+    def _gatherer(self, *spans: Span) -> Gather:
+        """What to do with rows before they are grouped. In a single partition they need no shuffle."""
+        tables = (self.table.stored(), *[span.table.stored(span.until) for span in spans])
+        if sum(span.row_count for span in spans) <= ONE_TASK_CHANGES and all(map(is_small, tables)):
+            return lambda rows: rows.coalesce(1)
+        return lambda rows: rows
 
 
 class JoinView(View):
@@ -117,7 +73,7 @@ class JoinView(View):
 
     A change to either side probes the other's stored table, so there is no join state besides the
     tables. ``join`` must read no other columns than those named; a dimension write that alters none
-    of them touches no fact.
+    of them touches no fact. If the table has an event time, it must be a column of the facts.
     """
 
     def __init__(
@@ -142,23 +98,36 @@ class JoinView(View):
         return self.join(self.facts.read(facts.until, self.fact_columns), partners)
 
     def update(self, facts: Span, dimension: Span) -> DataFrame:
-        touched = self.facts.probe(self._touched_facts(facts, dimension))
-        rows = self.facts.lookup(touched, facts.until, self.fact_columns)
-        partners = self.dimension.read(dimension.until, self.dimension_columns)
-        if not is_small(partners):
-            rows = pin(rows)
-            wanted = self.dimension.probe(rows.select(self.foreign_key).distinct().toDF(*self.dimension.spec.key))
-            partners = pin(self.dimension.lookup(wanted, dimension.until, self.dimension_columns))
-        return self.table.changes_to(self.join(rows, partners), touched)
+        gather = self._gatherer(facts, dimension)
+        touched, nearby = self._touched_facts(facts, dimension)
+        writes = restrict(nearby, touched.keys).union(facts.changes())
+        writes = pin(self.facts.narrow(writes, self.fact_columns))
+        rows = self.facts.settle(gather(writes))
 
-    def _touched_facts(self, facts: Span, dimension: Span) -> DataFrame:
-        """The facts that were written, and those that have referred to an altered dimension row."""
+        partners = self.dimension.narrow(self.dimension.stored(dimension.until), self.dimension_columns)
+        if not is_small(partners):
+            wanted = writes.select(self.foreign_key).distinct().toDF(*self.dimension.spec.key)
+            partners = pin(self.dimension.probe(wanted).matching(partners))
+        fresh = self.join(rows, self.dimension.settle(gather(partners)))
+
+        # The table lies in time order, and the facts' earlier writes tell at which times.
+        time = self.table.spec.event_time
+        places = Probe(writes.select(time), time) if time else touched
+        stale = restrict(places.nearby(self.table.stored(), places.ranged), touched.keys)
+        return self.table.merge(gather(self.table.exchange(stale, fresh)))
+
+    def _touched_facts(self, facts: Span, dimension: Span) -> tuple[Probe, DataFrame]:
+        """The facts that were written or have referred to an altered dimension row, and where their past lies."""
         if not dimension.row_count:
-            return facts.changes()
+            touched = self.facts.probe(facts.changes())
+            return touched, near_any(self.facts.stored(facts.since), touched)
         altered = self.dimension.altered_keys(dimension.since, dimension.until, self.dimension_columns)
-        probe = Probe(altered.toDF(self.foreign_key), self.foreign_key)
-        dependants = probe.matching(self.facts.stored(facts.since), self.facts.spec.key)
-        return facts.changes().unionByName(dependants)
+        parents, key = Probe(altered.toDF(self.foreign_key), self.foreign_key), self.facts.spec.key
+        bulk, recent = self.facts.bulk_and_recent(facts.since)
+        rewritten = self.facts.probe(facts.changes().union(parents.matching(recent, key)))
+        touched = self.facts.probe(rewritten.keys.union(parents.matching(bulk, key).select(*key)))
+        # The bulk has one row per key, so a fact that was found there need not be sought by its key again.
+        return touched, near_any(bulk, parents, rewritten).union(near_any(recent, touched))
 
 
 @dataclass(frozen=True)
@@ -188,49 +157,21 @@ class WindowView(View):
         self.start = table.spec.event_time
 
     def build(self, *spans: Span) -> DataFrame:
-        return self.compute(*self._read(spans))
+        inputs = zip(self.sources, spans, strict=True)
+        return self.compute(*[source.table.read(span.until, source.columns) for source, span in inputs])
 
     def update(self, *spans: Span) -> DataFrame:
-        changed = [self._windowed(span.changes(), span).select(self.group, self.start) for span in spans]
-        touched = Probe(stack(*changed).distinct(), self.start)
-
-        def in_touched_windows(rows: DataFrame, span: Span) -> DataFrame:
-            nearby = touched.nearby(rows, span.table.spec.event_time, width=micros(self.size))
-            return restrict(self._windowed(nearby, span), touched.keys, span.table.spec.key)
-
-        return self.table.changes_to(self.compute(*map(in_touched_windows, self._read(spans), spans)), touched)
-
-    def _read(self, spans: Sequence[Span]) -> list[DataFrame]:
-        return [source.table.read(span.until, source.columns) for source, span in zip(self.sources, spans, strict=True)]
-
-    def _windowed(self, rows: DataFrame, span: Span) -> DataFrame:
-        return rows.withColumn(self.start, window_start(span.table.spec.event_time, self.size))
-
-
-def _is_bulk(spans: Sequence[Span]) -> bool:
-    """Whether so much has changed, as after a long outage, that starting over is cheaper than correcting."""
-    stored_rows = sum(span.table.commit(span.until).stored_rows for span in spans)
-    many = sum(span.row_count for span in spans) > BULK_SHARE * stored_rows
-    return many and not all(is_small(span.changes()) for span in spans)
-
-
-def _in_step(tables: Sequence[VersionedTable]) -> dict[VersionedTable, int]:
-    """Each table's newest version that has seen no more of a shared input than the others have.
-
-    When layers run as separate jobs, this keeps a view from pairing one input's new rows with
-    another's old ones.
-    """
-
-    def reach(table: VersionedTable, version: int) -> dict[str, int]:
-        return {**table.commit(version).notes.get("inputs", {}), table.name: version}
-
-    versions = {table: table.version for table in tables}
-    reaches = {table: reach(table, version) for table, version in versions.items()}
-    common: dict[str, int] = {}
-    for name, version in chain.from_iterable(reached.items() for reached in reaches.values()):
-        common[name] = min(version, common.get(name, version))
-    for table in tables:
-        while any(version > common[name] for name, version in reaches[table].items()):
-            versions[table] -= 1
-            reaches[table] = reach(table, versions[table])
-    return versions
+        gather = self._gatherer(*spans)
+        starts = [window_start(span.table.spec.event_time, self.size).alias(self.start) for span in spans]
+        changed = [span.changes().select(self.group, start) for span, start in zip(spans, starts, strict=True)]
+        touched = Probe(gather(stack(*changed)).distinct(), self.start)
+
+        inputs = []
+        for source, span, start in zip(self.sources, spans, starts, strict=True):
+            table = source.table
+            stored = table.narrow(table.stored(span.until), source.columns)
+            nearby = touched.nearby(stored, table.spec.event_time, micros(self.size)).withColumn(self.start, start)
+            # Rows and their retractions are cancelled only in the touched windows, however many lie elsewhere.
+            inputs.append(table.settle(gather(restrict(nearby, touched.keys, table.spec.key))))
+        stale = touched.matching(self.table.stored(), self.table.spec.key)
+        return self.table.merge(gather(self.table.exchange(stale, self.compute(*inputs))))

@@ -1,8 +1,9 @@
 """The dashboard over captured messages in DuckDB SQL, without its processing time."""
 
-from freshet.plans.layers_sql import FIVE_SECONDS, dashboard, detail
+from freshet.plans.layers_sql import FIVE_SECONDS, dashboard, detail, utc
 from freshet.schemas import READINGS, USERS
 from freshet.streaming.ingest_sql import last_captured_writes
 
 _DETAIL = detail(f"({last_captured_writes(READINGS)})", f"({last_captured_writes(USERS)})")
 CAPTURED_DASHBOARD = f"SELECT * FROM {dashboard(_DETAIL, FIVE_SECONDS)}"
+PUBLISHED_CAPTURED_DASHBOARD = f"SELECT * REPLACE ({utc('stat_date')}::DATE AS stat_date) FROM ({CAPTURED_DASHBOARD})"

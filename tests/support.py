@@ -1,8 +1,10 @@
 """Writing small input tables, and comparing results with DuckDB."""
 
+import json
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from freshet.schemas import TableSpec
+from freshet.sinks.console import PrintSink
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -99,6 +102,40 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def replayed(sink: PrintSink) -> list[dict]:
+    """The rows that are left when all that ``sink`` has printed is applied."""
+    weights = Counter()
+    for (line,) in rows_of(sink.lines()):
+        row = json.loads(line)
+        weight = {"+": 1, "-": -1}[row.pop("change")]
+        row.pop(sink.source.spec.audit, None)
+        weights[tuple(row.items())] += weight
+    assert set(weights.values()) <= {0, 1}
+    return [dict(row) for row in weights.elements()]
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> int:
+    """How many rows the tasks of ``action`` read from files, by an event log written to the new ``log_folder``."""
+    log_folder.mkdir(parents=True)
+    jvm, context = spark._jvm, spark._jsc.sc()
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), options, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (log_folder / "events").open(encoding="utf-8") as log:
+        tasks = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task)
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, float):
         return (2, 0) if math.isnan(value) else (1, float(f"{value:.9g}"))

@@ -1,17 +1,19 @@
 """JDBC scans and the JDBC sink, against Derby embedded in the test process."""
 
+import json
 import uuid
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 
-from freshet.schemas import READINGS, TableSpec
+from freshet.schemas import MESSAGES, PUBLISHED_DASHBOARD, READINGS, USERS, TableSpec
 from freshet.sinks.database import DatabaseSink
-from freshet.sources.database import Database
+from freshet.sources.database import Database, rows_per_flush
 from freshet.sources.files import read_table
 from freshet.storage.keyed import DerivedTable
-from tests.support import frame, rows_of
+from freshet.streaming.warehouse_sources import cdc_to_database_stream
+from tests.support import deliver, frame, rows_of
 
 SPEC = TableSpec("things", {"id": "bigint", "value": "string"}, ("id",))
 
@@ -34,7 +36,7 @@ def sink(source, database):
 
 
 def published(sink):
-    return rows_of(sink.database.scan(sink.table, SPEC, "id", 2))
+    return rows_of(sink.database.scan(sink.target, SPEC, "id", 2))
 
 
 def fail_inserts(monkeypatch, times: int) -> None:
@@ -62,7 +64,7 @@ def test_a_scan_returns_every_row_once_for_any_ranges(spark, database, odd_data)
 def test_ranges_hold_equally_many_rows_despite_a_gap_in_the_ids(spark, database):
     database.create_table("things", SPEC)
     database.insert("things", frame(spark, SPEC.ddl, [(key, "") for key in [-(2**63), *range(1, 99), 2**63 - 1]]))
-    assert database.range_bounds("things", "id", 4) == [25, 50, 75]
+    assert database.range_bounds("things", "id", 4) == ["25", "50", "75"]
 
 
 def test_the_sink_upserts_and_deletes_by_key_and_ignores_a_replay(spark, source, sink, monkeypatch):
@@ -77,6 +79,45 @@ def test_the_sink_upserts_and_deletes_by_key_and_ignores_a_replay(spark, source,
     assert published(sink) == [(1, "kept"), (2, "new"), (4, "")]
 
 
+@pytest.mark.parametrize(("replace_all", "strangers"), [(False, [(9, "there before")]), (True, [])])
+def test_rows_of_other_writers_stay_unless_a_replacement_is_asked_for(spark, source, database, replace_all, strangers):
+    database.create_table("things", SPEC)
+    database.insert("things", frame(spark, SPEC.ddl, [(1, "outdated"), (9, "there before")]))
+    sink = DatabaseSink(source, database, "things", SPEC, replace_all=replace_all)
+    sink.catch_up()
+    assert published(sink) == [(1, "kept"), (2, "old"), (3, None), *strangers]
+
+
+def test_wide_rows_are_flushed_sooner(spark):
+    sizes = [rows_per_flush(frame(spark, SPEC.ddl, [(1, None), (2, "x" * width)])) for width in (10, 3_000_000)]
+    assert sizes == [1000, 3]
+
+
+def test_change_messages_reach_the_database_also_across_a_failed_write(spark, data, root, database, monkeypatch):
+    def shown_after(lsn: int, *changes: dict) -> list[tuple]:
+        deliver(data, MESSAGES, [{"lsn": lsn, "payload": json.dumps({"change": changes})}])
+        table = cdc_to_database_stream(spark, str(data), root, database, "shown", spare_versions=0)
+        return rows_of(table.select("region_id", "top_user_name", "total_consumption"))
+
+    def write(kind: str, table: TableSpec, **values) -> dict:
+        return {"kind": kind, "table": table.name, "columnnames": [*values], "columnvalues": [*values.values()]}
+
+    # The messages are made up for the test.
+    measured = {"consumption_amount": 100.5, "consumption_date": "2024-03-04 09:00:01"}
+    deletion = {"kind": "delete", "table": USERS.name, "oldkeys": {"keynames": ["user_id"], "keyvalues": [9]}}
+    database.create_table("shown", PUBLISHED_DASHBOARD)
+    database.execute("""INSERT INTO "shown" ("dashboard_id", "stat_date", "region_id") VALUES ('', '2020-01-01', 77)""")
+    stranger = (77, None, None)
+
+    reading = write("insert", READINGS, consumption_id=1, user_id=9, **measured)
+    assert shown_after(1, reading) == [(0, "未知用户", 100.5), stranger]
+    assert shown_after(2, write("insert", USERS, user_id=9, user_name="a", region_id=1)) == [(1, "a", 100.5), stranger]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="database_shown"):
+        patch.setattr(Database, "insert", Mock(side_effect=OSError))
+        shown_after(3, write("update", USERS, user_id=9, user_name="b", region_id=1))
+    assert shown_after(4, deletion) == [(1, "b", 100.5), stranger]
+
+
 def test_the_sink_retries_three_times(sink, monkeypatch):
     fail_inserts(monkeypatch, times=3)
     sink.catch_up()

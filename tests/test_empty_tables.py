@@ -45,4 +45,4 @@ def test_reports_of_fixed_length_keep_their_rows(spark, empty):
     assert rows_of(monitoring.freshness_lag(spark, empty)) == [(None, None, None)]
     assert rows_of(audits.layer_counts(spark, empty).select("row_count")) == [(0,)] * 8
     layers = health.stream_health_report(spark, empty).select("state", "input_rows", "checkpoint_success")
-    assert rows_of(layers) == [("stopped", 0, 1.0)] * 6
+    assert rows_of(layers) == [("running", 0, 1.0)] * 6

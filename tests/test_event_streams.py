@@ -1,6 +1,5 @@
 """Watermarks, feeds, archives and quarantines: what the final table alone does not show."""
 
-import math
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -8,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from freshet.schemas import AUCTION_EVENTS, CLICKS, MESSAGES, READING_CHANGES, READINGS, USERS
+from freshet.models.feedback import rec_scores_from_feedback
+from freshet.plans.auctions_sql import JOINED_BIDS
+from freshet.schemas import AUCTION_EVENTS, CLICKS, MESSAGES, READING_CHANGES, READINGS, SCORES, USERS
 from freshet.sources.files import stream_table
 from freshet.streaming import (
     auctions_sql,
@@ -17,11 +18,10 @@ from freshet.streaming import (
     ingest,
     lateness,
     recommendations,
-    views,
     windows,
     windows_sql,
 )
-from freshet.streaming.auctions import AuctionHouse, category_bid_totals_stream
+from freshet.streaming.auctions import AuctionHouse, auction_regular_join_stream, category_bid_totals_stream
 from freshet.streaming.runner import CONTINUOUS, Pace, await_all, start_batches
 from tests.support import assert_matches_sql, at, deliver, forget_last_acknowledgement, rows_of
 
@@ -86,6 +86,18 @@ def test_the_change_feed_spans_batches_and_can_be_read_as_a_stream(spark, data,
     assert_matches_sql(drain(feeds.stream_feed(spark, root), "feed"), data, feeds_sql.READING_IMAGES)
 
 
+def test_the_change_feed_orders_its_backlog_and_reports_a_write_that_still_comes_too_late(spark, data, root):
+    def feed_after(*deliveries: list[int]) -> list[tuple]:
+        for lsns in deliveries:
+            deliver(data, READING_CHANGES, [{"lsn": n, "op": "U", "consumption_id": 1, "remark": f"{n}"} for n in lsns])
+        feed = feeds.reading_change_feed(spark, str(data), root, Pace(every=None, files_per_batch=1))
+        return rows_of(feed.select("lsn", "row_kind", "remark"))
+
+    deliver(data, READINGS, [])
+    assert feed_after([30], [10]) == feed_after([10, 20]) == [(10, "+I", "10"), (30, "+U", "30"), (30, "-U", "10")]
+    assert rows_of(feeds.overtaken_writes(spark, root).read()) == [(20, "overtaken")]
+
+
 def test_the_archiver_restarts_at_the_batch_that_was_not_acknowledged(spark, odd_data, root):
     written = []
 
@@ -127,6 +139,32 @@ def test_the_auction_job_starts_before_any_data_and_joins_a_bid_once_its_listing
     assert rows_of(drain(spark.sql("SELECT seq, price FROM bid_view"), "viewed")) == [(1, 100), (4, 90)]
 
 
+def test_the_regular_join_spreads_an_auction_that_becomes_popular_after_the_start(spark, data, root):
+    assert auction_regular_join_stream(spark, str(data), root).count() == 0
+    for events in ([listing(0, category=8), *[bid(seq, seq, 1) for seq in range(1, 101)] * 2], [listing(200, 9)]):
+        deliver(data, AUCTION_EVENTS, events)
+        assert_matches_sql(auction_regular_join_stream(spark, str(data), root), data, JOINED_BIDS)
+    state = spark.read.load(f"{root}/checkpoints/regular_join", "statestore", joinSide="left")
+    bids_per_partition = [count for _, count in rows_of(state.groupBy("partition_id").count())]
+    assert sum(bids_per_partition) == 100 and max(bids_per_partition) < 50
+
+
+def test_learned_scores_patch_the_live_wide_table_until_a_later_score_is_logged(spark, data, root):
+    def write(seq: int, item: str, **values) -> dict:
+        return {"seq": seq, "user_id": "u", "item_id": item, **values}
+
+    deliver(data, SCORES, [write(5, "a", rec_score=0.2), write(7, "b", rec_score=0.2)])
+    deliver(data, CLICKS, [write(seq, item, click_cnt=1) for seq, item in enumerate("abc")])
+    recommendations.rec_wide_stream(spark, str(data), root)
+    forget_last_acknowledgement(root)
+    assert rows_of(rec_scores_from_feedback(spark, str(data), root).select("rec_score")) == [(1.0,)] * 3
+
+    deliver(data, SCORES, [write(6, "a", rec_score=0.3), write(7, "b", rec_score=0.2)])
+    deliver(data, CLICKS, [write(9, "c", click_cnt=4)])
+    resumed = recommendations.rec_wide_stream(spark, str(data), root).select("item_id", "rec_score", "click_cnt")
+    assert rows_of(resumed) == [("a", 0.3, 1), ("b", 1.0, 1), ("c", 1.0, 4)]
+
+
 def test_category_totals_fall_move_and_vanish(spark, data, root):
     def totals_after(*events: dict) -> list[tuple]:
         deliver(data, AUCTION_EVENTS, events)
@@ -163,7 +201,7 @@ def test_a_job_that_has_lost_its_checkpoint_fails_instead_of_skipping_new_rows(s
     recommendations.rec_wide_stream(spark, str(data), f"{root}/original")
     shutil.copytree(f"{root}/original", f"{root}/restored", ignore=shutil.ignore_patterns("checkpoints"))
     click(2)
-    with pytest.raises(StreamingQueryException, match="this writer cannot add version 0"):
+    with pytest.raises(StreamingQueryException, match="this writer cannot add batch 0"):
         recommendations.rec_wide_stream(spark, str(data), f"{root}/restored")
 
 
@@ -178,7 +216,6 @@ def test_when_one_of_several_jobs_fails_the_others_are_stopped(spark, odd_data,
     assert not healthy.isActive
 
 
-def test_category_totals_with_the_plans_for_large_tables(spark, odd_data, large_table_plans, monkeypatch):
-    monkeypatch.setattr(views, "BULK_SHARE", math.inf)
+def test_category_totals_with_the_plans_for_large_tables(spark, odd_data, large_table_plans):
     totals = category_bid_totals_stream(spark, odd_data, pace=Pace(every=None, files_per_batch=2))
     assert_matches_sql(totals, odd_data, auctions_sql.CATEGORY_TOTALS)

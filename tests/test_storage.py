@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from freshet.operators.probe import Probe
 from freshet.operators.wide import WideLayout
 from freshet.schemas import TableSpec
+from freshet.sinks.console import PrintSink
 from freshet.storage import versioned
 from freshet.storage.folders import Journal
 from freshet.storage.keyed import DerivedTable, PartialUpdateTable, UpsertTable
+from freshet.storage.retention import Retention
 from freshet.storage.versioned import VersionedTable
 from freshet.storage.workspace import materialize, scratch_scope, shared_folder
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, plan_of, replayed, rows_of, settings
 
 SPEC = TableSpec("things", {"id": "bigint", "value": "string"}, ("id",))
 LOG = f"lsn bigint, op string, {SPEC.ddl}"
@@ -25,13 +27,13 @@ def test_a_table_without_writes_is_empty(spark, root):
     assert (table.version, table.read().dtypes, table.read().count()) == (-1, list(SPEC.types.items()), 0)
 
 
-def test_a_replayed_version_changes_nothing_and_none_can_be_skipped(spark, root):
+def test_a_replayed_batch_changes_nothing_and_none_can_be_skipped(spark, root):
     table = VersionedTable(spark, root, SPEC)
-    table.append(frame(spark, SPEC.ddl, [(1, "first")]), version=0)
-    VersionedTable(spark, root, SPEC).append(frame(spark, SPEC.ddl, [(2, "replay")]), version=0)
+    table.append(frame(spark, SPEC.ddl, [(1, "first")]), batch=0)
+    VersionedTable(spark, root, SPEC).append(frame(spark, SPEC.ddl, [(2, "replay")]), batch=0)
     assert rows_of(table.read()) == [(1, "first")]
-    with pytest.raises(ValueError, match="cannot add version 2"):
-        table.append(None, version=2)
+    with pytest.raises(ValueError, match="cannot add batch 2"):
+        table.append(None, batch=2)
 
 
 def test_a_failed_write_is_invisible_and_old_versions_stay_readable(spark, root):
@@ -120,6 +122,35 @@ def test_followers_of_a_rebuilt_table_see_only_what_really_changed(spark, root):
     assert table.count_changes(1, 2) == table.net_changes(1, 2).where("deleted").count() == 2
 
 
+def test_retention_bounds_the_files_and_strands_neither_a_slow_nor_a_new_follower(spark, root, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SEGMENTS", 6)
+    table = DerivedTable(spark, root, SPEC)
+    slow, retention = PrintSink(table), Retention([table], spare_versions=1)
+    for key in range(50):
+        table.append(spark.sql(f"SELECT {key} AS id, 'x' AS value, 1 AS _weight"))
+        if key == 40:
+            slow.catch_up()
+        retention.catch_up()
+    assert table.commits.numbers() == list(range(40, 50))
+
+    slow.catch_up()
+    retention.catch_up()
+    assert table.commits.numbers() == [48, 49]
+    assert len(table.folder.names("data/*")) <= 8
+    assert sorted(row["id"] for row in replayed(slow)) == list(range(50))
+    assert DerivedTable(spark, root, SPEC).net_changes(-1, 49).count() == 50
+
+
+def test_retention_leaves_what_another_run_wrote(spark, root):
+    earlier, later = (VersionedTable(spark, root, SPEC) for _ in range(2))
+    for table in (earlier, later, later):
+        table.replace(frame(spark, SPEC.ddl, [(1, "x")]))
+    Retention([later], spare_versions=0).catch_up()
+    assert later.commits.numbers() == [0, 2]
+    assert later.expired_paths(oldest_kept=2) == earlier.data_paths(0)
+    assert earlier.read(0).count() == later.read().count() == 1
+
+
 def test_a_writer_replaces_its_own_columns_only(spark, root):
     spec = TableSpec("wide", {"id": "bigint", "shown": "int", "clicked": "int"}, ("id",))
     table = PartialUpdateTable(spark, root, spec, WideLayout(["id"], {"views": ["shown"], "clicks": ["clicked"]}))
