@@ -3,21 +3,25 @@
 An element's density is its characters per tag, marked down by its share of links. The element whose children's
 densities have the greatest sum is the core of the article. The least density on the path from there to the body
 is the threshold: it admits further parts of the article beside the core, and expels link lists from within it.
-Elements that their own markup declares to be page furniture are taken out first.
+Page furniture, which can be as dense as any article, is taken out first.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from freshet.llm.page_furniture import SHORTEST_ARTICLE, headline_of, without_furniture
 from freshet.llm.page_tree import BLOCKS, CONTAINERS, HEADINGS, PROSE, Node, parse_page
 from freshet.llm.text import text_function
 
-# How much more a density sum counts in an element that its markup declares to be content.
+# How much more a density sum counts within what the markup declares to be content, and again around the headline.
 _CONTENT_WEIGHT = 3
 _LINK_LIST_SHARE = 0.6
+# A box around the headline with more links than an author's and a section's is the site's header.
+_BYLINE_LINKS = 2
 _LISTS = CONTAINERS - {"td", "th"} | {"ul", "ol", "table"}
 
 
@@ -36,11 +40,14 @@ def main_text(html: str) -> str:
     """The article of one page."""
     nodes = parse_page(html)
     link_share = sum(node.link_chars for node in nodes) / max(sum(node.chars for node in nodes), 1)
-    nodes = _without_furniture(nodes)
+    nodes = without_furniture(nodes)
+    headline = headline_of(nodes)
+    headed = list(headline.path_to_body()) if headline else []
     _measure(nodes, link_share)
-    path = list(_path_to_body(_core(nodes)))
-    threshold = min(node.density for node in path)
-    blocks = (" ".join(block.split()) for part in _parts(path, threshold) for block in _blocks(part, path, threshold))
+    path = list(_core(nodes, headed).path_to_body())
+    threshold, certain = min(node.density for node in path), {*path, *headed}
+    parts = _parts(path, set(headed), threshold)
+    blocks = (" ".join(block.split()) for part in parts for block in _blocks(part, certain, threshold))
     return "\n".join(filter(None, blocks))
 
 
@@ -53,31 +60,6 @@ def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, pa
     return chars / tags * math.log(chars / link_chars * tags / max(link_tags, 1), base)
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Empty the declared furniture, except where it wraps the article or holds the article's own headline."""
-    plain = {node: node.chars - node.link_chars for node in nodes}
-    holders = {tag: {node for node in nodes if node.tag == tag} for tag in ("main", "article", "h1")}
-    for node in reversed(nodes[1:]):
-        plain[node.parent] += plain[node]
-        for holding in holders.values():
-            if node in holding and not node.is_comments:
-                holding.add(node.parent)
-
-    def is_spared(node: Node) -> bool:
-        if node in holders["main"] or (node in holders["h1"] and node.parent.is_content):
-            return True
-        has_article = node in holders["h1"] or (node in holders["article"] and not node.is_comments)
-        return has_article and node.tag != "header" and 2 * plain[node] > plain[nodes[0]]
-
-    kept = {nodes[0]: None}
-    for node in nodes[1:]:
-        if node.is_furniture and not is_spared(node):
-            node.children, node.chars = [], 0
-        elif node.parent in kept:
-            kept[node] = None
-    return list(kept)
-
-
 def _measure(nodes: list[Node], link_share: float) -> None:
     for node in nodes:
         if node.tag in CONTAINERS:
@@ -93,49 +75,52 @@ def _measure(nodes: list[Node], link_share: float) -> None:
             parent.density_sum += node.density
 
 
-def _core(nodes: list[Node]) -> Node:
-    declared = set()
+def _core(nodes: list[Node], headed: list[Node]) -> Node:
+    """``headed`` is the path from the headline to the body."""
+    home = next((node for node in headed if node.chars - node.link_chars >= headed[0].chars + SHORTEST_ARTICLE), None)
+    declared, at_home = set(), set()
     for node in nodes:
         if node.is_content or node.parent in declared:
             declared.add(node)
+        if node is home or node.parent in at_home:
+            at_home.add(node)
 
     def weighted_sum(node: Node) -> float:
-        return node.density_sum * (_CONTENT_WEIGHT if node in declared else 1)
+        return node.density_sum * _CONTENT_WEIGHT ** ((node in declared) + (node in at_home))
 
     return max((node for node in nodes if node.tag in CONTAINERS), key=weighted_sum)
 
 
-def _path_to_body(node: Node | None) -> Iterator[Node]:
-    while node:
-        yield node
-        node = node.parent
-
-
-def _parts(path: list[Node], threshold: float) -> list[Node]:
+def _parts(path: list[Node], headed: set[Node], threshold: float) -> list[Node]:
     """The core and what belongs with it, in page order.
 
-    That is the ``article`` element around it, if there is one. Otherwise it is, along the path, the headings and
-    paragraphs beside it, and the elements of the same make that reach the threshold.
+    That is the ``article`` element around it, if there is one. Otherwise it is, along the path and until that takes in
+    the headline, the headings and paragraphs beside it and the elements of the same make that reach the threshold.
     """
     if article := next((node for node in path if node.tag == "article"), None):
         return [article]
     before, after = [], []
-    for node in path[:-1]:
+    for node in takewhile(lambda node: node not in headed, path[:-1]):
         siblings = [child for child in node.parent.children if isinstance(child, Node)]
         place = siblings.index(node)
-        before += [other for other in reversed(siblings[:place]) if _continues(node, other, threshold)]
+        for other in reversed(siblings[:place]):
+            if _continues(node, other, threshold) or (other in headed and other.link_tags <= _BYLINE_LINKS):
+                before.append(other)
         after += [other for other in siblings[place + 1 :] if _continues(node, other, threshold)]
     return [*reversed(before), path[0], *after]
 
 
 def _continues(node: Node, sibling: Node, threshold: float) -> bool:
+    in_body = node.parent.parent is None
     if sibling.tag in PROSE:
-        return node.parent.parent is not None or sibling.tag in HEADINGS or sibling.density >= threshold
-    same_make = (sibling.tag, sibling.style, sibling.is_content) == (node.tag, node.style, node.is_content)
-    return same_make and (node.tag == "section" or bool(node.style) or sibling.density >= threshold)
+        return not in_body or sibling.tag in HEADINGS or sibling.density >= threshold
+    if (sibling.tag, sibling.style, sibling.is_content) != (node.tag, node.style, node.is_content):
+        return False
+    # Unnamed boxes are all of one make, so one of them must also come near the density of the part beside it.
+    return node.tag == "section" or bool(node.style) or sibling.density >= max(threshold, node.density / 2)
 
 
-def _blocks(part: Node, path: list[Node], threshold: float) -> Iterator[str]:
+def _blocks(part: Node, certain: set[Node], threshold: float) -> Iterator[str]:
     """The raw text of each block. In the stack, ``None`` stands for the end of a block."""
     pieces, stack = [], [None, part]
     while stack:
@@ -145,7 +130,7 @@ def _blocks(part: Node, path: list[Node], threshold: float) -> Iterator[str]:
             pieces = []
         elif isinstance(item, str):
             pieces.append(item)
-        elif _is_link_list(item, threshold) and item not in path:
+        elif _is_link_list(item, threshold) and item not in certain:
             stack.append(None)
         elif item.tag in BLOCKS or item.tag == "br":
             stack += [None, *reversed(item.children), None]

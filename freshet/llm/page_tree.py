@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -51,6 +52,7 @@ class Node:
     is_comments: bool = False
     is_content: bool = False
     is_hidden: bool = False
+    is_in_title: bool = False
     children: "list[Node | str]" = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -59,6 +61,12 @@ class Node:
     density: float = 0.0
     density_sum: float = 0.0
 
+    def path_to_body(self) -> Iterator["Node"]:
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
 
 def parse_page(html: str) -> list[Node]:
     """All visible elements in page order, the body first. Broken markup is mended as browsers commonly do."""
@@ -73,6 +81,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self._current = Node("body")
         self._open = Counter()
+        self._title = ""
         self.nodes = [self._current]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,6 +115,10 @@ class _TreeBuilder(HTMLParser):
         node.chars += chars
         if self._open.get("a"):
             node.link_chars += chars
+        if node.tag == "title":
+            self._title = self._title or data
+        elif chars and (self._open.get("h1") or self._open.get("h2")):
+            node.is_in_title = data.strip() in self._title
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Some Python versions reject an unknown ``<![...``; browsers take it for a comment."""

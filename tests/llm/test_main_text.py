@@ -22,6 +22,13 @@ LAYOUTS = {
     "longer comments": f'<div class="post">{ARTICLE}</div><div id="comments">{COMMENTS}</div>',
     "inner furniture": f'<main>{ARTICLE}<div class="ad-box">Buy</div><ul>{LINKS}</ul><form>Mail<input></form></main>',
     "wrapped in a form": f'<form><div class="has-sidebar">{ARTICLE}</div><aside>{prose(3, 30)}</aside></form>',
+    "unnamed comments": f"<div>{ARTICLE}</div><div><h3>{prose(4, 2)}</h3>{COMMENTS}</div>",
+    "comments within": f"<article>{ARTICLE}<div><h2>2 Comments</h2><p>{prose(4, 200)}</p></div></article>",
+    "comments as articles": f"<article>{ARTICLE}<article><p>{prose(4, 20)}</p></article></article>",
+    "unnamed advert and notice": f'<div>{ARTICLE}<div class="x7">Try <a href="/">it</a></div><div>© 2024</div></div>',
+    "longer unnamed sidebar": f'<div class="a">{ARTICLE}</div><div class="b"><p>{prose(4, 150)}</p></div>',
+    "headline in a header": "<div><header>" + ARTICLE.replace("</h1>", "</h1></header>") + "</div>",
+    "headline in a box": '<div><div>{}</h1></div><div class="x">{}</div></div>'.format(*ARTICLE.split("</h1>")),
     "unseen parts": f'<title>T</title><script>"</p>"</script><div>{ARTICLE}<p hidden>No</p><!-- no --></div>',
 }
 
@@ -36,6 +43,15 @@ def test_references_white_space_inline_markup_and_unclosed_tags():
     assert main_text(page) == "Fish & chips! Bold link\n<p>\none\ntwo"
 
 
+def test_parts_of_an_article_that_resemble_comments_or_adverts_stay():
+    terms = "<ul><li><b>One:</b> first<li><b>Two:</b> second</ul>"
+    sections = "".join(f'<section><h2 class="t">Part {n}</h2><p>See <a href=x>this</a>.</p></section>' for n in (1, 2))
+    kept = ["One: first", "Two: second", "Part 1", "See this.", "Part 2", "See this.", "Ends in a link"]
+    page = f"<div>{ARTICLE}{terms}<div>{sections}</div><p>Ends in <a href=x>a link</a></p></div>"
+    assert main_text(page).split("\n") == BLOCKS + kept
+    assert main_text(f"<h1>A thread</h1><div>{COMMENTS}</div>").count("reader") == 5
+
+
 def test_density_follows_the_formula_and_falls_with_links():
     base = math.log(200 / 180 * 20 + 0.25 * 200 + math.e)
     assert composite_density(200, 20, 4, 2, 0.25) == pytest.approx(50 * math.log(10 * 2, base))
