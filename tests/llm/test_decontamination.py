@@ -57,8 +57,8 @@ def test_an_item_in_most_documents_is_still_found_and_odd_rows_stay(spark):
     clean = [(None, prose(1, 40)), (1, None), (2, ""), (3, "yes"), (3, "yes")]
     leaking = [(number, f"{prose(number, 20)} {ITEMS[0]}") for number in range(10, 60)]
     docs = frame(spark, f"{DOCS}, leaks int, item_id int", [(*row, 7, None) for row in clean + leaking])
-    benchmark = frame(spark, BENCHMARK, [(None, ITEMS[0]), (1, None), (2, ""), (3, "yes"), (4, ITEMS[1]), (4, ITEMS[1])])
-    assert rows_of(decontaminate(docs, benchmark)) == [(*row, 7, None) for row in clean]
+    items = [(None, ITEMS[0]), (1, None), (2, ""), (3, "yes"), (4, ITEMS[1]), (4, ITEMS[1])]
+    assert rows_of(decontaminate(docs, frame(spark, BENCHMARK, items))) == [(*row, 7, None) for row in clean]
 
 
 def test_of_equal_items_and_passages_the_first_counts(spark):

@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import cycle
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ def test_the_job_takes_each_target_and_no_document_more_than_twice(spark):
 
 
 def test_blocks_hold_the_planned_words_whatever_the_partitioning(spark, large_table_plans):
-    rows = [numbered(own, 1 + own % 23, "hot" if own % 3 else None) for own in range(200)] + [numbered(200, 999, "long")]
+    rows = [numbered(own, 1 + own % 23, "hot" if own % 3 else None) for own in range(200)]
+    rows.append(numbered(200, 999, "long"))
     recipe = Recipe({"hot": 1, None: 1, "long": 1}, volume=1.2, block_words=16, shard_blocks=32)
     docs = frame(spark, DOCS, rows)
     blocks, planned = rows_of(Mix(docs, recipe).blocks()), {}
@@ -57,6 +59,14 @@ def test_blocks_hold_the_planned_words_whatever_the_partitioning(spark, large_ta
     assert all(len({block[2] for block in blocks if block[0] == shard}) == 3 for shard in range(len(blocks) // 32))
 
 
+def test_a_sources_count_per_shard_varies_like_a_multinomial_draw(spark):
+    docs = frame(spark, DOCS, [numbered(1, 30_000, "a"), numbered(2, 30_000, "b")])
+    drawn = Mix(docs, Recipe({"a": 3, "b": 1}, block_words=1, shard_blocks=60)).shard_counts()
+    counts = [count for _, source, count in rows_of(drawn) if source == "a"]
+    assert (len(counts), np.mean(counts)) == (1000, 45)
+    assert np.var(counts) == pytest.approx(60 * 0.75 * 0.25, rel=0.15)
+
+
 def test_each_key_names_another_permutation_of_any_size(spark):
     places = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS place")
     moved = rows_of(places.select("*", *[permuted(places.place, places.size, F.lit(key)) for key in (1, 2)]))

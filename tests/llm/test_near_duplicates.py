@@ -22,7 +22,8 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
         for a, b in combinations(range(len(sets)), 2)
         if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     ]
-    return [(own, len(sets[own]), first, own == first) for own, first in smallest_linked(range(len(sets)), links).items()]
+    firsts = smallest_linked(range(len(sets)), links)
+    return [(own, len(sets[own]), first, own == first) for own, first in firsts.items()]
 
 
 def test_the_job_equals_a_comparison_of_all_pairs(spark):

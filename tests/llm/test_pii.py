@@ -36,12 +36,12 @@ def plain_matches(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found) % 10 == 0),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, valid in rules for hit in re.finditer(pattern, text) if valid(hit[0])]
+    return [(kind, *hit.span()) for kind, form, valid in rules for hit in re.finditer(form, text) if valid(hit[0])]
 
 
 def test_the_fast_patterns_equal_the_plain_ones():
     chance = random.Random(0)
-    pieces = ["a", "@", ".", "b.c", "+", "1", "25", "256", "0.", "7.7", "-", " ", "(", "é", "_", "4111 1111", "11111111"]
+    pieces = [*"a@.", "b.c", *"+1", "25", "256", "0.", "7.7", *"- (é_", "4111 1111", "11111111"]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(3000)]
     expected = [(row, *span) for row, text in enumerate(texts) for span in plain_matches(text)]
     assert {span[1] for span in expected} == {"email", "ip", "card", "phone"}
@@ -65,7 +65,7 @@ def test_viterbi_and_forward_backward_equal_an_enumeration_of_all_paths():
     best, marginals = [], []
     for own in np.split(emissions, lengths.cumsum()[:-1]):
         paths = np.array(list(product(range(3), repeat=len(own))), int)
-        scores = [own[np.arange(len(own)), path].sum() + sum(map(moves.item, pairwise([0, *path, 0]))) for path in paths]
+        scores = [own[range(len(own)), path].sum() + sum(map(moves.item, pairwise([0, *path, 0]))) for path in paths]
         best += paths[np.argmax(scores)].tolist()
         marginals += [np.bincount(labels, np.exp(scores)) / np.exp(scores).sum() for labels in paths.T]
     assert viterbi(emissions, moves, lengths).tolist() == best
