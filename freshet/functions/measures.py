@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from freshet.functions.reuse import reusable
 from freshet.schemas import AVERAGE, TOTAL
 
 
+@reusable
 def total(value: Column | str) -> Column:
     """The exact sum of the non-null values, null if there are none."""
     return F.sum(value).cast(TOTAL)
 
 
+@reusable
 def rounded_mean(value: Column | str) -> Column:
     """The mean of two-place decimals, rounded once, half away from zero.
 
@@ -26,6 +29,7 @@ def largest_first(amount: str, tie_break: str) -> list[Column]:
     return [F.isnull(amount), F.negative(amount), F.col(tie_break)]
 
 
+@reusable
 def leader(candidate: str, amount: str) -> Column:
     """Aggregate: ``struct(candidate, amount)`` of the non-null candidate that ``largest_first`` puts first."""
     place = F.when(F.isnotnull(candidate), F.struct(*largest_first(amount, candidate)))

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from freshet.functions.reuse import reusable
+
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
 
@@ -16,6 +18,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+@reusable
 def present(*columns: Column | str) -> Column:
     """True if none of ``columns`` is null."""
     return all_of(F.isnotnull(column) for column in columns)
@@ -31,6 +34,7 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+@reusable
 def op_is(*ops: str) -> Column:
     """True for change log rows whose ``op`` is exactly one of ``ops``."""
     return F.col("op").isin(*ops)

@@ -6,6 +6,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from freshet.functions.reuse import reusable
+
 FIVE_SECONDS = timedelta(seconds=5)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -33,6 +35,7 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+@reusable
 def processing_time() -> Column:
     """When the query runs, to the millisecond."""
     return F.date_trunc("millisecond", F.current_timestamp())
@@ -43,6 +46,7 @@ def shifted(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+@reusable
 def window_start(time: Column | str, size: timedelta) -> Column:
     """The start of the epoch-aligned tumbling window ``[start, start + size)`` that holds ``time``."""
     if size <= timedelta(0):
@@ -51,6 +55,7 @@ def window_start(time: Column | str, size: timedelta) -> Column:
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(size))))
 
 
+@reusable
 def utc_date(time: Column | str) -> Column:
     """The UTC date of ``time``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
@@ -73,11 +78,13 @@ def on_dates(time: str, days: Collection[date]) -> Column:
     return ranges[0] if ranges else F.lit(False)
 
 
+@reusable
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of ``time``, 0 to 23."""
     return F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), F.lit(24)).cast("int")
 
 
+@reusable
 def utc_text(time: Column | str) -> Column:
     """``time`` as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC."""
     wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

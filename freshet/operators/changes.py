@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.predicates import DELETE, INSERT, UPDATE
+from freshet.functions.reuse import named
 from freshet.operators.ordered import previous_row, scan_in_order
 from freshet.storage.workspace import pin
 
@@ -31,16 +32,15 @@ def added(rows: DataFrame) -> DataFrame:
 
 def retracted(weighted: DataFrame) -> DataFrame:
     """The weighted changes that undo ``weighted``."""
-    return weighted.withColumn(WEIGHT, F.negative(WEIGHT))
+    return weighted.withColumn(WEIGHT, F.expr(f"-{WEIGHT}"))
 
 
 def consolidate(weighted: DataFrame, audit: str | None = None) -> DataFrame:
     """Let additions (+1) and retractions (-1) of equal rows cancel. The newest ``audit`` time stays."""
-    compared = [name for name in weighted.columns if name not in (WEIGHT, audit)]
-    aggregates = [F.sum(WEIGHT).cast("int").alias(WEIGHT)]
-    if audit in weighted.columns:
-        aggregates.append(F.max(audit).alias(audit))
-    return weighted.groupBy(*compared).agg(*aggregates).where(F.col(WEIGHT) != 0)
+    columns = weighted.columns
+    compared = [named(name) for name in columns if name not in (WEIGHT, audit)]
+    newest = [F.expr(f"max(`{audit}`) AS `{audit}`")] if audit in columns else []
+    return weighted.groupBy(*compared).agg(F.expr(f"int(sum({WEIGHT})) AS {WEIGHT}"), *newest).where(f"{WEIGHT} <> 0")
 
 
 def row_images(table: DataFrame, writes: DataFrame, key: Sequence[str], order: str) -> DataFrame:

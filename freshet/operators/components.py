@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import lookup_join
-from freshet.storage.workspace import is_small, materialize, pin
+from freshet.storage.workspace import is_small, materialize, pin, result_of
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,6 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     its neighbourhood with the least hash. That removes a constant share of the nodes whatever the
     graph's shape, so even long chains need only a logarithmic number of ever smaller passes.
     """
+    return result_of(lambda: _contracted(links))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     edges = materialize(_distinct_edges(links))
     while not passes or not edges.isEmpty():
@@ -27,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Compose from the last pass backwards, so that the nodes of a large pass are shuffled only once.
     later: list[DataFrame] = []
     for merges in reversed(passes[1:]):
-        later = [merges, *later] if is_small(merges) else [_followed_through(merges, later)]
+        later = [merges, *later] if is_small(merges) else [materialize(_followed_through(merges, later))]
     return _followed_through(passes[0], later)
 
 
@@ -47,7 +51,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _followed_through(merges: DataFrame, later: list[DataFrame]) -> DataFrame:
     for further in later:
         merges = _relabel(merges, "component", further, spread_by="node")
-    return materialize(merges)
+    return merges
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:

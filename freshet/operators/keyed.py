@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.predicates import DELETE, INSERT, UPDATE, holds, op_is
+from freshet.functions.reuse import named
 from freshet.operators.ordered import row_number, scan_in_order
 
 
@@ -101,6 +102,6 @@ def first_deliveries(batch: DataFrame, seen: DataFrame, position: str) -> DataFr
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in key])
+    values = F.struct(*[named(name) for name in rows.columns if name not in key])
     restored = [f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns]
-    return rows.groupBy(*key).agg(choose(values).alias("_row")).selectExpr(*restored)
+    return rows.groupBy(*map(named, key)).agg(choose(values).alias("_row")).selectExpr(*restored)

@@ -69,10 +69,10 @@ def warehouse_daily_rebuild(
         with scratch_scope():
             target.insert(spec, compute())
 
-    # Each stage's keys are checked while the next one is written.
+    # Each stage's keys are checked while the next one is written. The detail has the raw readings' keys, row for row.
     checks = []
     for stage in stages:
         side_by_side(spark, *[partial(load, spec, compute) for spec, compute in stage.items()], *checks)
-        checks = [partial(require_valid_key, table(spec), spec) for spec in stage]
+        checks = [partial(require_valid_key, table(spec), spec) for spec in stage if spec is not RAW_READINGS]
     side_by_side(spark, *checks)
     return table(DASHBOARD)

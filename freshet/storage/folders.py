@@ -82,9 +82,6 @@ class Folder:
     def modified_at(self, name: str) -> float:
         return self._fs.getFileStatus(self._entry(name)).getModificationTime() / 1000
 
-    def read_json(self, name: str) -> Any:
-        return json.loads(self.read_bytes(name))
-
     def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._entry(name))
         try:

@@ -50,7 +50,8 @@ def dashboard_drilldown(spark: SparkSession, data_dir: str, root: str | None = N
     page = materialize(newest.select(*GROUP, "total_consumption", F.col("region_name").alias("counted_name")))
     groups = Probe(page.select(GROUP), "stat_date")
     nearby = groups.nearby(warehouse.detail.read(), "consumption_date", micros(warehouse.window))
-    detail = materialize(lookup_join(layers.in_windows(nearby, warehouse.window), page, GROUP, "consumption_id", "inner"))
+    windowed = layers.in_windows(nearby, warehouse.window)
+    detail = materialize(lookup_join(windowed, page, GROUP, "consumption_id", "inner"))
     ranks = groups.matching(warehouse.ranking.read()).select(*GROUP, "user_id", "ranking")
     remarks = warehouse.readings.lookup(warehouse.readings.probe(detail), columns=["remark"])
     return lookup_join(detail, ranks, [*GROUP, "user_id"], "consumption_id").join(remarks, "consumption_id").selectExpr(

@@ -119,9 +119,8 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object], log_folder:
     log_folder.mkdir(parents=True)
     jvm, context = spark._jvm, spark._jsc.sc()
     options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), options, context.hadoopConfiguration()
-    )
+    place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, options, context.hadoopConfiguration())
     listener.start()
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(listener)
