@@ -66,11 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
-def result_of(compute: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize`` what ``compute`` returns, and remove what it materialized on the way."""
+def result_of(compute: Callable[[], DataFrame], write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """``write`` what ``compute`` returns, and remove what it materialized on the way."""
     caller = copy_context()
     with scratch_scope():
-        return caller.run(materialize, compute())
+        return caller.run(write, compute())
 
 
 @contextmanager

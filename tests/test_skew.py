@@ -117,6 +117,12 @@ def test_top_k_per_group_is_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan.split("Exchange")[-1]
 
 
+def test_a_long_top_list_is_first_cut_in_salted_parts(spark):
+    best = top_per_group(spark.range(30_000).withColumn("group", F.lit(0)), ["group"], [F.desc("id")], 1500)
+    assert "xxhash64" in plan_of(best)
+    assert rows_of(best.select("ranking", "id")) == [(place, 30_000 - place) for place in range(1, 1501)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in range(1001, 1100)], (-7, -7), (1000, 1001)]
