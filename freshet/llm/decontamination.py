@@ -93,6 +93,7 @@ def find_leaks(
     passage's ``first_word`` and ``last_word``, counted from 0. The best score comes first, then the smallest id;
     of equally good passages the first counts. Whole texts are searched, and each row is judged alone. Null and
     empty texts, on either side, match nothing. Items with the same text count once, under their smallest id.
+    Repeated rows and other columns pass through. No rows give no rows, and no items give no leaks.
 
     At most ``index_bytes`` of benchmark text, and one more item, are collected and broadcast at a time. A larger
     benchmark takes further passes over the corpus.

@@ -57,7 +57,7 @@ def scan_licenses(
     their labels. ``labels`` adds, for each family of templates, the one that the text contains best; ties go to the
     larger overlap and then to the first label. Both are sorted arrays. ``score`` is the best containment, which is 1
     for a phrase and 0 without any label. Whole texts are scanned, and a null text is an empty one. Each row is
-    judged alone, whatever its id. Other columns are ignored.
+    judged alone, even if its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
     scanned = _scan(docs, templates, phrases, id_column, text_column)
     standing = F.struct(-F.col("containment"), -F.col("overlap"), "label")

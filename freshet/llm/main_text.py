@@ -30,7 +30,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", output_column
 
     Character references are decoded, and white space within a block becomes one space. Each row is judged alone,
     by its whole page, however long or deeply nested. A page that is null, empty or all furniture gives the empty
-    text. Of equally dense elements, the first is the core. Nothing is shuffled.
+    text. Of equally dense elements, the first is the core. Nothing is shuffled: repeated rows and other columns pass
+    through, and no rows give no rows.
     """
     extract = text_function(lambda batch: pa.array(map(main_text, batch.to_pylist()), pa.string()), "string")
     return pages.withColumn(output_column, extract(html_column))

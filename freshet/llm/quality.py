@@ -107,7 +107,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score`` to rows ``with_statistics``, replacing a column so named: the probability of label 1.
 
-    Each row is judged alone, and every one gets a score from 0 to 1, empty texts too.
+    Each row is judged alone, and every one gets a score from 0 to 1, empty texts too. Equal texts tie. Repeated
+    rows and other columns pass through, and no rows give no rows.
     """
 
     @F.arrow_udf("double")

@@ -1,13 +1,12 @@
 """Intermediate tables in the shared folder, for operators whose shuffles are as large as the corpus."""
 
-import contextvars
 import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from freshet.session import default_settings
-from freshet.storage.workspace import materialize, scratch_scope
+from freshet.storage.workspace import materialize, result_of
 
 _SPARING_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -27,8 +26,6 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
 
     @functools.wraps(operator)
     def run(*args, **kwargs) -> DataFrame:
-        caller = contextvars.copy_context()
-        with scratch_scope():
-            return caller.run(stage, operator(*args, **kwargs))
+        return result_of(functools.partial(operator, *args, **kwargs), stage)
 
     return run

@@ -1,8 +1,25 @@
+import re
+
 import pytest
 
+from freshet.llm import staging
 from freshet.llm.shipping import ship_library
+from freshet.storage.workspace import materialize
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="package", autouse=True)
 def library_on_executors(spark):
     ship_library(spark)
+
+
+@pytest.fixture
+def without_python(monkeypatch):
+    """Fails if a staged table needs Python on the executors or a cross join. Returns that check for results."""
+
+    def checked(rows):
+        assert not re.search("EvalPython|InArrow|InPandas|ExistingRDD|Cartesian|NestedLoop", plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(staging, "materialize", lambda rows: materialize(checked(rows)))
+    return checked

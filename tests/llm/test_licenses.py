@@ -13,9 +13,9 @@ DOCS = "doc_id bigint, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def test_the_job_counts_every_phrase_and_keeps_its_label(spark):
+def test_the_job_counts_every_phrase_and_keeps_its_label(spark, without_python):
     texts = {row["doc_id"]: row["text"] for row in shared_rows("sf0.01", "documents")}
-    rows = queries.document_licenses(spark, shared_tables("sf0.01")).collect()
+    rows = without_python(queries.document_licenses(spark, shared_tables("sf0.01"))).collect()
     assert len(rows) == len(texts) and any(row.labels != row.base_labels for row in rows)
     for row in rows:
         words = lower_words(texts[row.doc_id], WORD)

@@ -43,12 +43,12 @@ def test_the_job_takes_each_target_and_no_document_more_than_twice(spark):
     assert taken == pytest.approx(targets, abs=0.5)
 
 
-def test_blocks_hold_the_planned_words_whatever_the_partitioning(spark, large_table_plans):
+def test_blocks_hold_the_planned_words_whatever_the_partitioning(spark, large_table_plans, without_python):
     rows = [numbered(own, 1 + own % 23, "hot" if own % 3 else None) for own in range(200)]
     rows.append(numbered(200, 999, "long"))
     recipe = Recipe({"hot": 1, None: 1, "long": 1}, volume=1.2, block_words=16, shard_blocks=32)
     docs = frame(spark, DOCS, rows)
-    blocks, planned = rows_of(Mix(docs, recipe).blocks()), {}
+    blocks, planned = rows_of(without_python(Mix(docs, recipe).blocks())), {}
     for shard, slot, _, doc_id, first, words in rows_of(Mix(docs.repartition(5), recipe).spans()):
         planned.setdefault((shard, slot), []).extend(f"{doc_id}:{first + place}" for place in range(words))
 
