@@ -18,14 +18,19 @@ MAX_TRANSITION = 1.5
 
 @dataclass(frozen=True)
 class ChainModel:
-    """``weights[feature, label]`` and ``transitions[label, next label]``."""
+    """``weights[feature, label]`` and ``transitions[label, next label]``.
+
+    Few of all hashed features occur in training, so a fitted model has their ``numbers``; the others share one.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
+    numbers: np.ndarray | None = None
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
         """The score of each label (columns) for each row of ``features``."""
-        return sum(self.weights.take(column, axis=0) for column in features.T)
+        numbered = features if self.numbers is None else self.numbers.take(features)
+        return sum(self.weights.take(column, axis=0) for column in numbered.T)
 
     def best_labels(self, features: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The likeliest labelling of sequences whose tokens have the given ``rows`` of ``features``.
@@ -110,9 +115,9 @@ def fit_chain(
         parameters -= step * velocity
         np.clip(model.transitions, -MAX_TRANSITION, MAX_TRANSITION, out=model.transitions)
 
-    weights = np.zeros((1 << FEATURE_BITS, label_count), np.float32)
-    weights[used] = model.weights
-    return ChainModel(weights, model.transitions.copy())
+    numbers = np.zeros(1 << FEATURE_BITS, np.int32)
+    numbers[used] = np.arange(len(used)) + 1
+    return ChainModel(np.insert(model.weights, 0, 0, axis=0), model.transitions.copy(), numbers)
 
 
 def _steps(lengths: np.ndarray) -> list[np.ndarray]:

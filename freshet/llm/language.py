@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.arrays import factorize, find, offsets_of, run_sums
+from freshet.llm.fitting import fit_groups
 from freshet.llm.staging import stage
 from freshet.llm.text import SPACE, byte_table, folded_bytes, portions, text_function, valid_text
 from freshet.operators.joins import lookup_join
@@ -126,13 +127,12 @@ def train_language_model(
         rows = dict(sizes.select("lang", "rows").collect())
         sample = _sample(labelled, sizes, sample_bytes / max(len(rows), 1))
         counted = sample.mapInArrow(partial(_count_grams, order), "lang string, gram bigint, count bigint")
-        counts = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")).toArrow()
+        counts = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+        trees = fit_groups(counts, "lang", partial(_grow_tree, order))
 
-    languages = tuple(sorted(counts["lang"].unique().to_pylist()))
-    by_language = [counts.filter(pc.field("lang") == language) for language in languages]
-    trees = tuple(ContextTree.grow(own["gram"].to_numpy(), own["count"].to_numpy(), order) for own in by_language)
+    languages = tuple(sorted(trees))
     documents = np.array([rows[language] for language in languages])
-    return LanguageModel(order, languages, trees, np.log2(documents.sum() / documents))
+    return LanguageModel(order, languages, tuple(map(trees.get, languages)), np.log2(documents.sum() / documents))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -183,6 +183,10 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
 
+def _grow_tree(order: int, counts: pa.Table) -> ContextTree:
+    return ContextTree.grow(counts["gram"].to_numpy(), counts["count"].to_numpy(), order)
+
+
 def _guess(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     result_type = f"struct<{', '.join(f'{name}: {sql_type}' for name, sql_type in _GUESS.items())}>"
     if not model.languages:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.arrays import offsets_of
 from freshet.llm.crf import OUTSIDE, ChainModel, fit_chain
+from freshet.llm.fitting import fit_groups
 from freshet.llm.pii_patterns import PATTERNS, pattern_spans
 from freshet.llm.text import text_function, valid_text
 from freshet.llm.word_shapes import Tokens
@@ -46,31 +47,14 @@ class Tagger:
 def train_tagger(examples: DataFrame, max_examples: int = 5000, max_example_chars: int = 2000) -> Tagger:
     """Fit a tagger to rows of ``text`` and ``spans``: structs of ``kind``, ``start`` and ``end`` in code points.
 
-    The fit is local. It takes the first ``max_examples`` rows by hash among those of at most ``max_example_chars``.
-    Rows with a null text or null spans, and spans with a null field, are ignored. Without any span, the tagger
-    finds nothing.
+    The fit is one task. It takes the first ``max_examples`` rows by hash among those of at most
+    ``max_example_chars``. Rows with a null text or null spans, and spans with a null field, are ignored. Without any
+    span, the tagger finds nothing.
     """
     usable = examples.where((F.length("text") <= max_example_chars) & F.col("spans").isNotNull())
     usable = usable.select(valid_text("text").alias("text"), "spans")
-    sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
-    spans = [
-        (row, span["kind"], span["start"], span["end"])
-        for row, own in enumerate(sample["spans"].to_pylist())
-        for span in own
-        if span and None not in span.values()
-    ]
-    kinds = tuple(sorted({kind for _, kind, _, _ in spans}))
-
-    tokens = Tokens(sample["text"].combine_chunks())
-    everything, offsets = np.arange(len(tokens.starts)), offsets_of(tokens.lengths)
-    _, starts, ends = tokens.locate(everything, everything)
-    labels = np.full(len(everything), OUTSIDE)
-    for row, kind, start, end in spans:
-        own = everything[offsets[row] : offsets[row + 1]]
-        covered = own[(starts[own] < end) & (ends[own] > start)]
-        labels[covered] = 2 * kinds.index(kind) + 2
-        labels[covered[:1]] -= 1
-    return Tagger(kinds, fit_chain(*tokens.features(), labels, tokens.lengths, 2 * len(kinds) + 1))
+    sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).withColumn("sample", F.lit(0))
+    return fit_groups(sample, "sample", _fit).get(0) or _fit(sample.toArrow())
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
@@ -100,6 +84,28 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "text
     return docs.withColumn(text_column, F.coalesce(text_function(changed_texts, "string")(text_column), text_column))
 
 
+def _fit(sample: pa.Table) -> Tagger:
+    sample = sample.sort_by("text")
+    spans = [
+        (row, span["kind"], span["start"], span["end"])
+        for row, own in enumerate(sample["spans"].to_pylist())
+        for span in own
+        if span and None not in span.values()
+    ]
+    kinds = tuple(sorted({kind for _, kind, _, _ in spans}))
+
+    tokens = Tokens(sample["text"].combine_chunks())
+    everything, offsets = np.arange(len(tokens.starts)), offsets_of(tokens.lengths)
+    _, starts, ends = tokens.locate(everything, everything)
+    labels = np.full(len(everything), OUTSIDE)
+    for row, kind, start, end in spans:
+        own = everything[offsets[row] : offsets[row + 1]]
+        covered = own[(starts[own] < end) & (ends[own] > start)]
+        labels[covered] = 2 * kinds.index(kind) + 2
+        labels[covered[:1]] -= 1
+    return Tagger(kinds, fit_chain(*tokens.features(), labels, tokens.lengths, 2 * len(kinds) + 1))
+
+
 def _all_spans(tagger: Tagger, texts: pa.Array) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     matched: dict[int, set[int]] = {}

@@ -31,7 +31,10 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[rows]) for rows in portions(texts, portion_bytes)])
+        results = pa.concat_arrays([work(texts[rows]) for rows in portions(texts, portion_bytes)])
+        # Workers outlive their tasks, and Arrow would keep their largest working set for good.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return lambda column: in_portions(valid_text(column))
 
