@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from freshet.llm.arrays import as_lists, run_sums
 from freshet.llm.staging import keeps_only_its_result, stage
 from freshet.llm.text import Words, portions, valid_text
+from freshet.llm.varints import pack, unpack
 from freshet.session import shuffle_partitions
 
 BLOCK_BYTES = 3 << 20
 PARTITION_NGRAMS = 500_000
-_RUNS = "partition int, block bigint, ngrams array<bigint>, counts array<bigint>"
+_RUNS = "partition int, block bigint, ngrams array<bigint>, counts binary"
 
 
 @keeps_only_its_result
@@ -76,8 +77,8 @@ def backoff_scores(
         runs = _exploded(blocks, n, partitions)
         if counts is not None:
             table = counts.where(F.col("n") == n).mapInArrow(partial(_table_runs, partitions), _RUNS)
-            runs = runs.withColumn("counts", F.array_repeat(F.lit(0).cast("bigint"), F.size("ngrams"))).union(table)
-        joined = runs.groupBy("partition").applyInArrow(_join, "partition int, block bigint, counts array<bigint>")
+            runs = runs.withColumn("counts", F.repeat(F.lit("\0"), F.size("ngrams")).cast("binary")).union(table)
+        joined = runs.groupBy("partition").applyInArrow(_join, "partition int, block bigint, counts binary")
         # One length at a time, so that only one shuffle of n-grams is on disk.
         return stage(joined).withColumn("n", F.lit(n))
 
@@ -139,7 +140,7 @@ def _words(blocks: pa.RecordBatch | pa.Table, row: int) -> Words:
 def _runs(ngrams: np.ndarray, counts: np.ndarray, block: pa.Scalar, partitions: int) -> pa.RecordBatch:
     """Sorted n-grams as a row per partition. Partitions are ranges of hashes, so their order is that of the n-grams."""
     numbers, sizes = np.unique(((ngrams >> 32) * partitions >> 32).astype(np.int32), return_counts=True)
-    lists = {"ngrams": as_lists(ngrams.view(np.int64), sizes), "counts": as_lists(counts, sizes)}
+    lists = {"ngrams": as_lists(ngrams.view(np.int64), sizes), "counts": pack(counts, sizes)}
     return pa.record_batch({"partition": numbers, "block": pa.repeat(block, len(numbers)), **lists})
 
 
@@ -154,7 +155,7 @@ def _summed(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A partition's count table, and the place in it of each n-gram of ``runs``."""
     ngrams, places = np.unique(pc.list_flatten(runs["ngrams"]).to_numpy().view(np.uint64), return_inverse=True)
     counts = np.zeros(len(ngrams), np.int64)
-    np.add.at(counts, places, pc.list_flatten(runs["counts"]).to_numpy())
+    np.add.at(counts, places, unpack(runs["counts"]))
     return ngrams.view(np.int64), counts, places
 
 
@@ -166,7 +167,7 @@ def _count_table(runs: pa.Table) -> pa.Table:
 def _join(runs: pa.Table) -> pa.Table:
     """Answer each block's run with the partition's counts of its n-grams."""
     _, counts, places = _summed(runs)
-    found = as_lists(counts[places], pc.list_value_length(runs["ngrams"]).to_numpy())
+    found = pack(counts[places], pc.list_value_length(runs["ngrams"]).to_numpy())
     return runs.select(["partition", "block"]).append_column("counts", found).filter(pc.is_valid(runs["block"]))
 
 
@@ -176,7 +177,7 @@ def _score_block(
     words = _words(block, 0)
     for n in range(1, order + 1):
         answers = found.filter(pc.equal(found["n"], n)).sort_by("partition")
-        counts = _counts_by_word(words, n, pc.list_flatten(answers["counts"]).to_numpy(), leave_own_out)
+        counts = _counts_by_word(words, n, unpack(answers["counts"]), leave_own_out)
         if n == 1:
             unknown = counts == 0
             corpus_words = np.maximum(counted_words - words.lengths * leave_own_out, 1)

@@ -1,10 +1,13 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from freshet.llm import queries, queries_sql
 from freshet.llm.backoff import backoff_scores, count_ngrams
+from freshet.llm.varints import pack, unpack
 from tests.llm.texts import lower_words, prose
 from tests.support import assert_matches_sql, frame, rows_of, shared_tables
 
@@ -53,3 +56,10 @@ def test_stored_counts_score_another_corpus(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert rows_of(backoff_scores(frame(spark, DOCS, rows))) == [(1, 0, 0, 0, None)] * len(rows)
+
+
+def test_counts_of_any_size_survive_packing():
+    counts = np.array([0, 1, 127, 128, 16_383, 16_384, 2**40, 2**63 - 1])
+    runs = pack(counts, np.array([3, 0, 5]))
+    assert [len(run) for run in runs.to_pylist()] == [3, 0, 22]
+    assert np.array_equal(unpack(pa.chunked_array([runs[2:], runs[:2]])), np.roll(counts, -3))
