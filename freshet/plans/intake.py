@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators.joins import lookup_join
 from freshet.operators.keyed import with_serial_ids
-from freshet.schemas import MESSAGES, READINGS, UPLOADS, USERS
+from freshet.schemas import MESSAGES, READINGS, UPLOADS, USERS, TableSpec
 from freshet.sinks.quarantine import Quarantine
 from freshet.sources import synthetic
 from freshet.sources.cdc import change_elements, decode_changes, observed_columns
@@ -23,6 +23,14 @@ LOG = logging.getLogger(__name__)
 LOAD_TEST_END = datetime(2024, 3, 11)
 
 
+class _LoadedReadings(VersionedTable):
+    """The stored readings. An uploaded one keeps its ``line_id`` in the files, where other readers ignore it."""
+
+    @property
+    def stored_spec(self) -> TableSpec:
+        return self.spec.with_types({"line_id": "bigint"})
+
+
 def cdc_decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed change log of readings in the raw messages, ordered by ``lsn`` and ``change_index``."""
     decoded = decode_changes(change_elements(read_table(spark, data_dir, MESSAGES)), READINGS)
@@ -67,21 +75,24 @@ def reading_bulk_load(spark: SparkSession, data_dir: str, root: str | None = Non
 
     The stored table starts as a copy of the snapshot. Lines that are malformed or name an unknown user
     are quarantined. The rows are added last and in one commit, whose notes hold both counts, so a
-    failed load adds none.
+    failed load adds none. A line that is stored already is skipped, so a load can be retried, or repeated as
+    more lines come, until another job rewrites the table.
     """
     root = job_root(spark, root, "bulk_load")
-    stored = VersionedTable(spark, root, READINGS)
+    stored, uploads = _LoadedReadings(spark, root, READINGS), read_table(spark, data_dir, UPLOADS)
     if stored.version < 0:
-        stored.append(read_table(spark, data_dir, READINGS))
+        stored.append(read_table(spark, data_dir, READINGS).withColumn("line_id", F.lit(None)))
+    else:
+        uploads = uploads.join(stored.read().select("line_id").dropna(), "line_id", "left_anti")
     with scratch_scope():
-        lines = materialize(_check_users(conform_uploads(spark, data_dir), read_table(spark, data_dir, USERS)))
+        lines = materialize(_check_users(parse_uploads(uploads), read_table(spark, data_dir, USERS)))
         accepted = F.col("status") == OK
         rejects = lines.where(~accepted).withColumnRenamed("status", "reason")
         rejected = rejected_lines(spark, root).set_aside(rejects)
         numbered = with_serial_ids(lines.where(accepted), stored.read(), "consumption_id", order="line_id")
         load = stored.append(numbered, rejected=rejected)
     LOG.info("loaded %d readings and rejected %d lines", load.added_rows, rejected)
-    return stored.changes(load.version - 1, load.version)
+    return stored.changes(load.version - 1, load.version).select(READINGS.columns)
 
 
 def synthetic_readings(

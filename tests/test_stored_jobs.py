@@ -133,6 +133,17 @@ def test_a_bulk_load_appends_good_lines_and_sets_the_others_aside(spark, uploads
     assert (stored.commit().added_rows, stored.commit().notes["rejected"]) == (2, 2)
 
 
+def test_a_repeated_bulk_load_adds_only_the_lines_that_are_not_stored_yet(spark, uploads, data, root):
+    intake.reading_bulk_load(spark, uploads, root)
+    assert intake.reading_bulk_load(spark, uploads, root).count() == 0
+    deliver(data, UPLOADS, [{"line_id": 4, "received_at": at(0), "line_text": ",,,,,,first"}])
+    added = intake.reading_bulk_load(spark, uploads, root)
+    assert added.columns == list(READINGS.columns)
+    assert rows_of(added.select("consumption_id", "remark")) == [(44, "first")]
+    assert VersionedTable(spark, root, READINGS).read().count() == 4
+    assert rows_of(intake.rejected_lines(spark, root).read()) == [(7, "unknown_user"), (9, "bad_shape")]
+
+
 def test_a_failed_bulk_load_adds_no_rows(spark, uploads, root, monkeypatch):
     def failing_ids(rows, *_, **__):
         return rows.withColumn("consumption_id", F.expr("if(line_id = 5, raise_error('lost'), line_id)"))
