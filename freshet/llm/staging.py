@@ -13,11 +13,15 @@ _SPARING_DISK = {
     # Nothing reads a step's shuffle once its table is written, but Spark would keep it until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_SPARING_MEMORY = {
+    # Batches for Python are built outside the heap, in pooled buffers that keep their largest size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive executors, and free the shuffles behind them."""
-    with default_settings(rows.sparkSession, _SPARING_DISK):
+    with default_settings(rows.sparkSession, _SPARING_DISK | _SPARING_MEMORY):
         return materialize(rows)
 
 
