@@ -1,21 +1,23 @@
 """Groups of near-duplicate vectors: spherical k-means cells, blocked cosine products and union-find.
 
 Equal vectors are replaced by one of them. Each vector then joins its few nearest cells, so that neighbours on
-either side of a cell border still meet. A crowded cell is compared in full, in tiles. A tile reports link
-counts and a spanning forest, never its pairs.
+either side of a cell border still meet. A crowded cell is compared in full, in tiles, and a tile block by block.
+It reports link counts and a spanning forest, never its pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.arrays import as_lists
+from freshet.llm.fitting import fit_groups
 from freshet.llm.staging import keeps_only_its_result, stage
 from freshet.llm.tiles import into_tiles, map_tiles, tile_sides
 from freshet.llm.union_find import group_links, smallest_reachable
@@ -31,8 +33,8 @@ class CellIndex:
 
     Every vector joins its ``probes`` nearest cells. There are enough cells, up to ``max_cells``, for the largest
     block to put about ``cell_rows`` in each. Their centres are fitted in ``passes`` steps to a sample with at most
-    ``sample_values`` components in all, which bounds what is collected and broadcast. A task compares two
-    chunks of about ``chunk_rows`` at a time.
+    ``sample_values`` components in all, which bounds the fitting task and the centres that are broadcast. A task
+    holds two chunks of at most about ``chunk_values`` components, and multiplies ``product_rows`` of each at a time.
     """
 
     probes: int = 5
@@ -40,7 +42,16 @@ class CellIndex:
     max_cells: int = 16_384
     passes: int = 8
     sample_values: int = 1 << 23
-    chunk_rows: int = 1024
+    chunk_values: int = 1 << 21
+    product_rows: int = 1024
+
+    def chunks(self, rows: Column, length: Column) -> Column:
+        """Into how many chunks a cell of ``rows`` vectors of that ``length`` is cut.
+
+        Each vector is shuffled once per chunk. So chunks grow with their cell, as far as memory allows, and
+        there are still tiles in proportion to the rows to keep all tasks busy.
+        """
+        return F.ceil(F.greatest(F.sqrt(rows / self.product_rows), rows * length / self.chunk_values))
 
 
 @keeps_only_its_result
@@ -75,10 +86,10 @@ def embedding_duplicate_groups(
     distinct = usable.groupBy("block", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = stage(distinct.withColumn("cells", nearest_cells("vector")))
     members = distinct.withColumn("cell", F.explode("cells")).where(F.col("cell") != _NO_CELL)
-    sizes = members.groupBy("block", "cell").agg(F.ceil(F.count("*") / index.chunk_rows).alias("chunks"))
+    sizes = members.groupBy("block", "cell").agg(index.chunks(F.count("*"), F.col("block.length")).alias("chunks"))
     members = lookup_join(members, stage(sizes.where("chunks > 1")), ["block", "cell"], "id").fillna({"chunks": 1})
     tiles = into_tiles(members, F.struct("block", "cell"), F.pmod(F.xxhash64("id"), "chunks"), F.col("chunks"))
-    compare = partial(_compare, threshold)
+    compare = partial(_compare, threshold, index.product_rows)
     linked = stage(map_tiles(tiles.drop("block", "chunks"), compare, "id bigint, root bigint, links bigint"))
 
     components = group_links(linked.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
@@ -126,14 +137,15 @@ def _fit_centres(usable: DataFrame, index: CellIndex) -> dict[int, np.ndarray]:
         return {}
     cells = min(index.max_cells, math.ceil(largest * index.probes / index.cell_rows))
     size = min(32 * cells, index.sample_values // longest)
-    sample = usable.orderBy(F.xxhash64("id", "vector")).limit(size).toArrow()["vector"].combine_chunks()
-    centres = {}
-    for length in sample.value_lengths().unique().to_pylist():
-        points = _unit(sample.filter(pc.equal(sample.value_lengths(), length))).astype(np.float32)
-        _, firsts = np.unique(points, axis=0, return_index=True)
-        if len(firsts) > index.probes:
-            centres[length] = spherical_kmeans(points[np.sort(firsts)], cells, index.passes)
-    return centres
+    sample = usable.select("block.length", "vector", F.xxhash64("id", "vector").alias("lot")).orderBy("lot").limit(size)
+    fitted = fit_groups(sample, "length", partial(_fit_sample, cells, index.passes))
+    return {length: centres for length, centres in fitted.items() if len(centres) > index.probes}
+
+
+def _fit_sample(cells: int, passes: int, sample: pa.Table) -> np.ndarray:
+    points = _unit(sample.sort_by("lot")["vector"].combine_chunks()).astype(np.float32)
+    _, firsts = np.unique(points, axis=0, return_index=True)
+    return spherical_kmeans(points[np.sort(firsts)], cells, passes)
 
 
 def _assign(centres: dict[int, np.ndarray], probes: int, vectors: pa.ListArray) -> pa.Array:
@@ -153,7 +165,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     return np.vstack(nearest)
 
 
-def _compare(threshold: float, rows: pa.RecordBatch) -> pa.RecordBatch:
+def _compare(threshold: float, product_rows: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     """For each linked vector: its links in these tiles, copies counted, and the root of its tree."""
     copies, cell = rows["copies"].to_numpy(), rows["cell"].to_numpy()
     cells = rows["cells"].flatten().to_numpy().reshape(len(rows), -1)
@@ -161,21 +173,34 @@ def _compare(threshold: float, rows: pa.RecordBatch) -> pa.RecordBatch:
     for left, right in tile_sides(rows):
         if not (len(left) and len(right)):
             continue
-        close = _unit(rows["vector"].take(left)) @ _unit(rows["vector"].take(right)).T >= threshold
-        i, j = np.nonzero(np.triu(close, 1) if left is right else close)
-        a, b = left[i], right[j]
-        # A pair that shares several cells counts only in the lowest.
-        for probe in cells.T:
-            met_before = (probe[a] != _NO_CELL) & (probe[a] < cell[a]) & (cells[b] == probe[a, None]).any(axis=1)
-            a, b = a[~met_before], b[~met_before]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        start, stop = min(left[0], right[0]), max(left[-1], right[-1]) + 1
-        roots[start:stop] = start + smallest_reachable(stop - start, a - start, b - start)
+        tile = slice(min(left[0], right[0]), max(left[-1], right[-1]) + 1)
+        points = _unit(rows["vector"][tile])
+        lower_cells, forest = np.where(cells[tile] < cell[tile.start], cells[tile], _NO_CELL), np.arange(len(points))
+        for a, b in _close_pairs(points, left - tile.start, right - tile.start, threshold, product_rows):
+            # A pair that shares several cells counts only in the lowest.
+            for probe in lower_cells.T:
+                met_before = (probe[a] != _NO_CELL) & (lower_cells[b] == probe[a, None]).any(axis=1)
+                a, b = a[~met_before], b[~met_before]
+            np.add.at(links[tile], a, copies[tile][b])
+            np.add.at(links[tile], b, copies[tile][a])
+            forest = smallest_reachable(len(forest), forest[a], forest[b])[forest]
+        roots[tile] = tile.start + forest
     ids = rows["id"].to_numpy()
     return pa.record_batch({"id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
+def _close_pairs(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float, product_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both ends of the links between two sides, one product at a time. Equal sides give each pair once."""
+    lefts, rights = (np.split(side, range(product_rows, len(side), product_rows)) for side in (left, right))
+    for some, others in combinations_with_replacement(lefts, 2) if left[0] == right[0] else product(lefts, rights):
+        close = points[some] @ points[others].T >= threshold
+        i, j = np.nonzero(np.triu(close, 1) if some is others else close)
+        if len(i):
+            yield some[i], others[j]
+
+
 def _unit(vectors: pa.ListArray) -> np.ndarray:
     """Equally long vectors as rows of length 1. Scaling first keeps the squares within range."""
     points = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from freshet.llm import queries
 from freshet.llm.embedding_duplicates import CellIndex, embedding_duplicate_groups
@@ -38,13 +40,30 @@ def test_cells_find_nearly_all_links_around_the_threshold_and_none_below_it(spar
     assert found.sum() >= 0.98 * wanted.sum() > 1000
 
 
-def test_a_crowded_cell_with_many_copies_is_compared_in_full(spark, large_table_plans):
+@pytest.mark.parametrize(
+    "index", [CellIndex(product_rows=16), CellIndex(product_rows=3), CellIndex(chunk_values=16 * 64)]
+)
+def test_a_crowded_cell_with_many_copies_is_compared_in_full(spark, large_table_plans, index):
     rows = clustered(200, clusters=1, noise=0.33)
     rows += [(200 + number, *rows[0][1:]) for number in range(100)]
-    groups = embedding_duplicate_groups(frame(spark, VECTORS, rows), 0.93, "label", CellIndex(chunk_rows=16))
+    groups = embedding_duplicate_groups(frame(spark, VECTORS, rows), 0.93, "label", index)
     assert rows_of(groups) == brute_force(rows)
 
 
+def test_a_chain_of_links_across_many_products_is_one_group(spark):
+    angles = 0.3 * np.random.default_rng(0).permutation(18)
+    rows = [(number, [math.cos(angle), math.sin(angle)], 0) for number, angle in enumerate(angles)]
+    groups = rows_of(embedding_duplicate_groups(frame(spark, VECTORS, rows), 0.93, "label", CellIndex(product_rows=2)))
+    assert groups == brute_force(rows)
+    assert {component for _, _, component, _ in groups} == {0}
+
+
+def test_chunks_grow_with_their_cell_until_they_fill_a_task(spark):
+    cells = frame(spark, "rows bigint, length int", [(1000, 64), (100_000, 64), (100_000, 1024)])
+    chunked = cells.withColumn("chunks", CellIndex().chunks(F.col("rows"), F.col("length")))
+    assert set(rows_of(chunked)) == {(1000, 64, 1), (100_000, 64, 10), (100_000, 1024, 49)}
+
+
 def test_odd_vectors_link_with_nothing_and_extra_columns_are_ignored(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(10 + number, vector, 0) for number, vector in enumerate(alone)]
