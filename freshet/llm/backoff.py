@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.arrays import as_lists, run_sums
 from freshet.llm.staging import keeps_only_its_result, stage
-from freshet.llm.text import Words, portions, valid_text
+from freshet.llm.text import Words, full_portions, valid_text
 from freshet.llm.varints import pack, unpack
 from freshet.session import shuffle_partitions
 
@@ -123,12 +123,11 @@ def _exploded(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in portions(batch["text"], BLOCK_BYTES):
-            words = Words.split(pc.ascii_lower(batch["text"][rows]))
-            ids, lengths = (as_lists(values, [len(words.lengths)]) for values in (batch["id"][rows], words.lengths))
-            packed = {"vocabulary": [words.vocabulary.tobytes()], "codes": [words.codes.tobytes()]}
-            yield pa.record_batch({"ids": ids, "lengths": lengths, **packed})
+    for block in full_portions(batches, BLOCK_BYTES):
+        words = Words.split(pc.ascii_lower(block["text"]))
+        ids, lengths = (as_lists(values, [len(words.lengths)]) for values in (block["id"], words.lengths))
+        packed = {"vocabulary": [words.vocabulary.tobytes()], "codes": [words.codes.tobytes()]}
+        yield pa.record_batch({"ids": ids, "lengths": lengths, **packed})
 
 
 def _words(blocks: pa.RecordBatch | pa.Table, row: int) -> Words:

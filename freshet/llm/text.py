@@ -49,6 +49,17 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def full_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The ``portions`` of a task's column ``text`` as if it had come in one batch, so that no border cuts one short."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        parts = [rows[part] for part in portions(rows["text"], size)]
+        yield from parts[:-1]
+        held = parts[-1:]
+    yield from held
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` in a row, and the length of each."""
     texts = texts.cast(pa.large_binary())
