@@ -1,7 +1,8 @@
 """Groups of near-duplicate vectors: spherical k-means cells, blocked cosine products and union-find.
 
-Equal vectors are replaced by one of them. Each vector then joins its few nearest cells, so that neighbours on
-either side of a cell border still meet. A crowded cell is compared in full, in tiles, and a tile block by block.
+Equal vectors are replaced by one of them. Each vector then lives in its nearest cell and visits every lower cell
+that could hold a partner, so each close pair meets exactly once. Where cells rule out too little, all vectors of a
+block share one. A crowded cell is compared in full, in tiles, and a tile block by block.
 It reports link counts and a spanning forest, never its pairs.
 """
 
@@ -24,20 +25,20 @@ from freshet.llm.union_find import group_links, smallest_reachable
 from freshet.operators.joins import lookup_join
 
 _PRODUCTS_AT_ONCE = 1 << 21
-_NO_CELL = -1
+# Widens the reach of a vector by more than rounding can take from it.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """How vectors are dealt to cells. Only pairs that share a cell are found.
+    """How vectors are dealt to cells. This decides the cost, never the result.
 
-    Every vector joins its ``probes`` nearest cells. There are enough cells, up to ``max_cells``, for the largest
-    block to put about ``cell_rows`` in each. Their centres are fitted in ``passes`` steps to a sample with at most
+    There are enough cells, up to ``max_cells``, for the largest block to put about ``cell_rows`` in each, but a
+    dense group stays in one. Their centres are fitted in ``passes`` steps to a sample with at most
     ``sample_values`` components in all, which bounds the fitting task and the centres that are broadcast. A task
     holds two chunks of at most about ``chunk_values`` components, and multiplies ``product_rows`` of each at a time.
     """
 
-    probes: int = 5
     cell_rows: int = 512
     max_cells: int = 16_384
     passes: int = 8
@@ -77,20 +78,16 @@ def embedding_duplicate_groups(
     usable = rows.dropna().where(_has_direction(F.col("vector")))
     usable = usable.select("id", "vector", F.struct("label", F.size("vector").alias("length")).alias("block"))
 
-    centres = vectors.sparkSession.sparkContext.broadcast(_fit_centres(usable, index))
+    centres = vectors.sparkSession.sparkContext.broadcast(_fit_centres(usable, threshold, index))
 
     @F.arrow_udf("array<int>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        return _assign(centres.value, index.probes, batch)
+    def cells_in_reach(batch: pa.Array) -> pa.Array:
+        return _assign(centres.value, threshold, batch)
 
     distinct = usable.groupBy("block", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = stage(distinct.withColumn("cells", nearest_cells("vector")))
-    members = distinct.withColumn("cell", F.explode("cells")).where(F.col("cell") != _NO_CELL)
-    sizes = members.groupBy("block", "cell").agg(index.chunks(F.count("*"), F.col("block.length")).alias("chunks"))
-    members = lookup_join(members, stage(sizes.where("chunks > 1")), ["block", "cell"], "id").fillna({"chunks": 1})
-    tiles = into_tiles(members, F.struct("block", "cell"), F.pmod(F.xxhash64("id"), "chunks"), F.col("chunks"))
+    distinct = stage(distinct.withColumn("cells", cells_in_reach("vector")))
     compare = partial(_compare, threshold, index.product_rows)
-    linked = stage(map_tiles(tiles.drop("block", "chunks"), compare, "id bigint, root bigint, links bigint"))
+    linked = stage(map_tiles(_tiles(distinct, index), compare, "id bigint, root bigint, links bigint"))
 
     components = group_links(linked.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     degrees = linked.groupBy("id").agg(F.sum("links").alias("links"))
@@ -114,7 +111,7 @@ def spherical_kmeans(points: np.ndarray, cells: int, passes: int) -> np.ndarray:
     centres = points[:cells].copy()
     for _ in range(passes):
         sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(points, centres, 1)[:, 0], points)
+        np.add.at(sums, _nearest(points, centres), points)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, norms, out=centres, where=norms > 0)
     return centres
@@ -130,57 +127,110 @@ def _digest(label: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(seed), *parts) for seed in range(2)]).alias("digest")
 
 
-def _fit_centres(usable: DataFrame, index: CellIndex) -> dict[int, np.ndarray]:
-    """Centres by vector length. Vectors of a length without centres all share one cell."""
-    largest, longest = usable.groupBy("block").count().agg(F.max("count"), F.max("block.length")).first()
+def _fit_centres(usable: DataFrame, threshold: float, index: CellIndex) -> dict[int, np.ndarray]:
+    """Centres by vector length. Vectors of a length without centres all share one cell.
+
+    Centres are used only if they send a vector to fewer cells than the undivided block would have chunks.
+    """
+    blocks = usable.groupBy("block").count().withColumn("chunks", index.chunks(F.col("count"), F.col("block.length")))
+    largest, longest, chunks = blocks.agg(F.max("count"), F.max("block.length"), F.max("chunks")).first()
     if not largest or largest <= index.cell_rows:
         return {}
-    cells = min(index.max_cells, math.ceil(largest * index.probes / index.cell_rows))
+    cells = min(index.max_cells, math.ceil(largest / index.cell_rows))
     size = min(32 * cells, index.sample_values // longest)
     sample = usable.select("block.length", "vector", F.xxhash64("id", "vector").alias("lot")).orderBy("lot").limit(size)
-    fitted = fit_groups(sample, "length", partial(_fit_sample, cells, index.passes))
-    return {length: centres for length, centres in fitted.items() if len(centres) > index.probes}
+    fitted = fit_groups(sample, "length", partial(_fit_sample, cells, index.passes, threshold))
+    return {length: centres for length, (centres, reach) in fitted.items() if reach < chunks}
 
 
-def _fit_sample(cells: int, passes: int, sample: pa.Table) -> np.ndarray:
+def _fit_sample(cells: int, passes: int, threshold: float, sample: pa.Table) -> tuple[np.ndarray, float]:
+    """The centres, and to how many cells they send a vector of the sample on average."""
     points = _unit(sample.sort_by("lot")["vector"].combine_chunks()).astype(np.float32)
     _, firsts = np.unique(points, axis=0, return_index=True)
-    return spherical_kmeans(points[np.sort(firsts)], cells, passes)
+    points = points[np.sort(firsts)]
+    centres = spherical_kmeans(points, cells, passes).astype(np.float64)
+    centres = _thinned(centres / np.linalg.norm(centres, axis=1, keepdims=True), threshold)
+    reached = sum(int(_in_reach(part, centres, threshold).sum()) for part in _parts(points, centres))
+    return centres, reached / len(points)
+
+
+def _thinned(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Without the centres that are near copies of a kept one. Their cells would all visit each other."""
+    kept = np.ones(len(centres), bool)
+    for number, centre in enumerate(centres):
+        if kept[number]:
+            kept[number + 1 :] &= centres[number + 1 :] @ centre < threshold
+    return centres[kept]
+
+
+def _assign(centres: dict[int, np.ndarray], threshold: float, vectors: pa.ListArray) -> pa.Array:
+    """For each vector: the cells that it visits, and its own, which is the highest."""
+    lengths = vectors.value_lengths().to_numpy()
+    owners = [np.flatnonzero(~np.isin(lengths, list(centres)))]
+    cells = [np.zeros(len(owners[0]), np.int32)]
+    for length, own in centres.items():
+        for rows in _parts(np.flatnonzero(lengths == length), own):
+            row, cell = np.nonzero(_in_reach(_unit(vectors.take(rows)), own, threshold))
+            owners.append(rows[row])
+            cells.append(cell.astype(np.int32))
+    owner, cell = np.concatenate(owners), np.concatenate(cells)
+    return as_lists(cell[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(vectors)))
 
 
-def _assign(centres: dict[int, np.ndarray], probes: int, vectors: pa.ListArray) -> pa.Array:
-    cells, lengths = np.full((len(vectors), probes), _NO_CELL, np.int32), vectors.value_lengths().to_numpy()
-    cells[:, 0] = 0
-    for length, own in centres.items():
-        if (rows := lengths == length).any():
-            count = min(probes, len(own))
-            cells[rows, :count] = _nearest(_unit(vectors.filter(rows)).astype(np.float32), own, count)
-    return as_lists(cells.ravel(), np.full(len(vectors), probes))
+def _in_reach(points: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Marks each point's own cell and every lower one that could hold a partner.
+
+    A partner in another cell lies beyond the plane midway between the two centres, so that plane is no further
+    from the point than the partner is.
+    """
+    cosines = points @ centres.T
+    home = cosines.argmax(axis=1)
+    lead = cosines.max(axis=1, keepdims=True) - cosines
+    near = lead <= _chord(threshold) * _chord(centres[home] @ centres.T) + _SLACK
+    return near & (np.arange(len(centres)) <= home[:, None])
+
 
+def _chord(cosine: np.ndarray | float) -> np.ndarray:
+    """The distance between two unit vectors with that cosine."""
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    nearest = []
-    for part in np.array_split(points, math.ceil(len(points) * len(centres) / _PRODUCTS_AT_ONCE)):
-        nearest.append(np.argpartition(part @ centres.T, -count, axis=1)[:, -count:].copy())
-    return np.vstack(nearest)
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in _parts(points, centres)])
+
+
+def _parts(rows: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    step = max(1, _PRODUCTS_AT_ONCE // len(centres))
+    return (rows[start : start + step] for start in range(0, len(rows), step))
+
+
+def _tiles(distinct: DataFrame, index: CellIndex) -> DataFrame:
+    """Tiles in which the residents of a cell meet each other and its visitors. Visitors do not meet each other."""
+    resident, length = F.col("resident"), F.col("block.length")
+    members = distinct.withColumn("home", F.array_max("cells")).withColumn("cell", F.explode("cells"))
+    members = members.withColumn("resident", F.col("cell") == F.col("home")).drop("cells", "home")
+    sizes = members.groupBy("block", "cell").agg(
+        index.chunks(F.count_if(resident), length).alias("resident_chunks"),
+        index.chunks(F.count_if(~resident), length).alias("visitor_chunks"),
+    )
+    own, visiting, lot = F.col("resident_chunks"), F.col("visitor_chunks"), F.xxhash64("id")
+    members = lookup_join(members, stage(sizes.where(own > 0)), ["block", "cell"], "id", "inner")
+    chunk = F.when(resident, F.pmod(lot, own)).otherwise(own + F.pmod(lot, visiting))
+    tiles = into_tiles(members, F.struct("block", "cell"), chunk, F.when(resident, own + visiting).otherwise(own))
+    return tiles.select("tile", "side", "id", "vector", "copies")
 
 
 def _compare(threshold: float, product_rows: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     """For each linked vector: its links in these tiles, copies counted, and the root of its tree."""
-    copies, cell = rows["copies"].to_numpy(), rows["cell"].to_numpy()
-    cells = rows["cells"].flatten().to_numpy().reshape(len(rows), -1)
+    copies = rows["copies"].to_numpy()
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for left, right in tile_sides(rows):
         if not (len(left) and len(right)):
             continue
         tile = slice(min(left[0], right[0]), max(left[-1], right[-1]) + 1)
         points = _unit(rows["vector"][tile])
-        lower_cells, forest = np.where(cells[tile] < cell[tile.start], cells[tile], _NO_CELL), np.arange(len(points))
+        forest = np.arange(len(points))
         for a, b in _close_pairs(points, left - tile.start, right - tile.start, threshold, product_rows):
-            # A pair that shares several cells counts only in the lowest.
-            for probe in lower_cells.T:
-                met_before = (probe[a] != _NO_CELL) & (lower_cells[b] == probe[a, None]).any(axis=1)
-                a, b = a[~met_before], b[~met_before]
             np.add.at(links[tile], a, copies[tile][b])
             np.add.at(links[tile], b, copies[tile][a])
             forest = smallest_reachable(len(forest), forest[a], forest[b])[forest]

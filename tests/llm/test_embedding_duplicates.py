@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,27 @@ def test_cells_find_nearly_all_links_around_the_threshold_and_none_below_it(spar
     assert found.sum() >= 0.98 * wanted.sum() > 1000
 
 
+def test_a_large_group_of_distinct_near_copies_keeps_all_its_links(spark, data):
+    chance, ids, group = np.random.default_rng(0), np.arange(90_000), 30_000
+    points = chance.normal(size=(len(ids), 64))
+    points[:group] = 1 + 0.1 * points[:group]
+    table = pa.table({"vec_id": ids, "embedding": list(points), "label": np.where(ids < group, 0, ids % 10)})
+    pq.write_table(table, data / "embeddings.parquet")
+    found = queries.embedding_duplicates(spark, str(data)).toArrow().sort_by("vec_id")
+    links = found["n_links"].to_numpy()
+    assert links.sum() // 2 == math.comb(group, 2)
+    assert (links == np.where(ids < group, group - 1, 0)).all()
+    assert (found["component_id"].to_numpy() == np.where(ids < group, 0, ids)).all()
+
+
+@pytest.mark.parametrize("length", [2, 3, 4, 8])
+def test_links_across_any_number_of_cells_count_exactly_once(spark, length):
+    points = np.random.default_rng(0).normal(size=(1500, length))
+    rows = [(number, point, number % 2) for number, point in enumerate(points.tolist())]
+    index = CellIndex(cell_rows=8, product_rows=16)
+    assert rows_of(embedding_duplicate_groups(frame(spark, VECTORS, rows), 0.93, "label", index)) == brute_force(rows)
+
+
 @pytest.mark.parametrize(
     "index", [CellIndex(product_rows=16), CellIndex(product_rows=3), CellIndex(chunk_values=16 * 64)]
 )
