@@ -26,11 +26,10 @@ from freshet.storage.workspace import unique_name
 LEAKS = "array<struct<score: double, item_id: bigint, first_word: bigint, last_word: bigint>>"
 # How many words may be inserted or left out between two seeds of one passage, and beyond the outermost ones.
 DRIFT = 16
-# An n-gram of more items than this is their template, and a seed only of items that consist mostly of such.
-TEMPLATE_ITEMS = 8
 # So many seeds always suffice, so that an item cannot hide by having leaked into much of the corpus.
 ENOUGH_SEEDS = 3
 _SIEVE_BITS = 22
+_MATCHES_AT_ONCE = 1 << 18
 _WORD_BYTES = byte_table(lambda byte: byte.isalnum() or not byte.isascii())
 
 
@@ -42,6 +41,8 @@ class LeakRule:
     score is its share of the points of a perfect copy. A passage is a copy if it scores ``min_score``, or earns
     as much as ``verbatim_words`` equal words do. Items of fewer than ``min_item_words`` prove nothing and are
     ignored. Seeds have ``seed_words`` words; one suffices if at most ``rare_share`` of the other documents hold it.
+
+    Each item is judged alone. A passage that many items share, such as a context or an instruction, copies them all.
     """
 
     min_score: float = 0.45
@@ -65,9 +66,8 @@ class _SeedIndex:
         whole = (words.places >= rule.seed_words - 1) & (words.lengths[words.owners] >= rule.min_item_words)
         grams = words.ngrams(rule.seed_words)
         by_gram = np.flatnonzero(whole)[np.argsort(grams[whole], kind="stable")]
-        by_gram = by_gram[_is_distinctive(grams[by_gram], words.owners[by_gram])]
-        self.seeds, self.first_entry, self.entries = np.unique(grams[by_gram], return_index=True, return_counts=True)
-        self.entry_item, self.entry_place = words.owners[by_gram], words.places[by_gram]
+        self.seeds, entries = np.unique(grams[by_gram], return_counts=True)
+        self.entry_key, self.entry_place = owners_of(entries) << 32 | words.owners[by_gram], words.places[by_gram]
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self.seeds >> (64 - _SIEVE_BITS)] = True
 
@@ -78,6 +78,26 @@ class _SeedIndex:
         found, seeds = find(self.seeds, grams[suspects])
         return suspects[found], seeds
 
+    def matches(self, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every use of the ``seeds`` by an item: its position in ``seeds``, the item, and the place in the item.
+
+        Widely shared seeds have many uses, so the items are halved until a range has few enough to hold at once, or
+        is a single item. All uses by one item come together.
+        """
+        distinct, which = np.unique(seeds, return_inverse=True)
+        ranges = [(0, len(self.item_ids))]
+        while ranges:
+            low, high = ranges.pop()
+            first, stop = (np.searchsorted(self.entry_key, distinct << 32 | item)[which] for item in (low, high))
+            uses = stop - first
+            if uses.sum() > _MATCHES_AT_ONCE and high - low > 1:
+                middle = (low + high) // 2
+                ranges += [(middle, high), (low, middle)]
+            else:
+                hit = owners_of(uses)
+                entry = first[hit] + places_in(uses)
+                yield hit, self.entry_key[entry] & 0xFFFFFFFF, self.entry_place[entry]
+
 
 def find_leaks(
     docs: DataFrame,
@@ -158,7 +178,17 @@ def _count_holders(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _align_passages(index: _SeedIndex, weights: np.ndarray, texts: pa.Array) -> pa.Array:
     words = _words(texts)
-    doc, item, start, stop = _seeded_passages(index, weights, words)
+    found = [_copies_among(index, words, *passages) for passages in _seeded_passages(index, weights, words)]
+    docs, leaks = zip(*found, strict=True)
+    doc = np.concatenate(docs)
+    by_doc = pa.concat_arrays(leaks).take(np.argsort(doc, kind="stable"))
+    return as_lists(by_doc, np.bincount(doc, minlength=len(texts)))
+
+
+def _copies_among(
+    index: _SeedIndex, words: Words, doc: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    """The text and the leak for each passage that is a copy, and the best one of its text and item."""
     passages = Stretches(words.hashes, offsets_of(words.lengths)[doc] + start, stop - start)
     points, first, last = smith_waterman(index.items.take(item), passages)
     item_words = index.items.lengths[item]
@@ -168,37 +198,26 @@ def _align_passages(index: _SeedIndex, weights: np.ndarray, texts: pa.Array) ->
     best = best[points[best] >= index.rule.points_needed(item_words[best])]
     fields = [points / (MATCH * item_words), index.item_ids.take(item), start + first, start + last]
     leaks = pa.StructArray.from_arrays(fields, ["score", "item_id", "first_word", "last_word"])
-    return as_lists(leaks.take(best), np.bincount(doc[best], minlength=len(texts)))
+    return doc[best], leaks.take(best)
 
 
-def _seeded_passages(index: _SeedIndex, weights: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
-    """The text, item, first word and end of each passage that is worth aligning.
+def _seeded_passages(index: _SeedIndex, weights: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+    """The text, item, first word and end of each passage that is worth aligning, for some items at a time.
 
     Each seed tells where its item would begin in the text. Seeds that roughly agree on that form a passage.
     """
     ends, seeds = index.hits(words)
-    hit = owners_of(index.entries[seeds])
-    entry = index.first_entry[seeds[hit]] + places_in(index.entries[seeds])
-    doc, item = words.owners[ends[hit]], index.entry_item[entry]
-    origin = words.places[ends[hit]] - index.entry_place[entry]
-
-    order = np.lexsort((origin, item, doc))
-    doc, item, origin, weight = doc[order], item[order], origin[order], weights[seeds[hit[order]]]
-    opens = differs_from_previous(doc, item) | (origin - np.roll(origin, 1) > DRIFT)
-    first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    worthwhile = np.add.reduceat(weight, first) >= ENOUGH_SEEDS
-    first, last = first[worthwhile], last[worthwhile]
-    stop = np.minimum(origin[last] + index.items.lengths[item[first]] + DRIFT, words.lengths[doc[first]])
-    return doc[first], item[first], np.maximum(origin[first] - DRIFT, 0), stop
-
-
-def _is_distinctive(grams: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Marks the entries, sorted by n-gram and item, that few items share or that are in their item's rarer half."""
-    gram = np.cumsum(differs_from_previous(grams)) - 1
-    sharers = np.bincount(gram[differs_from_previous(grams, items)])[gram]
-    counts = np.bincount(items)
-    median = sharers[np.lexsort((sharers, items))][(offsets_of(counts)[:-1] + (counts - 1) // 2)[items]]
-    return sharers <= np.maximum(median, TEMPLATE_ITEMS)
+    for hit, item, place in index.matches(seeds):
+        doc, origin = words.owners[ends[hit]], words.places[ends[hit]] - place
+
+        order = np.lexsort((origin, item, doc))
+        doc, item, origin, weight = doc[order], item[order], origin[order], weights[seeds[hit[order]]]
+        opens = differs_from_previous(doc, item) | (origin - np.roll(origin, 1) > DRIFT)
+        first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+        worthwhile = np.add.reduceat(weight, first) >= ENOUGH_SEEDS
+        first, last = first[worthwhile], last[worthwhile]
+        stop = np.minimum(origin[last] + index.items.lengths[item[first]] + DRIFT, words.lengths[doc[first]])
+        yield doc[first], item[first], np.maximum(origin[first] - DRIFT, 0), stop
 
 
 def _words(texts: pa.Array) -> Words:

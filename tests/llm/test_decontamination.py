@@ -61,6 +61,24 @@ def test_an_item_in_most_documents_is_still_found_and_odd_rows_stay(spark):
     assert rows_of(decontaminate(docs, frame(spark, BENCHMARK, items))) == [(*row, 7, None) for row in clean]
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 2000])
+def test_a_passage_that_many_items_share_is_a_copy_of_each_however_the_benchmark_is_cut(spark, index_bytes):
+    shared = prose(7, 13)
+    items = [(number, f"{shared} {prose(200 + number, 40)}") for number in range(12)]
+    docs = frame(spark, DOCS, [(1, f"{prose(1, 10)} {shared}"), (2, " ".join(shared.split()[:12]))])
+    found = find_leaks(docs, frame(spark, BENCHMARK, items), index_bytes=index_bytes)
+    assert rows_of(found.selectExpr("doc_id", "size(leaks)")) == [(1, 12), (2, 0)]
+    assert rows_of(found.selectExpr("inline(leaks)")) == [(13 / 53, number, 10, 22) for number in range(12)]
+
+
+def test_many_quotes_of_a_widely_shared_passage_each_get_all_their_items(spark):
+    shared = prose(7, 13)
+    items = [(number, f"{shared} {prose(1000 + number, 17)}") for number in range(300)]
+    docs = frame(spark, DOCS, [(number, shared if number % 2 else "yes") for number in range(200)]).coalesce(1)
+    found = find_leaks(docs, frame(spark, BENCHMARK, items)).select("doc_id", "leaks.item_id").collect()
+    assert dict(found) == {number: list(range(300)) if number % 2 else [] for number in range(200)}
+
+
 def test_of_equal_items_and_passages_the_first_counts(spark):
     docs = frame(spark, DOCS, [(1, f"{ITEMS[0]} {prose(0, 99)} {ITEMS[0]}")])
     found = find_leaks(docs, frame(spark, BENCHMARK, [(9, ITEMS[0]), (8, ITEMS[0])]))
