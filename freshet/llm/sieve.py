@@ -1,16 +1,14 @@
 """Keeping rows that cannot match out of a join's shuffle, by a blocked Bloom filter of bounded size."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.bloom import against_filter, filter_of
 from freshet.operators.joins import exclude
 from freshet.storage.workspace import is_small
 
 # The filter is broadcast. It has at most this many rows of two integers, however many keys there are.
 WORDS = 1 << 20
-_BITS_PER_KEY = 3
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -27,13 +25,4 @@ def without_matches(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 
 
 def _against_filter(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
-    word, bits = _word_and_bits(F.col(column))
-    words = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    word, bits = _word_and_bits(rows[column])
-    return rows.join(F.broadcast(words), (words["word"] == word) & (words["bits"].bitwiseAND(bits) == bits), how)
-
-
-def _word_and_bits(key: Column) -> tuple[Column, Column]:
-    places = [F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(64)).cast("int") for seed in range(_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    return F.pmod(F.xxhash64(key), F.lit(WORDS)), reduce(lambda some, other: some.bitwiseOR(other), bits)
+    return against_filter(rows, rows[column], filter_of(keys, F.col(column), WORDS), WORDS, how)

@@ -116,6 +116,16 @@ def replayed(sink: PrintSink) -> list[dict]:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> int:
     """How many rows the tasks of ``action`` read from files, by an event log written to the new ``log_folder``."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action, log_folder))
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> int:
+    """How many rows the tasks of ``action`` wrote to shuffles, found like ``rows_read_by``."""
+    tasks = _task_metrics(spark, action, log_folder)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def _task_metrics(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
     log_folder.mkdir(parents=True)
     jvm, context = spark._jvm, spark._jsc.sc()
     options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -132,7 +142,7 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object], log_folder:
         listener.stop()
     with (log_folder / "events").open(encoding="utf-8") as log:
         tasks = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task)
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
 
 
 def _sort_key(value) -> tuple:
