@@ -2,12 +2,15 @@
 
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from freshet.operators import groups, probe
 from freshet.schemas import READING_CHANGES, READINGS, USER_CHANGES, USERS, TableSpec
+from freshet.sinks.console import PrintSink
 from freshet.storage.keyed import DerivedTable
 from freshet.storage.retention import Retention
 from freshet.streaming import warehouse_sql
@@ -88,3 +91,16 @@ def test_a_full_filter_and_crowded_windows_change_no_layer(warehouse, tables, mo
     assert_matches_sql(warehouse.dashboard.read(), tables, warehouse_sql.DASHBOARD)
     assert warehouse.detail.table.commit().added_rows < ROWS / 10
     assert [table.count() for table in warehouse.tables] == [table.read().count() for table in warehouse.tables]
+
+
+def test_printed_lines_and_stored_rows_are_kept_compressed(spark, root):
+    table = DerivedTable(spark, root, THINGS)
+    table.replace(spark.range(ROWS).withColumn("value", F.lit("printed")))
+    printer = PrintSink(table)
+    printer.catch_up()
+    lines = rows_of(printer.lines())
+    kept = sum(file.stat().st_size for file in Path(printer.table.folder.path).glob("lines/*/part-*"))
+    assert len(lines) == ROWS
+    assert 0 < kept < sum(len(line) for (line,) in lines) / 4
+    stored = next(Path(table.data_paths()[0]).glob("*.parquet"))
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
