@@ -104,3 +104,11 @@ def test_printed_lines_and_stored_rows_are_kept_compressed(spark, root):
     assert 0 < kept < sum(len(line) for (line,) in lines) / 4
     stored = next(Path(table.data_paths()[0]).glob("*.parquet"))
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_dashboard_shuffles_its_inputs_and_old_rows_once(warehouse, tables, shuffled):
+    warehouse.load_snapshots(tables, warehouse.stages)
+    warehouse.start(tables, warehouse.stages[:-1], BACKLOG).awaitTermination()
+    # A group has two versions of its statistics and of its leader, one old row, and its key among the touched ones.
+    assert shuffled(warehouse.dashboard.catch_up) < 9 * warehouse.dashboard.read().count()
+    assert_matches_sql(warehouse.dashboard.read(), tables, warehouse_sql.DASHBOARD)
