@@ -1,6 +1,7 @@
 """How much the warehouse shuffles and writes when nothing is small enough to broadcast."""
 
 from decimal import Decimal
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from freshet.sinks.console import PrintSink
 from freshet.storage.keyed import DerivedTable
 from freshet.storage.retention import Retention
 from freshet.streaming import warehouse_sql
+from freshet.streaming.health import stream_health_report
 from freshet.streaming.runner import BACKLOG
 from freshet.streaming.warehouse import Warehouse
 from tests.support import assert_matches_sql, at, deliver, rows_of, rows_shuffled_by
@@ -112,3 +114,9 @@ def test_the_dashboard_shuffles_its_inputs_and_old_rows_once(warehouse, tables,
     # A group has two versions of its statistics and of its leader, one old row, and its key among the touched ones.
     assert shuffled(warehouse.dashboard.catch_up) < 9 * warehouse.dashboard.read().count()
     assert_matches_sql(warehouse.dashboard.read(), tables, warehouse_sql.DASHBOARD)
+
+
+def test_the_warehouse_behind_a_health_report_shuffles_its_readings_few_times(spark, tables, root, shuffled):
+    # Raw table, join, detail table, statistics and ranking take a shuffle each, and the last two another for the log.
+    assert shuffled(partial(stream_health_report, spark, tables, root)) < 9 * ROWS
+    assert rows_of(stream_health_report(spark, tables, root).select("batches")) == [(2,)] * 6
