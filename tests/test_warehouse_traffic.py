@@ -120,3 +120,11 @@ def test_the_warehouse_behind_a_health_report_shuffles_its_readings_few_times(sp
     # Raw table, join, detail table, statistics and ranking take a shuffle each, and the last two another for the log.
     assert shuffled(partial(stream_health_report, spark, tables, root)) < 9 * ROWS
     assert rows_of(stream_health_report(spark, tables, root).select("batches")) == [(2,)] * 6
+
+
+def test_the_ranking_is_built_and_corrected_in_one_shuffle_each(warehouse, tables, shuffled):
+    warehouse.load_snapshots(tables, [[warehouse.detail]])
+    assert shuffled(warehouse.ranking.catch_up) < 1.2 * ROWS
+    warehouse.start(tables, [[warehouse.detail]], BACKLOG).awaitTermination()
+    assert shuffled(warehouse.ranking.catch_up) < 1.2 * ROWS
+    assert_matches_sql(warehouse.ranking.read(), tables, warehouse_sql.USER_RANKING)
