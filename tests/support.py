@@ -125,6 +125,11 @@ def rows_shuffled_by(spark: SparkSession, action: Callable[[], object], log_fold
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def rows_written_by(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> int:
+    """How many rows the tasks of ``action`` wrote to files, found like ``rows_read_by``."""
+    return sum(task["Output Metrics"]["Records Written"] for task in _task_metrics(spark, action, log_folder))
+
+
 def _task_metrics(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
     log_folder.mkdir(parents=True)
     jvm, context = spark._jvm, spark._jsc.sc()

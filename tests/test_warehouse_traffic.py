@@ -17,8 +17,9 @@ from freshet.storage.retention import Retention
 from freshet.streaming import warehouse_sql
 from freshet.streaming.health import stream_health_report
 from freshet.streaming.runner import BACKLOG
+from freshet.streaming.stored_layers import audit_stored_layers
 from freshet.streaming.warehouse import Warehouse
-from tests.support import assert_matches_sql, at, deliver, rows_of, rows_shuffled_by
+from tests.support import assert_matches_sql, at, deliver, rows_of, rows_shuffled_by, rows_written_by
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -128,3 +129,13 @@ def test_the_ranking_is_built_and_corrected_in_one_shuffle_each(warehouse, table
     warehouse.start(tables, [[warehouse.detail]], BACKLOG).awaitTermination()
     assert shuffled(warehouse.ranking.catch_up) < 1.2 * ROWS
     assert_matches_sql(warehouse.ranking.read(), tables, warehouse_sql.USER_RANKING)
+
+
+def test_the_audit_compares_summaries_without_storing_them(spark, warehouse, tables, root, tmp_path):
+    warehouse.start(tables, [], BACKLOG).awaitTermination()
+    warehouse.catch_up(warehouse.stages)
+    report = []
+    audit = partial(audit_stored_layers, spark, tables, root)
+    # Only users, readings and detail are written.
+    assert rows_written_by(spark, lambda: report.extend(audit().collect()), tmp_path / "log") < 2.1 * ROWS
+    assert [row.is_current for row in report] == [True] * 6
