@@ -139,3 +139,10 @@ def test_the_audit_compares_summaries_without_storing_them(spark, warehouse, tab
     # Only users, readings and detail are written.
     assert rows_written_by(spark, lambda: report.extend(audit().collect()), tmp_path / "log") < 2.1 * ROWS
     assert [row.is_current for row in report] == [True] * 6
+
+
+def test_the_statistics_are_corrected_in_one_shuffle(warehouse, tables, shuffled):
+    warehouse.load_snapshots(tables, [[warehouse.detail], [warehouse.stats]])
+    warehouse.start(tables, [[warehouse.detail]], BACKLOG).awaitTermination()
+    assert shuffled(warehouse.stats.catch_up) < 1.2 * ROWS
+    assert_matches_sql(warehouse.stats.read(), tables, warehouse_sql.REGION_STATS)
