@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.bloom import against_filter, filter_of
-from freshet.operators.joins import restrict
+from freshet.operators.joins import exclude, restrict
 from freshet.storage.workspace import estimated_bytes, is_small, materialize, pin
 
 MAX_RANGES = 32
@@ -70,7 +70,7 @@ class Probe:
 
     @cached_property
     def _filter(self) -> tuple[DataFrame, int]:
-        words = min(MAX_FILTER_WORDS, self.keys.count() // KEYS_PER_WORD + 1)
+        words = _words_for(self.keys.count())
         return materialize(filter_of(self.keys, self._whole_key, words)), words
 
     @cached_property
@@ -102,5 +102,19 @@ def near_any(rows: DataFrame, *probes: Probe) -> DataFrame:
     return rows.where(reduce(operator.or_, [probe.covers(probe.ranged) for probe in probes]))
 
 
+def sift_out(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Exactly what ``exclude`` gives, without a shuffle of all ``rows``. ``key_count`` only sizes a Bloom filter."""
+    if is_small(keys) or is_small(rows):
+        return exclude(rows, keys)
+    key, words = F.struct(*keys.columns), _words_for(key_count)
+    held = filter_of(keys, key, words)
+    suspects, others = (against_filter(rows, key, held, words, how) for how in ("left_semi", "left_anti"))
+    return others.union(exclude(suspects, keys))
+
+
+def _words_for(key_count: int) -> int:
+    return min(MAX_FILTER_WORDS, key_count // KEYS_PER_WORD + 1)
+
+
 def _is_worth_skipping(rows: DataFrame) -> bool:
     return estimated_bytes(rows) >= MIN_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism

@@ -15,7 +15,7 @@ from freshet.operators.changes import WEIGHT, added, consolidate, retracted
 from freshet.operators.constraints import conform
 from freshet.operators.joins import exclude, lookup_join, restrict
 from freshet.operators.keyed import effective_changes, latest_per_key
-from freshet.operators.probe import Probe
+from freshet.operators.probe import Probe, sift_out
 from freshet.operators.wide import WideLayout, stack
 from freshet.schemas import TableSpec
 from freshet.storage.versioned import Commit, VersionedTable
@@ -40,7 +40,8 @@ class KeyedTable(VersionedTable):
         if len(segments) <= 1:
             return self._visible(bulk)
         recent = self.narrow(self._scan(segments[1:]), columns)
-        return self._visible(self._overlay(bulk, recent if len(segments) == 2 else self.merge(recent)))
+        merged = recent if len(segments) == 2 else self.merge(recent)
+        return self._visible(self._overlay(bulk, merged, sum(segment.rows for segment in segments[1:])))
 
     def count(self) -> int:
         """How many rows ``read`` shows. Their values are not read."""
@@ -64,8 +65,8 @@ class KeyedTable(VersionedTable):
         """Add a batch of stored rows, in which keys may repeat."""
         return self.append(self.merge(unshuffled(rows)), batch, **notes)
 
-    def _overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
-        """Merge the oldest and largest segment with all later ones, which are merged already."""
+    def _overlay(self, bulk: DataFrame, recent: DataFrame, recent_rows: int) -> DataFrame:
+        """Merge the oldest and largest segment with all later ones, already merged into at most ``recent_rows``."""
         touched = recent.select(*self.spec.key)
         if is_small(bulk) or not is_small(touched):
             return self.merge(bulk.unionByName(recent))
@@ -194,9 +195,10 @@ class DerivedTable(KeyedTable):
     def merge(self, stored: DataFrame) -> DataFrame:
         return consolidate(stored, self.spec.audit)
 
-    def _overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
+    def _overlay(self, bulk: DataFrame, recent: DataFrame, recent_rows: int) -> DataFrame:
         withdrawn = recent.where(f"{WEIGHT} < 0").select(*self.spec.key)
-        return exclude(bulk, withdrawn).unionByName(recent.where(f"{WEIGHT} > 0"))
+        # Most retractions come with an addition.
+        return sift_out(bulk, withdrawn, recent_rows // 2).unionByName(recent.where(f"{WEIGHT} > 0"))
 
 
 class PartialUpdateTable(KeyedTable):

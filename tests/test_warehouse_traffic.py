@@ -146,3 +146,18 @@ def test_the_statistics_are_corrected_in_one_shuffle(warehouse, tables, shuffled
     warehouse.start(tables, [[warehouse.detail]], BACKLOG).awaitTermination()
     assert shuffled(warehouse.stats.catch_up) < 1.2 * ROWS
     assert_matches_sql(warehouse.stats.read(), tables, warehouse_sql.REGION_STATS)
+
+
+@pytest.mark.parametrize("filter_words, most_rows", [(probe.MAX_FILTER_WORDS, ROWS / 3), (1, 4 * ROWS)])
+def test_a_corrected_table_is_read_without_shuffling_its_other_rows(
+    spark, root, shuffled, monkeypatch, filter_words, most_rows
+):
+    def things(size: int, value: str):
+        return spark.range(size).selectExpr("nullif(id, 0) AS id", f"'{value}' AS value")
+
+    table, read = DerivedTable(spark, root, THINGS), []
+    table.replace(things(ROWS, "old"))
+    table.append(table.changes_to(things(100, "new"), table.probe(things(110, "old"))))
+    monkeypatch.setattr(probe, "MAX_FILTER_WORDS", filter_words)
+    assert shuffled(lambda: read.extend(rows_of(table.read()))) < most_rows
+    assert read == [(key or None, "new") for key in range(100)] + [(key, "old") for key in range(110, ROWS)]
