@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,13 @@ class Probe:
             return restrict(rows, self.keys)
         return against_filter(rows.where(self.covers(column or self.ranged, width)), self._whole_key, *self._filter)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that may equal a key, and all others, which surely do not. Neither takes a shuffle."""
+        if self.is_exact:
+            return restrict(rows, self.keys), exclude(rows, self.keys)
+        against = partial(against_filter, rows, self._whole_key, *self._filter)
+        return against("left_semi"), against("left_anti")
+
     def nearby(self, rows: DataFrame, column: str, width: int = 1) -> DataFrame:
         """At least the ``rows`` whose ``column`` is less than ``width`` units, or microseconds, after a key's."""
         return rows.where(self.covers(column, width)) if _is_worth_skipping(rows) else rows

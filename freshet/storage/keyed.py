@@ -57,9 +57,14 @@ class KeyedTable(VersionedTable):
             return stored
         return stored.drop(*[name for name in self.spec.value_columns if name not in columns])
 
-    def settle(self, stored: DataFrame) -> DataFrame:
-        """What ``read`` shows for some keys, given all their ``stored`` rows."""
-        return self._visible(self.merge(stored))
+    def settle(self, stored: DataFrame, merged: bool = False) -> DataFrame:
+        """What ``read`` shows for some keys, given all their ``stored`` rows, which may be ``merged`` already."""
+        return self._visible(stored if merged else self.merge(stored))
+
+    def merged_changes(self, since: int, until: int) -> DataFrame:
+        """``changes`` without the rows that came and went in between."""
+        changes = unshuffled(self.changes(since, until))
+        return changes if until == since + 1 else self.merge(changes)
 
     def merge_in(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> Commit:
         """Add a batch of stored rows, in which keys may repeat."""
@@ -182,11 +187,6 @@ class DerivedTable(KeyedTable):
         """Weighted changes, yet to be merged, that take back the stored rows ``stale`` and add ``fresh``."""
         return conform(fresh, self.stored_spec, defaults={WEIGHT: "1"}).unionByName(retracted(stale))
 
-    def merged_changes(self, since: int, until: int) -> DataFrame:
-        """``changes`` without the rows that came and went in between."""
-        changes = unshuffled(self.changes(since, until))
-        return changes if until == since + 1 else self.merge(changes)
-
     def net_changes(self, since: int, until: int) -> DataFrame:
         """One row per key that differs between two versions: its new values, or its last if ``deleted``."""
         net = latest_per_key(self.merged_changes(since, until), self.spec.key, WEIGHT)

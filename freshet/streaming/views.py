@@ -110,17 +110,29 @@ class JoinView(View):
         gather = self._gatherer(facts, dimension)
         touched, nearby = self._touched_facts(facts, dimension)
         # An untouched fact that passes as well is joined again, and cancels against its stored row.
-        writes = self.facts.narrow(touched.sift(nearby).union(facts.changes()), self.fact_columns)
+        past = self.facts.narrow(touched.sift(nearby), self.fact_columns)
+        writes = past.unionByName(self.facts.narrow(facts.changes(), self.fact_columns))
         # The writes of a large batch are sooner sifted again than stored.
         writes = pin(writes) if touched.is_exact else writes
-        rows = self.facts.settle(gather(writes))
 
         partners = self.dimension.narrow(self.dimension.stored(dimension.until), self.dimension_columns)
         if not is_small(partners):
             wanted = writes.select(self.foreign_key).distinct().toDF(*self.dimension.spec.key)
             partners = pin(self.dimension.probe(wanted).matching(partners))
-        fresh = self.join(rows, self.dimension.settle(gather(partners)))
-
+        partners = self.dimension.settle(gather(partners))
+        if touched.is_exact or is_small(facts.changes()):
+            return self._corrections(writes, partners, touched, gather)
+
+        # A fact without a past has nothing to overtake or take back, so only the join shuffles it.
+        written = self.facts.narrow(self.facts.merged_changes(facts.since, facts.until), self.fact_columns)
+        known, new = self.facts.probe(past).split(written)
+        additions = added(self.join(self.facts.settle(new, merged=True), partners))
+        corrections = self._corrections(past.unionByName(known), partners, touched, gather)
+        return corrections.unionByName(conform(additions, self.table.stored_spec))
+
+    def _corrections(self, writes: DataFrame, partners: DataFrame, touched: Probe, gather: Gather) -> DataFrame:
+        """The changes that replace the stored rows of the ``touched`` facts by what all their ``writes`` now give."""
+        fresh = self.join(self.facts.settle(gather(writes)), partners)
         # The table lies in time order, and the facts' earlier writes tell at which times.
         time = self.table.spec.event_time
         places = Probe(writes.select(time), time) if time else touched

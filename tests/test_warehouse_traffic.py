@@ -161,3 +161,22 @@ def test_a_corrected_table_is_read_without_shuffling_its_other_rows(
     monkeypatch.setattr(probe, "MAX_FILTER_WORDS", filter_words)
     assert shuffled(lambda: read.extend(rows_of(table.read()))) < most_rows
     assert read == [(key or None, "new") for key in range(100)] + [(key, "old") for key in range(110, ROWS)]
+
+
+def test_new_readings_are_shuffled_only_to_meet_their_users(warehouse, data, tables, shuffled):
+    deliver(data, READING_CHANGES, [{"lsn": key, "op": "I", **reading(key, 1)} for key in range(2 * ROWS, 5 * ROWS)])
+    warehouse.load_snapshots(tables, [[warehouse.detail]])
+    warehouse.start(tables, [], BACKLOG).awaitTermination()
+    assert shuffled(warehouse.detail.catch_up) < 2 * 3 * ROWS
+    assert_matches_sql(warehouse.detail.read(), tables, warehouse_sql.DETAIL)
+
+
+def test_a_new_reading_counts_as_last_written_when_the_detail_lags(spark, root, data, tables):
+    warehouse, kept, deleted = Warehouse(spark, root, ignore_deletes=False), 2 * ROWS, 3 * ROWS
+    warehouse.load_snapshots(tables, [[warehouse.detail]])
+    for step, ops in enumerate([{kept: "I", deleted: "I"}, {kept: "U", deleted: "D"}]):
+        deliver(data, READING_CHANGES, [{"lsn": key + step, "op": op, **reading(key, step)} for key, op in ops.items()])
+        warehouse.start(tables, [], BACKLOG).awaitTermination()
+    warehouse.detail.catch_up()
+    new = warehouse.detail.read().where(F.col("consumption_id") >= kept)
+    assert rows_of(new.select("consumption_id", "consumption_amount")) == [(kept, 1)]
