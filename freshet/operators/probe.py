@@ -116,7 +116,10 @@ def sift_out(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     key, words = F.struct(*keys.columns), _words_for(key_count)
     held = filter_of(keys, key, words)
     suspects, others = (against_filter(rows, key, held, words, how) for how in ("left_semi", "left_anti"))
-    return others.union(exclude(suspects, keys))
+    # Most suspects do match, so their keys go ahead alone and only those that are cleared follow whole.
+    cleared = exclude(suspects.select(*keys.columns), keys)
+    likely = against_filter(suspects, key, filter_of(cleared, key, words), words)
+    return others.union(restrict(likely, cleared))
 
 
 def _words_for(key_count: int) -> int:

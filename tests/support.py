@@ -125,6 +125,12 @@ def rows_shuffled_by(spark: SparkSession, action: Callable[[], object], log_fold
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> int:
+    """How many bytes the tasks of ``action`` wrote to shuffles, found like ``rows_read_by``."""
+    tasks = _task_metrics(spark, action, log_folder)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def rows_written_by(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> int:
     """How many rows the tasks of ``action`` wrote to files, found like ``rows_read_by``."""
     return sum(task["Output Metrics"]["Records Written"] for task in _task_metrics(spark, action, log_folder))

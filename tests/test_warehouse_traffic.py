@@ -19,7 +19,7 @@ from freshet.streaming.health import stream_health_report
 from freshet.streaming.runner import BACKLOG
 from freshet.streaming.stored_layers import audit_stored_layers
 from freshet.streaming.warehouse import Warehouse
-from tests.support import assert_matches_sql, at, deliver, rows_of, rows_shuffled_by, rows_written_by
+from tests.support import assert_matches_sql, at, bytes_shuffled_by, deliver, rows_of, rows_shuffled_by, rows_written_by
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -180,3 +180,15 @@ def test_a_new_reading_counts_as_last_written_when_the_detail_lags(spark, root,
     warehouse.detail.catch_up()
     new = warehouse.detail.read().where(F.col("consumption_id") >= kept)
     assert rows_of(new.select("consumption_id", "consumption_amount")) == [(kept, 1)]
+
+
+def test_the_values_of_replaced_rows_are_not_shuffled_on_reading(spark, root, tmp_path):
+    def things(size: int, edition: int):
+        return spark.range(size).selectExpr("id", f"sha2(concat(id, ' ', {edition}), 512) AS value")
+
+    table, replaced, read = DerivedTable(spark, root, THINGS), ROWS * 3 // 4, []
+    table.replace(things(ROWS, 1))
+    table.append(table.changes_to(things(replaced, 2), table.probe(spark.range(replaced))))
+    # Each value has 128 bytes that hardly compress.
+    assert bytes_shuffled_by(spark, lambda: read.extend(rows_of(table.read())), tmp_path / "log") < 64 * replaced
+    assert read == rows_of(things(replaced, 2)) + rows_of(things(ROWS, 1))[replaced:]
