@@ -147,8 +147,12 @@ class JoinView(View):
         altered = self.dimension.altered_keys(dimension.since, dimension.until, self.dimension_columns)
         parents, key = Probe(altered.toDF(self.foreign_key), self.foreign_key), self.facts.spec.key
         bulk, recent = self.facts.bulk_and_recent(facts.since)
-        rewritten = self.facts.probe(facts.changes().union(parents.matching(recent, key)))
-        touched = self.facts.probe(rewritten.keys.union(parents.matching(bulk, key).select(*key)))
+
+        def referring(rows: DataFrame) -> DataFrame:
+            return parents.matching(rows if parents.is_exact else parents.sift(rows), key)
+
+        rewritten = self.facts.probe(facts.changes().union(referring(recent)))
+        touched = self.facts.probe(rewritten.keys.union(referring(bulk).select(*key)))
         if not touched.is_exact:
             # Whichever other facts pass need their whole past, too.
             return touched, self.facts.stored(facts.since)

@@ -192,3 +192,18 @@ def test_the_values_of_replaced_rows_are_not_shuffled_on_reading(spark, root, tm
     # Each value has 128 bytes that hardly compress.
     assert bytes_shuffled_by(spark, lambda: read.extend(rows_of(table.read())), tmp_path / "log") < 64 * replaced
     assert read == rows_of(things(replaced, 2)) + rows_of(things(ROWS, 1))[replaced:]
+
+
+def test_the_readings_of_moved_users_are_found_without_shuffling_the_others(warehouse, data, shuffled):
+    users, readings, stages = 1000, 4 * ROWS, [[warehouse.detail], [warehouse.stats]]
+    deliver(data, USERS, [user(key, 0) for key in range(users)])
+    owners = [key if key < users else key % users | 1 for key in range(readings)]
+    deliver(data, READINGS, [{**reading(key, 1), "user_id": owner} for key, owner in enumerate(owners)])
+    # These have one reading each, and lie too evenly for ranges of ids to rule out many others.
+    deliver(data, USER_CHANGES, [{"lsn": key, "op": "U", **user(key, 1)} for key in range(0, users, 12)])
+    warehouse.load_snapshots(str(data), stages)
+    warehouse.start(str(data), [], BACKLOG).awaitTermination()
+    assert shuffled(warehouse.detail.catch_up) < readings / 3
+    warehouse.catch_up(stages)
+    deliver(data, READING_CHANGES, [])
+    assert_matches_sql(warehouse.stats.read(), data, warehouse_sql.REGION_STATS)
